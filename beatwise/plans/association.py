@@ -77,3 +77,113 @@ def category_correlation_matrix(incidents: DataFrame,
             .toDF("lsoa_code", *aliases))
     wide = fill_nulls(wide, 0, aliases)
     return correlation_matrix(wide, aliases, labels=cats)
+
+
+# Reference SQL (DuckDB dialect) stating each result above; the tests compare
+# the Spark results with these over the same tables. Spearman is the Pearson
+# coefficient of average ranks: rank() plus half the size of the tie group.
+
+_W = ", ".join(f"'{c}'" for c in WEAPONS)
+_D = ", ".join(f"'{c}'" for c in DRUGS)
+
+AREA_WEAPONS_DRUGS_PAIRS_SQL = f"""
+SELECT lsoa_code, count(*) FILTER (WHERE crime_type IN ({_W})) AS weapons,
+       count(*) FILTER (WHERE crime_type IN ({_D})) AS drugs
+FROM incidents WHERE lsoa_code IS NOT NULL GROUP BY 1
+HAVING count(*) FILTER (WHERE crime_type IN ({_W})) > 0
+   AND count(*) FILTER (WHERE crime_type IN ({_D})) > 0
+"""
+
+AREA_FEATURE_VECTORS_SQL = f"""
+SELECT lsoa_code, [CAST(weapons AS DOUBLE), CAST(drugs AS DOUBLE)] AS features
+FROM ({AREA_WEAPONS_DRUGS_PAIRS_SQL})
+"""
+
+_PAIR_COEF = """CASE WHEN count(*) < 2 OR var_samp({x}) = 0 OR var_samp({y}) = 0 THEN NULL
+       ELSE corr({x}, {y}) END"""
+
+
+def _pair_cells(source: str, by: str = "") -> str:
+    """The 8 matrix cells of weapons and drugs by both methods, optionally per group."""
+    group = f"PARTITION BY {by} " if by else ""
+    sel = f"{by}, " if by else ""
+    grp = f"GROUP BY {by}" if by else ""
+    ranked = f"""
+      SELECT *,
+        rank() OVER ({group}ORDER BY weapons)
+          + (count(*) OVER ({group.replace('PARTITION BY ', 'PARTITION BY weapons, ') if by else 'PARTITION BY weapons '}) - 1) / 2.0 AS rw,
+        rank() OVER ({group}ORDER BY drugs)
+          + (count(*) OVER ({group.replace('PARTITION BY ', 'PARTITION BY drugs, ') if by else 'PARTITION BY drugs '}) - 1) / 2.0 AS rd
+      FROM ({source})"""
+    stats = f"""
+      SELECT {sel}count(*) AS pairs,
+        {_PAIR_COEF.format(x='weapons', y='drugs')} AS pearson,
+        {_PAIR_COEF.format(x='rw', y='rd')} AS spearman
+      FROM ({ranked}) {grp}"""
+    cells = []
+    for method in ("pearson", "spearman"):
+        for cx in ("weapons", "drugs"):
+            for cy in ("weapons", "drugs"):
+                coef = "1.0" if cx == cy else method
+                cells.append(f"SELECT {sel}pairs, '{method}' AS method, '{cx}' AS col_x, "
+                             f"'{cy}' AS col_y, CAST({coef} AS DOUBLE) AS coefficient FROM s")
+    return f"WITH s AS ({stats})\n" + "\nUNION ALL\n".join(cells)
+
+
+WEAPONS_DRUGS_CORRELATION_SQL = f"""
+SELECT method, col_x, col_y, coefficient FROM ({_pair_cells(AREA_WEAPONS_DRUGS_PAIRS_SQL)})
+"""
+
+_YEAR_PAIRS = f"""
+SELECT substr(month, 1, 4) AS year, lsoa_code,
+       count(*) FILTER (WHERE crime_type IN ({_W})) AS weapons,
+       count(*) FILTER (WHERE crime_type IN ({_D})) AS drugs
+FROM incidents WHERE lsoa_code IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE crime_type IN ({_W})) > 0
+   AND count(*) FILTER (WHERE crime_type IN ({_D})) > 0
+"""
+
+WEAPONS_DRUGS_BY_YEAR_CORRELATION_SQL = f"""
+SELECT year, method, pairs, coefficient FROM ({_pair_cells(_YEAR_PAIRS, 'year')})
+WHERE col_x = 'weapons' AND col_y = 'drugs'
+"""
+
+WEAPONS_DRUGS_REGRESSION_SQL = f"""
+SELECT count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(drugs) > 0 THEN regr_slope(weapons, drugs) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(drugs) > 0 THEN regr_intercept(weapons, drugs) END
+         AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(drugs) > 0 AND var_pop(weapons) > 0
+            THEN power(corr(weapons, drugs), 2) END AS r2
+FROM ({AREA_WEAPONS_DRUGS_PAIRS_SQL})
+"""
+
+_CATS = ", ".join(f"('{c}', {i})" for i, c in enumerate(CURRENT))
+
+CATEGORY_CORRELATION_MATRIX_SQL = f"""
+WITH cats(cat, pos) AS (VALUES {_CATS}),
+rows AS (SELECT i.lsoa_code, i.crime_type FROM incidents AS i JOIN cats ON i.crime_type = cats.cat
+         WHERE i.lsoa_code IS NOT NULL),
+areas AS (SELECT DISTINCT lsoa_code FROM rows),
+counts AS (
+  SELECT a.lsoa_code, c.cat,
+         (SELECT count(*) FROM rows AS r WHERE r.lsoa_code = a.lsoa_code AND r.crime_type = c.cat) AS n
+  FROM areas AS a CROSS JOIN cats AS c),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY cat ORDER BY n)
+              + (count(*) OVER (PARTITION BY cat, n) - 1) / 2.0 AS r
+  FROM counts),
+pairs AS (
+  SELECT x.cat AS col_x, y.cat AS col_y,
+         CASE WHEN count(*) < 2 OR var_samp(x.n) = 0 OR var_samp(y.n) = 0 THEN NULL
+              ELSE corr(x.n, y.n) END AS pearson,
+         CASE WHEN count(*) < 2 OR var_samp(x.r) = 0 OR var_samp(y.r) = 0 THEN NULL
+              ELSE corr(x.r, y.r) END AS spearman
+  FROM ranked AS x JOIN ranked AS y ON x.lsoa_code = y.lsoa_code
+  GROUP BY 1, 2)
+SELECT 'pearson' AS method, col_x, col_y,
+       CAST(CASE WHEN col_x = col_y THEN 1.0 ELSE pearson END AS DOUBLE) AS coefficient FROM pairs
+UNION ALL
+SELECT 'spearman', col_x, col_y,
+       CAST(CASE WHEN col_x = col_y THEN 1.0 ELSE spearman END AS DOUBLE) FROM pairs
+"""

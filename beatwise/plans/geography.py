@@ -188,3 +188,127 @@ def anomalous_area_months(incidents: DataFrame, first: str = FIRST_MONTH, last:
              .withColumn("std", F.sqrt(F.greatest(var, F.lit(0.0)))))
     return stats.where((F.col("std") > 0) & (F.col("incidents") > F.col("mean") + sigmas * F.col("std"))
                        ).select("lsoa_code", "month", "incidents", "mean", "std")
+
+
+# Reference SQL (DuckDB dialect) stating each exact result above; the tests
+# compare the Spark results with these over the same tables.
+
+_V = ", ".join(f"'{c}'" for c in VIOLENT)
+
+REGION_YEARLY_TREND_SQL = f"""
+WITH ar AS (SELECT lsoa_name, max(region) AS region FROM postcodes WHERE lsoa_name IS NOT NULL
+            GROUP BY 1 HAVING count(DISTINCT region) = 1)
+SELECT ar.region, substr(i.month, 1, 4) AS year, count(*) AS incidents
+FROM incidents AS i JOIN ar ON i.lsoa_name = ar.lsoa_name
+WHERE i.crime_type IN ({_V}) GROUP BY 1, 2
+"""
+
+POSTCODE_AREA_LOOKUP_SQL = """
+SELECT postcode, lsoa_name, ward, district, region FROM postcodes WHERE in_use = 'Yes'
+"""
+
+AREA_DIMENSION_SQL = """
+SELECT lsoa_name, count(DISTINCT district) AS districts,
+       CASE WHEN count(DISTINCT district) = 1 THEN max(district) END AS district,
+       count(*) AS postcodes, count(*) FILTER (WHERE in_use = 'Yes') AS live_postcodes,
+       CAST(sum(population) AS BIGINT) AS population
+FROM postcodes WHERE lsoa_name IS NOT NULL AND postcode <> 'Postcode' GROUP BY 1
+"""
+
+_POINTS = """
+SELECT longitude, latitude, count(*) AS points,
+       CASE WHEN count(DISTINCT postcode) = 1 THEN max(postcode) END AS postcode
+FROM map_points GROUP BY 1, 2
+"""
+
+COORDINATE_POSTCODE_LOOKUP_SQL = f"""
+SELECT c.longitude, c.latitude, coalesce(m.points, 0) AS points, m.postcode, c.incidents
+FROM (SELECT longitude, latitude, count(*) AS incidents FROM incidents
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL GROUP BY 1, 2) AS c
+LEFT JOIN ({_POINTS}) AS m ON c.longitude = m.longitude AND c.latitude = m.latitude
+"""
+
+INCIDENTS_BY_WARD_SQL = f"""
+SELECT p.ward, i.crime_type, count(*) AS incidents
+FROM incidents AS i
+JOIN ({_POINTS}) AS m ON i.longitude = m.longitude AND i.latitude = m.latitude
+JOIN postcodes AS p ON p.postcode = m.postcode
+WHERE p.ward IS NOT NULL GROUP BY 1, 2
+"""
+
+COORDINATE_AREA_MISMATCH_SQL = f"""
+SELECT i.lsoa_name, count(*) FILTER (WHERE p.lsoa_name <> i.lsoa_name) AS mismatches,
+       count(*) AS checked
+FROM incidents AS i
+JOIN ({_POINTS}) AS m ON i.longitude = m.longitude AND i.latitude = m.latitude
+JOIN postcodes AS p ON p.postcode = m.postcode
+WHERE i.lsoa_name IS NOT NULL AND p.lsoa_name IS NOT NULL
+GROUP BY 1 HAVING count(*) FILTER (WHERE p.lsoa_name <> i.lsoa_name) > 0
+"""
+
+GRID_CELL_COUNTS_SQL = f"""
+SELECT CAST(floor(100 * CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 18))) AS INTEGER) AS cell_lat,
+       CAST(floor(100 * CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 18))) AS INTEGER) AS cell_lon,
+       count(*) AS incidents, count(*) FILTER (WHERE crime_type IN ({_V})) AS violent
+FROM incidents WHERE longitude IS NOT NULL AND latitude IS NOT NULL GROUP BY 1, 2
+"""
+
+NEAREST_POSTCODE_SQL = """
+WITH pts AS (SELECT DISTINCT longitude, latitude FROM incidents
+             WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+live AS (SELECT postcode, latitude AS plat, longitude AS plon FROM postcodes
+         WHERE in_use = 'Yes' AND latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (
+  SELECT pts.longitude, pts.latitude, live.postcode,
+         2 * 6371.0088 * asin(least(1.0, sqrt(
+           pow(sin((radians(live.plat) - radians(pts.latitude)) / 2), 2)
+           + cos(radians(pts.latitude)) * cos(radians(live.plat))
+             * pow(sin((radians(live.plon) - radians(pts.longitude)) / 2), 2)))) AS distance_km
+  FROM pts CROSS JOIN live)
+SELECT longitude, latitude, postcode, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY longitude, latitude ORDER BY distance_km, postcode) AS r
+  FROM d) WHERE r = 1
+"""
+
+LOCATION_STREET_COUNTS_SQL = """
+SELECT lsoa_code, substr(location, 12) AS street, count(*) AS incidents FROM incidents
+WHERE lsoa_code IS NOT NULL AND starts_with(location, 'On or near ') GROUP BY 1, 2
+"""
+
+DISTRICT_LINK_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT a.district AS src, b.district AS dst
+  FROM postcodes AS a JOIN postcodes AS b ON a.lsoa_name = b.lsoa_name
+  WHERE a.district IS NOT NULL AND b.district IS NOT NULL),
+reach(src, dst) AS (
+  SELECT DISTINCT district, district FROM postcodes WHERE district IS NOT NULL
+  UNION
+  SELECT reach.src, e.dst FROM reach JOIN e ON reach.dst = e.src),
+comp AS (SELECT src AS district, min(dst) AS component FROM reach GROUP BY 1)
+SELECT district, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
+
+AREA_HOTSPOTS_BY_YEAR_SQL = """
+SELECT * FROM (
+  SELECT year, lsoa_code, incidents,
+         CAST(rank() OVER (PARTITION BY year ORDER BY incidents DESC) AS INTEGER) AS rank
+  FROM (SELECT substr(month, 1, 4) AS year, lsoa_code, count(*) AS incidents FROM incidents
+        WHERE month IS NOT NULL AND lsoa_code IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+ANOMALOUS_AREA_MONTHS_SQL = f"""
+WITH c AS (
+  SELECT lsoa_code, month, count(*) AS incidents FROM incidents
+  WHERE lsoa_code IS NOT NULL AND regexp_full_match(month, '[0-9]{{4}}-[0-9]{{2}}')
+    AND month BETWEEN '{FIRST_MONTH}' AND '{LAST_MONTH}'
+  GROUP BY 1, 2),
+s AS (
+  SELECT lsoa_code, sum(incidents) AS s, sum(incidents * incidents) AS ss FROM c GROUP BY 1),
+st AS (
+  SELECT lsoa_code, CAST(s AS DOUBLE) / 94 AS mean,
+         sqrt(greatest(CAST(94 * ss - s * s AS DOUBLE) / (94 * 94), 0)) AS std FROM s)
+SELECT c.lsoa_code, c.month, c.incidents, st.mean, st.std
+FROM c JOIN st ON c.lsoa_code = st.lsoa_code
+WHERE st.std > 0 AND c.incidents > st.mean + 3 * st.std
+"""

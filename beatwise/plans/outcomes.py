@@ -115,3 +115,70 @@ def outcome_history(outcomes: DataFrame) -> DataFrame:
     events = valid_outcomes(outcomes).select("crime_id", "month", "outcome_type").distinct()
     return events.groupBy("crime_id").agg(
         F.array_sort(F.collect_list(F.struct("month", "outcome_type"))).alias("history"))
+
+
+# Reference SQL (DuckDB dialect) stating each result above; the tests compare
+# the Spark results with these over the same tables. Where the latest month
+# is tied, both pick the smallest outcome type.
+
+_VALID = """crime_id IS NOT NULL AND crime_id <> 'Crime ID'
+  AND coalesce(regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])'), false)"""
+
+LATEST_OUTCOMES_SQL = f"""
+WITH v AS (SELECT * FROM outcomes WHERE {_VALID} AND outcome_type IS NOT NULL),
+m AS (SELECT crime_id, max(month) AS month, count(*) AS outcomes FROM v GROUP BY 1),
+t AS (SELECT v.crime_id, count(DISTINCT v.outcome_type) AS k, min(v.outcome_type) AS ot
+      FROM v JOIN m ON v.crime_id = m.crime_id AND v.month = m.month GROUP BY 1)
+SELECT m.crime_id, m.month, t.ot AS outcome_type, m.outcomes, t.k > 1 AS tied
+FROM m JOIN t ON m.crime_id = t.crime_id
+"""
+
+OUTCOME_UPSERT_SQL = f"""
+SELECT i.crime_id, i.month, i.reported_by, i.falls_within, i.longitude, i.latitude, i.location,
+       i.lsoa_code, i.lsoa_name, i.crime_type,
+       coalesce(l.outcome_type, i.last_outcome_category) AS last_outcome_category, i.context
+FROM incidents AS i LEFT JOIN ({LATEST_OUTCOMES_SQL}) AS l ON i.crime_id = l.crime_id
+"""
+
+ORPHAN_OUTCOMES_SQL = """
+SELECT crime_id, count(*) AS rows FROM outcomes AS o
+WHERE crime_id <> 'Crime ID'
+  AND NOT EXISTS (SELECT 1 FROM incidents AS i WHERE i.crime_id = o.crime_id)
+GROUP BY 1
+"""
+
+OUTCOME_LAG_DISTRIBUTION_SQL = f"""
+WITH c AS (
+  SELECT crime_id, min(month) AS cm FROM incidents
+  WHERE crime_id IS NOT NULL AND crime_id <> 'Crime ID' GROUP BY 1
+  HAVING count(*) FILTER (WHERE NOT coalesce(
+           regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])'), false)) = 0
+     AND min(month) = max(month))
+SELECT CAST((CAST(substr(o.month, 1, 4) AS INTEGER) * 12 + CAST(substr(o.month, 6, 2) AS INTEGER))
+          - (CAST(substr(c.cm, 1, 4) AS INTEGER) * 12 + CAST(substr(c.cm, 6, 2) AS INTEGER))
+          AS INTEGER) AS lag_months,
+       count(*) AS outcomes
+FROM outcomes AS o JOIN c ON o.crime_id = c.crime_id
+WHERE {_VALID.replace('crime_id', 'o.crime_id').replace('month', 'o.month')}
+GROUP BY 1
+"""
+
+OUTCOME_MIX_BY_CRIME_TYPE_SQL = """
+SELECT crime_type, last_outcome_category, rows,
+       CAST(rows AS DOUBLE) / sum(rows) OVER (PARTITION BY crime_type) AS share
+FROM (SELECT crime_type, last_outcome_category, count(*) AS rows FROM incidents GROUP BY 1, 2)
+"""
+
+STALE_PUBLISHED_OUTCOMES_SQL = f"""
+SELECT i.last_outcome_category, l.outcome_type AS latest_outcome, count(*) AS rows
+FROM incidents AS i JOIN ({LATEST_OUTCOMES_SQL}) AS l ON i.crime_id = l.crime_id
+WHERE NOT l.tied AND i.last_outcome_category IS DISTINCT FROM l.outcome_type
+GROUP BY 1, 2
+"""
+
+OUTCOME_HISTORY_SQL = f"""
+SELECT crime_id, list_sort(list({{'month': month, 'outcome_type': outcome_type}})) AS history
+FROM (SELECT DISTINCT crime_id, month, outcome_type FROM outcomes
+      WHERE {_VALID} AND outcome_type IS NOT NULL)
+GROUP BY 1
+"""

@@ -29,3 +29,16 @@ def incident_years(incidents: DataFrame) -> DataFrame:
 def incident_crime_types(incidents: DataFrame) -> DataFrame:
     """Distinct crime type texts, compared exactly, null included."""
     return distinct_values(incidents, "crime_type")
+
+
+# Reference SQL (DuckDB dialect) stating each exact result above; the tests
+# compare the Spark results with these over the same tables.
+
+INPUT_ROW_COUNTS_SQL = """
+SELECT 'incidents' AS "table", count(*) AS rows FROM incidents
+UNION ALL SELECT 'postcodes', count(*) FROM postcodes
+"""
+
+INCIDENT_YEARS_SQL = "SELECT DISTINCT substr(month, 1, 4) AS year FROM incidents"
+
+INCIDENT_CRIME_TYPES_SQL = "SELECT DISTINCT crime_type FROM incidents"

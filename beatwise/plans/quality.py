@@ -157,3 +157,96 @@ def reported_by_mismatch(incidents: DataFrame) -> DataFrame:
     rows = incidents.where(F.col("reported_by").isNotNull() & F.col("falls_within").isNotNull()
                            & (F.col("reported_by") != F.col("falls_within")))
     return count_by_keys(rows, ["reported_by", "falls_within"], "rows")
+
+
+# Reference SQL (DuckDB dialect) stating each result above; the tests compare
+# the Spark results with these over the same tables.
+
+_VALID_MONTH = "coalesce(regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])'), false)"
+_HEADER = "coalesce(crime_id = 'Crime ID' AND month = 'Month', false)"
+_PUBLISHED = ", ".join(f"'{n.lower()}'" for n in PUBLISHED)
+_KNOWN = f"coalesce(lower(regexp_replace(crime_type, '^\\s+|\\s+$', '', 'g')) IN ({_PUBLISHED}), false)"
+
+INCIDENT_QUALITY_REPORT_SQL = f"""
+WITH t AS (SELECT count(*) AS total FROM incidents),
+c AS (
+  SELECT count(*) FILTER (WHERE {_HEADER}) AS header_line,
+         count(*) FILTER (WHERE NOT {_VALID_MONTH}) AS month_invalid,
+         count(*) FILTER (WHERE crime_type IS NULL) AS crime_type_null,
+         count(*) FILTER (WHERE longitude IS NULL OR latitude IS NULL) AS coordinates_missing,
+         count(*) FILTER (WHERE lsoa_code IS NULL OR lsoa_name IS NULL) AS area_missing,
+         count(*) FILTER (WHERE crime_id IS NULL
+                          AND coalesce(crime_type <> 'Anti-social behaviour', true)) AS crime_id_missing,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM incidents)) AS repeated_row
+  FROM incidents)
+SELECT k AS "check", CAST(v AS BIGINT) AS failing, t.total
+FROM (UNPIVOT c ON COLUMNS(*) INTO NAME k VALUE v) CROSS JOIN t
+"""
+
+QUARANTINE_INCIDENTS_SQL = f"""
+SELECT *, list_filter([CASE WHEN NOT {_KNOWN} THEN 'crime_type_unknown' END,
+                       CASE WHEN {_HEADER} THEN 'header_line' END,
+                       CASE WHEN NOT {_VALID_MONTH} THEN 'month_invalid' END],
+                      lambda x: x IS NOT NULL) AS reasons
+FROM incidents
+"""
+
+DEDUPE_INCIDENTS_SQL = "SELECT *, count(*) AS copies FROM incidents GROUP BY ALL"
+
+CRIME_ID_CONFLICTS_SQL = """
+WITH v AS (SELECT *, count(*) AS c FROM incidents
+           WHERE crime_id IS NOT NULL AND crime_id <> 'Crime ID' GROUP BY ALL)
+SELECT crime_id, CAST(sum(c) AS BIGINT) AS rows, count(*) AS variants
+FROM v GROUP BY 1 HAVING count(*) > 1
+"""
+
+_NAMES = ", ".join(f"('{n.lower()}', '{n}')" for n in PUBLISHED)
+
+CANONICAL_CRIME_TYPES_SQL = f"""
+WITH names(k, name) AS (VALUES {_NAMES})
+SELECT c.crime_type, names.name AS canonical, c.rows
+FROM (SELECT crime_type, count(*) AS rows FROM incidents WHERE crime_type IS NOT NULL GROUP BY 1) AS c
+LEFT JOIN names ON lower(regexp_replace(c.crime_type, '^\\s+|\\s+$', '', 'g')) = names.k
+"""
+
+POSTCODE_QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE postcode = 'Postcode') AS header_line,
+         count(*) FILTER (WHERE in_use = 'No') AS terminated,
+         count(*) FILTER (WHERE in_use = 'No' AND terminated IS NULL) AS terminated_without_date,
+         count(*) FILTER (WHERE in_use = 'Yes' AND terminated IS NOT NULL) AS live_with_end_date,
+         count(*) FILTER (WHERE population IS NULL) AS population_missing,
+         count(*) FILTER (WHERE population = 0) AS population_zero,
+         count(*) FILTER (WHERE lsoa_name IS NULL) AS area_missing,
+         count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS coordinates_missing
+  FROM postcodes)
+SELECT k AS "check", CAST(v AS BIGINT) AS failing, (SELECT count(*) FROM postcodes) AS total
+FROM (UNPIVOT c ON COLUMNS(*) INTO NAME k VALUE v)
+"""
+
+SPLIT_AREAS_SQL = """
+SELECT lsoa_name, list_sort(list(DISTINCT district) FILTER (WHERE district IS NOT NULL)) AS districts,
+       count(*) AS postcodes
+FROM postcodes WHERE lsoa_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT district) >= 2
+"""
+
+UNMATCHED_INCIDENT_AREAS_SQL = """
+SELECT lsoa_name, count(*) AS incidents FROM incidents AS i
+WHERE lsoa_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM postcodes AS p WHERE p.lsoa_name = i.lsoa_name)
+GROUP BY 1
+"""
+
+AREA_CODE_NAME_CONFLICTS_SQL = """
+WITH p AS (SELECT lsoa_code, lsoa_name, count(*) AS rows FROM incidents
+           WHERE lsoa_code IS NOT NULL AND lsoa_name IS NOT NULL GROUP BY 1, 2)
+SELECT lsoa_code, lsoa_name, rows FROM p
+WHERE lsoa_code IN (SELECT lsoa_code FROM p GROUP BY 1 HAVING count(*) > 1)
+   OR lsoa_name IN (SELECT lsoa_name FROM p GROUP BY 1 HAVING count(*) > 1)
+"""
+
+REPORTED_BY_MISMATCH_SQL = """
+SELECT reported_by, falls_within, count(*) AS rows FROM incidents
+WHERE reported_by IS NOT NULL AND falls_within IS NOT NULL AND reported_by <> falls_within
+GROUP BY 1, 2
+"""

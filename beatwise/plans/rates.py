@@ -150,3 +150,103 @@ def area_rank_within_district(incidents: DataFrame, postcodes: DataFrame) -> Dat
     located = counts.join(unique_parent(postcodes, "district"), "lsoa_name")
     ranked = rank_desc(located, "incidents", partition_by=["district"])
     return ranked.select("district", "lsoa_name", "incidents", "rank")
+
+
+# Reference SQL (DuckDB dialect) stating each result above; the tests compare
+# the Spark results with these over the same tables. The rate uses an integer
+# form of half-up rounding, exact for every ratio.
+
+_WEAPONS_LIST = ", ".join(f"'{c}'" for c in WEAPONS)
+_RATE = ("CASE WHEN population IS NULL OR population = 0 THEN NULL ELSE "
+         "CAST((2000 * incidents + population) // (2 * population) AS DOUBLE) / 1000 END")
+
+AREA_WEAPONS_COUNTS_SQL = f"""
+SELECT lsoa_name, count(*) AS incidents FROM incidents
+WHERE crime_type IN ({_WEAPONS_LIST}) GROUP BY 1
+"""
+
+AREA_POPULATION_SQL = """
+SELECT district, lsoa_name, CAST(sum(population) AS BIGINT) AS population
+FROM postcodes GROUP BY 1, 2
+"""
+
+AREA_POPULATION_JOIN_SQL = f"""
+SELECT a.lsoa_name, a.incidents, p.district, p.population
+FROM ({AREA_WEAPONS_COUNTS_SQL}) AS a LEFT JOIN ({AREA_POPULATION_SQL}) AS p
+  ON a.lsoa_name = p.lsoa_name
+"""
+
+DISTRICT_WEAPONS_TOTALS_SQL = f"""
+SELECT district, CAST(sum(incidents) AS BIGINT) AS incidents,
+       CAST(sum(population) AS BIGINT) AS population
+FROM ({AREA_POPULATION_JOIN_SQL}) GROUP BY 1
+"""
+
+WEAPONS_PER_HEAD_RANKING_SQL = f"""
+SELECT district, incidents, population, rate,
+       CAST(rank() OVER (ORDER BY rate DESC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT *, {_RATE} AS rate FROM ({DISTRICT_WEAPONS_TOTALS_SQL}))
+"""
+
+TOP_DISTRICTS_BY_RATE_SQL = f"""
+SELECT district, incidents, population, rate FROM ({WEAPONS_PER_HEAD_RANKING_SQL})
+ORDER BY rate DESC NULLS LAST, district ASC NULLS LAST LIMIT 30
+"""
+
+DISTRICT_STANDING_SQL = f"""
+SELECT * FROM ({WEAPONS_PER_HEAD_RANKING_SQL}) WHERE district = '{DEFAULT_DISTRICT}'
+"""
+
+_DISTRICT_POPULATION = """
+SELECT district, CAST(sum(population) AS BIGINT) AS population
+FROM postcodes WHERE district IS NOT NULL GROUP BY 1
+"""
+
+PER_HEAD_RANKING_FULL_POPULATION_SQL = f"""
+WITH t AS (
+  SELECT d.district, d.incidents, p.population
+  FROM ({DISTRICT_WEAPONS_TOTALS_SQL}) AS d LEFT JOIN ({_DISTRICT_POPULATION}) AS p
+    ON d.district = p.district)
+SELECT district, incidents, population, rate,
+       CAST(rank() OVER (ORDER BY rate DESC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT *, {_RATE} AS rate FROM t)
+"""
+
+_AREA_DISTRICT = """
+SELECT lsoa_name, max(district) AS district FROM postcodes
+WHERE lsoa_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT district) = 1
+"""
+
+DISTRICT_RATES_BY_CATEGORY_SQL = f"""
+WITH c AS (
+  SELECT ad.district, i.crime_type, count(*) AS incidents
+  FROM incidents AS i JOIN ({_AREA_DISTRICT}) AS ad ON i.lsoa_name = ad.lsoa_name
+  GROUP BY 1, 2)
+SELECT c.district, c.crime_type, c.incidents, p.population,
+       CASE WHEN p.population IS NULL OR p.population = 0 THEN NULL
+            ELSE CAST(1000 * c.incidents AS DOUBLE) / p.population END AS rate_per_1000
+FROM c LEFT JOIN ({_DISTRICT_POPULATION}) AS p ON c.district = p.district
+"""
+
+DISTRICT_YEAR_WEAPONS_RATES_SQL = f"""
+WITH a AS (
+  SELECT substr(month, 1, 4) AS year, lsoa_name, count(*) AS incidents FROM incidents
+  WHERE crime_type IN ({_WEAPONS_LIST}) GROUP BY 1, 2),
+j AS (SELECT a.year, a.incidents, p.district, p.population
+      FROM a LEFT JOIN ({AREA_POPULATION_SQL}) AS p ON a.lsoa_name = p.lsoa_name),
+t AS (SELECT year, district, CAST(sum(incidents) AS BIGINT) AS incidents,
+             CAST(sum(population) AS BIGINT) AS population FROM j GROUP BY 1, 2)
+SELECT year, district, incidents, population, rate,
+       CAST(rank() OVER (PARTITION BY year ORDER BY rate DESC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT *, {_RATE} AS rate FROM t)
+"""
+
+AREA_RANK_WITHIN_DISTRICT_SQL = f"""
+WITH c AS (
+  SELECT ad.district, i.lsoa_name, count(*) AS incidents
+  FROM incidents AS i JOIN ({_AREA_DISTRICT}) AS ad ON i.lsoa_name = ad.lsoa_name
+  GROUP BY 1, 2)
+SELECT district, lsoa_name, incidents,
+       CAST(rank() OVER (PARTITION BY district ORDER BY incidents DESC) AS INTEGER) AS rank
+FROM c
+"""

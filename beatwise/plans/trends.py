@@ -170,3 +170,100 @@ def monthly_forecast(incidents: DataFrame, categories: Sequence[str] = VIOLENT,
     return out.select("falls_within", month_text("m").alias("month"),
                       F.greatest(F.lit(0.0), F.col("trend") + F.col("seasonal")).alias("forecast"),
                       "trend", "seasonal", "history_months")
+
+
+# Reference SQL (DuckDB dialect) stating each result above; the tests compare
+# the Spark results with these over the same tables.
+
+_VIOLENT_LIST = ", ".join(f"'{c}'" for c in VIOLENT)
+
+VIOLENT_YEARLY_TREND_SQL = f"""
+SELECT substr(month, 1, 4) AS year, count(*) AS incidents
+FROM incidents WHERE crime_type IN ({_VIOLENT_LIST})
+GROUP BY 1
+"""
+
+VIOLENT_CATEGORY_TREND_SQL = "SELECT substr(month, 1, 4) AS year, " + ", ".join(
+    f"count(*) FILTER (WHERE crime_type = '{c}') AS \"{c}\"" for c in sorted(VIOLENT)) + f"""
+FROM incidents WHERE crime_type IN ({_VIOLENT_LIST})
+GROUP BY 1
+"""
+
+YEAR_CATEGORY_COUNTS_SQL = """
+SELECT substr(month, 1, 4) AS year, crime_type, count(*) AS incidents
+FROM incidents GROUP BY 1, 2
+"""
+
+HARMONISED_CATEGORY_TREND_SQL = """
+WITH k AS (
+  SELECT month, lower(regexp_replace(crime_type, '^\\s+|\\s+$', '', 'g')) AS k FROM incidents)
+SELECT substr(month, 1, 4) AS year,
+       CASE WHEN k IN ('violent crime', 'violence and sexual offences') THEN 'violence'
+            WHEN k IN ('public disorder and weapons', 'public order', 'possession of weapons')
+            THEN 'public order and weapons' ELSE k END AS category_group,
+       count(*) AS incidents
+FROM k
+WHERE k IS NOT NULL AND k <> 'crime type' AND regexp_full_match(month, '[0-9]{4}-[0-9]{2}')
+GROUP BY 1, 2
+"""
+
+CATEGORY_SHARE_BY_YEAR_SQL = """
+SELECT year, crime_type, incidents,
+       CAST(incidents AS DOUBLE) / sum(incidents) OVER (PARTITION BY year) AS share
+FROM (SELECT substr(month, 1, 4) AS year, crime_type, count(*) AS incidents
+      FROM incidents GROUP BY 1, 2)
+"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = """
+WITH c AS (
+  SELECT crime_type, CAST(substr(month, 1, 4) AS INTEGER) AS year, count(*) AS incidents
+  FROM incidents
+  WHERE regexp_full_match(month, '[0-9]{4}-[0-9]{2}') AND crime_type IS NOT NULL
+  GROUP BY 1, 2)
+SELECT c.crime_type, c.year, c.incidents, p.incidents AS previous,
+       CAST(c.incidents - p.incidents AS DOUBLE) / p.incidents AS change
+FROM c LEFT JOIN c AS p ON p.crime_type = c.crime_type AND p.year = c.year - 1
+"""
+
+VIOLENT_TREND_SLOPE_SQL = f"""
+WITH p AS (
+  SELECT crime_type, CAST(substr(month, 1, 4) AS INTEGER) AS y, count(*) AS n
+  FROM incidents
+  WHERE crime_type IN ({_VIOLENT_LIST}) AND regexp_full_match(month, '[0-9]{{4}}-[0-9]{{2}}')
+  GROUP BY 1, 2)
+SELECT crime_type, count(*) AS years,
+       CASE WHEN count(*) >= 2 THEN regr_slope(n, y) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(n, y) END AS intercept
+FROM p GROUP BY 1
+"""
+
+FORCE_MONTH_COUNTS_SQL = """
+SELECT falls_within, month, crime_type, count(*) AS incidents
+FROM incidents GROUP BY 1, 2, 3
+"""
+
+_SERIES_WHERE = f"""regexp_full_match(month, '[0-9]{{4}}-[0-9]{{2}}')
+  AND month BETWEEN '{FIRST_MONTH}' AND '{LAST_MONTH}' AND falls_within IS NOT NULL"""
+
+FORCE_MONTH_GAPS_SQL = f"""
+WITH v AS (SELECT DISTINCT falls_within, month FROM incidents WHERE {_SERIES_WHERE}),
+f AS (SELECT DISTINCT falls_within FROM v),
+m AS (SELECT strftime(d, '%Y-%m') AS month
+      FROM range(DATE '{FIRST_MONTH}-01', DATE '{LAST_MONTH}-01' + INTERVAL 1 MONTH,
+                 INTERVAL 1 MONTH) AS t(d))
+SELECT f.falls_within, m.month FROM f CROSS JOIN m
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.falls_within = f.falls_within AND v.month = m.month)
+"""
+
+ROLLING_TWELVE_MONTH_TOTALS_SQL = """
+WITH c AS (
+  SELECT falls_within, month, count(*) AS incidents,
+         CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m
+  FROM incidents
+  WHERE regexp_full_match(month, '[0-9]{4}-[0-9]{2}') AND falls_within IS NOT NULL
+  GROUP BY 1, 2)
+SELECT falls_within, month, incidents,
+       CAST(sum(incidents) OVER (PARTITION BY falls_within ORDER BY m
+                                 RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS total_12
+FROM c
+"""
