@@ -3,7 +3,7 @@
 Everything is expressed as Spark aggregates and windows so that no group of
 rows is ever pulled into one task or the driver:
 
-* Pearson coefficients come from one aggregate over all column pairs
+* Pearson coefficients come from one aggregation keyed by column pair
   (``covar_samp`` / ``stddev_samp``), computed with partial aggregation.
 * Spearman coefficients are Pearson coefficients of average ranks. Ranks are
   computed on the *distinct values* of each column: the values are range
@@ -41,6 +41,14 @@ def _pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Average rank of every distinct value of each column, within each ``by`` group.
 
@@ -66,26 +74,41 @@ def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     # offsets has one row per (group, column, partition): a bounded broadcast.
     ranked = (parts.join(F.broadcast(offsets), [*keys, "_part"])
               .withColumn("_upto", F.col("_offset") + F.sum("_n").over(running)))
-    return ranked.select(*keys, "value",
-                         (F.col("_upto") - (F.col("_n") - 1) / 2.0).alias("rank"))
+    return ranked.select(*keys, "value", (F.col("_upto") - (F.col("_n") - 1) / 2.0).alias("rank"))
 
 
 def with_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
-               suffix: str = "_rank") -> DataFrame:
-    """``df`` with an average-rank column ``<c><suffix>`` for each column ``c``."""
-    ranks = average_ranks(df, columns, by)
-    out = df
-    for c in columns:
-        lookup = (ranks.where(F.col("column") == c)
-                  .select(*by, F.col("value").alias(f"_v_{c}"), F.col("rank").alias(f"{c}{suffix}")))
-        out = (out.withColumn(f"_v_{c}", F.col(c).cast("double"))
-               .join(lookup, [*by, f"_v_{c}"], "left").drop(f"_v_{c}"))
-    return out
+               suffix: str = "_rank", key: str | None = None) -> DataFrame:
+    """``(*by, *columns, <c><suffix>...)``: each column with its average rank within ``by``.
+
+    The rows are unpivoted to ``(row, column, value)``, joined once to the
+    rank table on ``(column, value)`` and pivoted back by row, so the plan
+    holds one join however many columns there are. ``key`` names a column
+    that is unique within each ``by`` group and identifies the rows; without
+    it the rows are numbered and checkpointed so the numbers stay fixed if
+    a task is recomputed.
+    """
+    by = list(by)
+    if key is not None:
+        base = df.select(*by, *columns, F.col(key).alias("_rid"))
+    else:
+        base = checkpoint(df.select(*by, *columns)
+                          .withColumn("_rid", F.monotonically_increasing_id()))
+    ranks = average_ranks(base, columns, by)
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+        for c in columns]))
+    long = base.select("_rid", *by, cells.alias("_cell")).select("_rid", *by, "_cell.*")
+    ranked = long.join(ranks, [*by, "column", "value"])
+    wide = ranked.groupBy("_rid", *by).pivot("column", list(columns)).agg(
+        F.first("value").alias("v"), F.first("rank").alias("r"))
+    return wide.select(*by, *[F.col(f"{c}_v").alias(c) for c in columns],
+                       *[F.col(f"{c}_r").alias(f"{c}{suffix}") for c in columns])
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[str] = METHODS,
                        by: Sequence[str] = (), labels: Sequence[str] | None = None,
-                       with_count: bool = False) -> DataFrame:
+                       with_count: bool = False, key: str | None = None) -> DataFrame:
     """Every cell of the correlation matrix of ``columns``, one row per cell.
 
     Returns ``(*by, method, col_x, col_y, coefficient)`` for each ordered pair,
@@ -93,7 +116,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[
     Diagonal cells are 1.0; an off-diagonal cell is null when it is undefined
     (fewer than two rows or a column without variance). ``labels`` renames the
     columns in the output. With ``with_count`` a ``pairs`` column holds the
-    number of rows used.
+    number of rows used. ``key``, when given, is a column unique within each
+    ``by`` group (see :func:`with_ranks`).
+
+    Each row is exploded into one record per (method, column pair) and the
+    records are aggregated by pair, so the aggregation has four functions
+    whatever the number of columns, and partial aggregation happens before
+    the shuffle.
     """
     by = list(by)
     labels = list(labels) if labels is not None else list(columns)
@@ -101,29 +130,34 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[
         if m not in METHODS:
             raise ValueError(f"unknown correlation method {m!r}")
     valid = drop_invalid(df, columns)
+    groups = (valid.groupBy(*by) if by else valid.groupBy()).agg(F.count(F.lit(1)).alias("pairs"))
     if "spearman" in methods:
-        valid = with_ranks(valid, columns, by)
-    aggs = [F.count(F.lit(1)).alias("_pairs")]
+        valid = with_ranks(valid, columns, by, key=key)
+    # The constant pair and cell lists are written as one SQL expression each,
+    # so building the plan costs one call into the JVM, not one per literal.
+    records = []
     for m in methods:
         src = [c if m == "pearson" else f"{c}_rank" for c in columns]
         for i in range(len(columns)):
             for j in range(i + 1, len(columns)):
-                x, y = F.col(src[i]).cast("double"), F.col(src[j]).cast("double")
-                aggs.append(_pearson(x, y).alias(f"_{m}_{i}_{j}"))
-    stats = valid.groupBy(*by).agg(*aggs) if by else valid.agg(*aggs)
-    cells = []
-    for m in methods:
-        for i in range(len(columns)):
-            for j in range(len(columns)):
-                if i == j:
-                    coef = F.lit(1.0)
-                else:
-                    a, b = min(i, j), max(i, j)
-                    coef = F.col(f"_{m}_{a}_{b}")
-                cells.append(F.struct(F.lit(m).alias("method"), F.lit(labels[i]).alias("col_x"),
-                                      F.lit(labels[j]).alias("col_y"),
-                                      coef.cast("double").alias("coefficient")))
-    out = stats.select(*by, F.col("_pairs").alias("pairs"), F.inline(F.array(*cells)))
+                records.append(f"named_struct('method', '{m}', 'i', {i}, 'j', {j}, "
+                               f"'x', CAST({_quote(src[i])} AS DOUBLE), "
+                               f"'y', CAST({_quote(src[j])} AS DOUBLE))")
+    cells = [f"named_struct('method', '{m}', '_x', {i}, '_y', {j})"
+             for m in methods for i in range(len(columns)) for j in range(len(columns))]
+    grid = groups.select(*by, "pairs", F.expr(f"inline(array({', '.join(cells)}))"))
+    out = grid.withColumn("i", F.least("_x", "_y")).withColumn("j", F.greatest("_x", "_y"))
+    if records:
+        stats = (valid.select(*by, F.expr(f"inline(array({', '.join(records)}))"))
+                 .groupBy(*by, "method", "i", "j")
+                 .agg(_pearson(F.col("x"), F.col("y")).alias("_r")))
+        out = out.join(stats, [*by, "method", "i", "j"], "left")
+    else:
+        out = out.withColumn("_r", F.lit(None).cast("double"))
+    names = F.expr("array(" + ", ".join(_sql_string(x) for x in labels) + ")")
+    out = out.select(*by, "method", names[F.col("_x")].alias("col_x"), names[F.col("_y")].alias("col_y"),
+                     F.when(F.col("_x") == F.col("_y"), F.lit(1.0)).otherwise(F.col("_r"))
+                     .cast("double").alias("coefficient"), "pairs")
     cols = [*by, "method", "col_x", "col_y", "coefficient"]
     return out.select(*cols, "pairs") if with_count else out.select(*cols)
 

@@ -46,13 +46,14 @@ def area_feature_vectors(pairs: DataFrame) -> DataFrame:
 
 def weapons_drugs_correlation(pairs: DataFrame) -> DataFrame:
     """Pearson and Spearman matrices of the pairs: 8 rows ``(method, col_x, col_y, coefficient)``."""
-    return correlation_matrix(pairs, ["weapons", "drugs"])
+    return correlation_matrix(pairs, ["weapons", "drugs"], key="lsoa_code")
 
 
 def weapons_drugs_by_year_correlation(incidents: DataFrame) -> DataFrame:
     """The off-diagonal weapons-drugs coefficient per year and method, with the pair count."""
     pairs = area_pairs(incidents, by=["year"])
-    cells = correlation_matrix(pairs, ["weapons", "drugs"], by=["year"], with_count=True)
+    cells = correlation_matrix(pairs, ["weapons", "drugs"], by=["year"], with_count=True,
+                               key="lsoa_code")
     return cells.where((F.col("col_x") == "weapons") & (F.col("col_y") == "drugs")).select(
         "year", "method", "pairs", "coefficient")
 
@@ -76,7 +77,7 @@ def category_correlation_matrix(incidents: DataFrame,
     wide = (rows.groupBy("lsoa_code").pivot("crime_type", cats).count()
             .toDF("lsoa_code", *aliases))
     wide = fill_nulls(wide, 0, aliases)
-    return correlation_matrix(wide, aliases, labels=cats)
+    return correlation_matrix(wide, aliases, labels=cats, key="lsoa_code")
 
 
 # Reference SQL (DuckDB dialect) stating each result above; the tests compare
