@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwise.plans import (approximate, association, geography, outcomes, profile, quality, rates,
-                            trends)
+from beatwise.plans import (approximate, association, geography, outcomes, profile, publish, quality,
+                            rates, trends)
+from beatwise.session import scratch_path
 from beatwise.sources.readers import read_table
 
 
@@ -169,12 +170,19 @@ def incident_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.incident_quality_report(_t(spark, folder, "incidents"))
 
 
-def quarantine_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_incidents(_t(spark, folder, "incidents"))
+def quarantine_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined rows to two tables; return both together, with reasons."""
+    out = out_dir or scratch_path(spark, "quarantine")
+    publish.write_quarantine(_t(spark, folder, "incidents"), f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean")
+    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
 
 
-def dedupe_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dedupe_incidents(_t(spark, folder, "incidents"))
+def dedupe_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the de-duplicated incidents table and return it."""
+    path = f"{out_dir or scratch_path(spark, 'deduplicated')}/incidents"
+    publish.write_deduplicated_incidents(_t(spark, folder, "incidents"), path)
+    return spark.read.parquet(path)
 
 
 def crime_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,9 +278,11 @@ def latest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.latest_outcomes(_t(spark, folder, "outcomes"))
 
 
-def outcome_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return outcomes.outcome_upsert(_t(spark, folder, "incidents"),
-                                   outcomes.latest_outcomes(_t(spark, folder, "outcomes")))
+def outcome_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the outcomes to a copy of the incidents table and return the refreshed table."""
+    out = out_dir or scratch_path(spark, "outcome-upsert")
+    return publish.upsert_outcomes(spark, f"{out}/incidents", f"{out}/applied_outcomes",
+                                   _t(spark, folder, "incidents"), _t(spark, folder, "outcomes"))
 
 
 def orphan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,3 +323,19 @@ def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_incident_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.stratified_incident_sample(_t(spark, folder, "incidents"))
+
+
+# Jobs that write tables -------------------------------------------------------
+
+def claims_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trend, ranking and association results as tables; one row per table."""
+    out = out_dir or scratch_path(spark, "claims-report")
+    return publish.claims_report(_t(spark, folder, "incidents"), _t(spark, folder, "postcodes"), out)
+
+
+def incident_fact_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the year-partitioned incident fact table and return it."""
+    path = f"{out_dir or scratch_path(spark, 'fact')}/incident_fact"
+    publish.write_incident_fact_table(_t(spark, folder, "incidents"), _t(spark, folder, "postcodes"),
+                                      path)
+    return publish.read_incident_fact_table(spark, path)

@@ -11,10 +11,11 @@ import inspect
 import pytest
 
 from beatwise import tasks
-from beatwise.plans import association, geography, outcomes, profile, quality, rates, trends
+from beatwise.plans import (association, geography, outcomes, profile, publish, quality, rates,
+                            trends)
 from tests.compare import assert_same, duck
 
-MODULES = (trends, rates, association, profile, quality, geography, outcomes)
+MODULES = (trends, rates, association, profile, quality, geography, outcomes, publish)
 
 CASES = []
 for _name, _fn in inspect.getmembers(tasks, inspect.isfunction):
