@@ -15,21 +15,29 @@ from beatwise.sources.schemas import (INCIDENT_SCHEMA, OUTCOME_SCHEMA, POSTCODE_
 
 
 def csv_scan(spark: SparkSession, location: str | list[str], schema: StructType,
-             delimiter: str = ",", header: bool = True) -> DataFrame:
+             delimiter: str = ",", header: bool = True, multi_line: bool = False,
+             recursive: bool = False) -> DataFrame:
     """Read delimited text under a fixed schema.
 
     Columns bind by position. Parsing is permissive: an unparsable field is
     null, a short line is padded with nulls and extra fields are dropped, so
-    no line is lost. The ``.gz`` suffix selects the gzip codec.
+    no line is lost. Quotes inside quoted fields are doubled, as in RFC 4180;
+    white space around fields is kept. The ``.gz`` suffix selects the gzip
+    codec. ``multi_line`` allows quoted fields that span lines;
+    ``recursive`` reads every file below ``location``.
     """
-    return (spark.read.format("csv")
-            .option("sep", delimiter)
-            .option("header", header)
-            .option("mode", "PERMISSIVE")
-            .option("enforceSchema", True)
-            .option("timestampFormat", "yyyy-MM-dd[ HH:mm:ss]")
-            .schema(schema)
-            .load(location))
+    reader = (spark.read.format("csv")
+              .option("sep", delimiter)
+              .option("header", header)
+              .option("mode", "PERMISSIVE")
+              .option("enforceSchema", True)
+              .option("escape", '"')
+              .option("multiLine", multi_line)
+              .option("timestampFormat", "yyyy-MM-dd[ HH:mm:ss]")
+              .schema(schema))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.load(location)
 
 
 def load_incidents(spark: SparkSession, location: str | list[str]) -> DataFrame:
