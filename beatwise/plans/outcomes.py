@@ -37,23 +37,6 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
                             (F.col("_last._lo") != F.col("_last._hi")).alias("tied"))
 
 
-def merge_latest(applied: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two latest-outcome tables, keeping for each crime the later month.
-
-    Re-applying the same batch, or an older one, leaves ``applied`` unchanged;
-    merging batches one by one equals merging them at once. Counts add up for
-    distinct batches of rows.
-    """
-    both = applied.select("crime_id", "month", "outcome_type", "outcomes", "tied").unionByName(
-        batch.select("crime_id", "month", "outcome_type", "outcomes", "tied"))
-    return both.groupBy("crime_id").agg(
-        F.max(F.struct("month", "outcome_type", "tied")).alias("_last"),
-        F.sum("outcomes").alias("outcomes")).select(
-        "crime_id", F.col("_last.month").alias("month"),
-        F.col("_last.outcome_type").alias("outcome_type"), "outcomes",
-        F.col("_last.tied").alias("tied"))
-
-
 def outcome_upsert(incidents: DataFrame, latest: DataFrame) -> DataFrame:
     """Incidents with ``last_outcome_category`` refreshed from the latest outcomes."""
     lookup = latest.select("crime_id", F.col("outcome_type").alias("_latest"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from beatwise.functions.columns import year_prefix
+from beatwise.functions.columns import month_index, year_prefix
 from beatwise.operators.relational import lookup_join
 from beatwise.plans import association, outcomes, quality, rates, trends
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -113,8 +113,10 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
     batch = outcomes.latest_outcomes(outcome_batch).select("crime_id", "month", "outcome_type")
     if table_exists(spark, applied_path):
         applied = spark.read.parquet(applied_path)
+        # Latest month first, then the smallest type of that month, as in a single batch.
+        newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
         merged = (applied.unionByName(batch).groupBy("crime_id")
-                  .agg(F.max(F.struct("month", "outcome_type")).alias("_m"))
+                  .agg(F.min(newest).alias("_m"))
                   .select("crime_id", "_m.month", "_m.outcome_type"))
     else:
         merged = batch
