@@ -20,15 +20,18 @@ from beatwise.operators.relational import count_by_keys
 from beatwise.sources.schemas import INCIDENT_COLUMNS
 
 
-def _report(df: DataFrame, checks: Sequence[tuple[str, Column]], weight: Column | None = None) -> DataFrame:
-    """One row per named check: ``(check, failing, total)`` from a single aggregation."""
-    w = weight if weight is not None else F.lit(1)
-    aggs = [F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("_total")]
-    for i, (_, cond) in enumerate(checks):
-        aggs.append(F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("bigint").alias(f"_c{i}"))
+def _report(df: DataFrame, failing: Sequence[tuple[str, Column]], total: Column) -> DataFrame:
+    """One row per named check, ``(check, failing, total)``, from a single aggregation.
+
+    ``failing`` pairs each check name with the number of input rows a row of
+    ``df`` contributes to it; ``total`` is the number of input rows it stands for.
+    """
+    aggs = [F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("_total")]
+    for i, (_, amount) in enumerate(failing):
+        aggs.append(F.coalesce(F.sum(amount), F.lit(0)).cast("bigint").alias(f"_c{i}"))
     stats = df.agg(*aggs)
     cells = [F.struct(F.lit(name).alias("check"), F.col(f"_c{i}").alias("failing"),
-                      F.col("_total").alias("total")) for i, (name, _) in enumerate(checks)]
+                      F.col("_total").alias("total")) for i, (name, _) in enumerate(failing)]
     return stats.select(F.inline(F.array(*cells)))
 
 
@@ -58,12 +61,11 @@ def incident_quality_report(incidents: DataFrame) -> DataFrame:
         ("crime_id_missing", null("crime_id")
          & F.coalesce(F.col("crime_type") != "Anti-social behaviour", F.lit(True))),
     ]
-    report = _report(rows, checks, weight=F.col("_copies"))
-    repeated = rows.agg(
-        F.lit("repeated_row").alias("check"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("failing"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("total"))
-    return report.unionByName(repeated)
+    copies = F.col("_copies")
+    failing = [(name, F.when(cond, copies).otherwise(0)) for name, cond in checks]
+    # A distinct row with c copies stands for c - 1 repeated rows.
+    failing.append(("repeated_row", copies - 1))
+    return _report(rows, failing, total=copies)
 
 
 def incident_reasons(names: Sequence[str] = PUBLISHED) -> Column:
@@ -122,7 +124,8 @@ def postcode_quality_report(postcodes: DataFrame) -> DataFrame:
         ("area_missing", F.col("lsoa_name").isNull()),
         ("coordinates_missing", F.col("latitude").isNull() | F.col("longitude").isNull()),
     ]
-    return _report(postcodes, [(n, F.coalesce(c, F.lit(False))) for n, c in checks])
+    return _report(postcodes, [(n, F.when(F.coalesce(c, F.lit(False)), 1).otherwise(0))
+                               for n, c in checks], total=F.lit(1))
 
 
 def split_areas(postcodes: DataFrame) -> DataFrame:
