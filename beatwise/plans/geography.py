@@ -58,10 +58,10 @@ def map_point_postcodes(map_points: DataFrame) -> DataFrame:
     """Per exact coordinate: the number of map points and their single postcode (else null)."""
     return (map_points.groupBy("longitude", "latitude")
             .agg(F.count(F.lit(1)).alias("points"),
-                 F.count_distinct("postcode").alias("_codes"),
+                 F.min("postcode").alias("_lo"),
                  F.max("postcode").alias("_pc"))
             .select("longitude", "latitude", "points",
-                    F.when(F.col("_codes") == 1, F.col("_pc")).alias("postcode")))
+                    F.when(F.col("_lo") == F.col("_pc"), F.col("_pc")).alias("postcode")))
 
 
 def coordinate_postcode_lookup(incidents: DataFrame, map_points: DataFrame) -> DataFrame:

@@ -118,10 +118,12 @@ def unique_parent(postcodes: DataFrame, parent: str, child: str = "lsoa_name") -
     Children named under two or more parents, or under none, are left out,
     so joining this lookup never multiplies rows.
     """
-    rows = postcodes.where(F.col(child).isNotNull())
+    rows = postcodes.where(F.col(child).isNotNull() & F.col(parent).isNotNull())
+    # One distinct value exactly when the smallest equals the largest: a plain
+    # partial aggregation, where counting distinct values would add shuffles.
     return (rows.groupBy(child)
-            .agg(F.count_distinct(parent).alias("_parents"), F.max(parent).alias(parent))
-            .where(F.col("_parents") == 1).select(child, parent))
+            .agg(F.min(parent).alias("_lo"), F.max(parent).alias(parent))
+            .where(F.col("_lo") == F.col(parent)).select(child, parent))
 
 
 def district_rates_by_category(incidents: DataFrame, postcodes: DataFrame) -> DataFrame:
