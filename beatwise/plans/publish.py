@@ -101,14 +101,19 @@ def write_quarantine(incidents: DataFrame, clean_path: str, quarantine_path: str
 
 def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
                     base_incidents: DataFrame, outcome_batch: DataFrame) -> DataFrame:
-    """Refresh ``last_outcome_category`` of the incidents table from a batch of outcomes.
+    """Refresh ``last_outcome_category`` in the incidents table from a batch of outcomes.
 
     ``applied_path`` keeps, per crime, the latest outcome applied so far. The
-    batch's latest outcomes are merged into it keeping the later month, so
-    applying a batch twice, or an older batch, changes nothing, and batches
-    applied one by one give the same table as all at once. The incidents
-    table at ``incidents_path`` is then rewritten from ``base_incidents``
-    (the published rows) and replaced atomically. Returns the new table.
+    batch's latest outcomes are merged into it keeping the later month (and
+    the smallest type within a month), so applying a batch twice, or an older
+    batch, changes nothing, and batches applied one by one give the same
+    table as all at once.
+
+    The incidents table at ``incidents_path`` is stored partitioned by month,
+    the grain the source publishes at. Only the month partitions holding a
+    crime named in the batch are rewritten, from ``base_incidents`` (the
+    published rows) and the merged outcomes; the first run writes every month.
+    Returns the refreshed table.
     """
     batch = outcomes.latest_outcomes(outcome_batch).select("crime_id", "month", "outcome_type")
     if table_exists(spark, applied_path):
@@ -122,8 +127,20 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
         merged = batch
     replace_table(merged, applied_path)
     state = spark.read.parquet(applied_path)
-    replace_table(outcomes.outcome_upsert(base_incidents, state), incidents_path)
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(incidents_path)
+    rows = base_incidents
+    if table_exists(spark, incidents_path):
+        named = base_incidents.where(F.col("crime_id").isNotNull()).join(
+            batch.select("crime_id"), "crime_id", "left_semi")
+        months = named.select(F.col("month").alias("_month")).distinct()
+        rows = base_incidents.join(months, base_incidents["month"].eqNullSafe(months["_month"]),
+                                   "left_semi")
+    overwrite_partitions(outcomes.outcome_upsert(rows, state), incidents_path, ("month",))
+    return read_incidents_table(spark, incidents_path)
+
+
+def read_incidents_table(spark: SparkSession, path: str) -> DataFrame:
+    """An incidents table stored partitioned by month, with its columns in file order."""
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(path).select(*INCIDENT_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) stating the results above; the tests compare

@@ -93,10 +93,10 @@ def test_outcome_upsert_is_idempotent_and_ignores_older_batches(spark, data_dir)
     late = F.col("month") >= "2015-01"
     publish.upsert_outcomes(spark, table, applied, incidents, feed.where(~late | F.col("month").isNull()))
     publish.upsert_outcomes(spark, table, applied, incidents, feed.where(late))
-    in_batches = sorted(spark.read.parquet(table).collect(), key=repr)
+    in_batches = sorted(publish.read_incidents_table(spark, table).collect(), key=repr)
     publish.upsert_outcomes(spark, table, applied, incidents, feed)
     publish.upsert_outcomes(spark, table, applied, incidents, feed.where(~late))
-    again = sorted(spark.read.parquet(table).collect(), key=repr)
+    again = sorted(publish.read_incidents_table(spark, table).collect(), key=repr)
     at_once = sorted(outcomes.outcome_upsert(incidents, outcomes.latest_outcomes(feed)).collect(),
                      key=repr)
     assert in_batches == again == at_once
