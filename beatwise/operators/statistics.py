@@ -71,8 +71,9 @@ def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
                .drop("_in_part"))
     running = (Window.partitionBy(*keys, "_part").orderBy("value")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # offsets has one row per (group, column, partition): a bounded broadcast.
-    ranked = (parts.join(F.broadcast(offsets), [*keys, "_part"])
+    # offsets has at most one row per range partition and (group, column):
+    # small, and adaptive execution broadcasts it once its size is known.
+    ranked = (parts.join(offsets, [*keys, "_part"])
               .withColumn("_upto", F.col("_offset") + F.sum("_n").over(running)))
     return ranked.select(*keys, "value", (F.col("_upto") - (F.col("_n") - 1) / 2.0).alias("rank"))
 
