@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import FIRST_MONTH, HARMONISED_GROUPS, LAST_MONTH, VIOLENT
-from beatwise.functions.columns import (in_set, month_index, month_shaped, month_text, strip_unicode,
+from beatwise.functions.columns import (month_index, month_shaped, month_text, strip_unicode,
                                         year_prefix)
 from beatwise.operators.relational import count_by_keys, fill_nulls, filter_categories, pivot_sum
 from beatwise.operators.statistics import least_squares
