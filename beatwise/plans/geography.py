@@ -140,22 +140,31 @@ def hotspot_clusters(incidents: DataFrame, k: int = 10, seed: int = 7,
     """k-means hotspots of incident coordinates, weighted by incidents per coordinate.
 
     Coordinates are first reduced to distinct points with their row counts, so
-    the iterative refinement runs over map points, not incident rows.
-    Returns ``(cluster, longitude, latitude, incidents, points)`` per cluster.
+    the iterative refinement runs over map points, not incident rows. Points
+    are clustered as 3-D unit vectors, where straight-line distance follows
+    distance on the ground (a degree of longitude is shorter than a degree of
+    latitude). Returns ``(cluster, longitude, latitude, incidents, points)``
+    per cluster, with the centre projected back onto the sphere.
     """
     coords = count_by_keys(incidents.where(F.col("longitude").isNotNull()
                                            & F.col("latitude").isNotNull()),
                            ["longitude", "latitude"], "weight")
-    vectors = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(
-        coords.withColumn("weight", F.col("weight").cast("double")))
+    phi, lmb = F.radians("latitude"), F.radians("longitude")
+    unit = coords.select(
+        "weight", (F.cos(phi) * F.cos(lmb)).alias("x"), (F.cos(phi) * F.sin(lmb)).alias("y"),
+        F.sin(phi).alias("z")).withColumn("weight", F.col("weight").cast("double"))
+    vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(unit)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="weight",
                    featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).groupBy("cluster").agg(
         F.sum("weight").cast("bigint").alias("incidents"), F.count(F.lit(1)).alias("points"))
     centres = vectors.sparkSession.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-        "cluster int, longitude double, latitude double")
-    return centres.join(assigned, "cluster").orderBy("cluster")
+        [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())],
+        "cluster int, x double, y double, z double")
+    norm = F.sqrt(F.col("x") ** 2 + F.col("y") ** 2 + F.col("z") ** 2)
+    located = centres.select("cluster", F.degrees(F.atan2("y", "x")).alias("longitude"),
+                             F.degrees(F.asin(F.col("z") / norm)).alias("latitude"))
+    return located.join(assigned, "cluster").orderBy("cluster")
 
 
 def area_hotspots_by_year(incidents: DataFrame, top: int = 10) -> DataFrame:
