@@ -167,6 +167,18 @@ def hotspot_clusters(incidents: DataFrame, k: int = 10, seed: int = 7,
     return located.join(assigned, "cluster").orderBy("cluster")
 
 
+def area_category_profile(incidents: DataFrame) -> DataFrame:
+    """Each area's mix of categories: incidents per (area code, category) and the share of the area.
+
+    Rows with a null area code or category are left out; categories are
+    compared exactly. Shares of an area sum to 1.
+    """
+    rows = incidents.where(F.col("lsoa_code").isNotNull() & F.col("crime_type").isNotNull())
+    counts = count_by_keys(rows, ["lsoa_code", "crime_type"])
+    area_total = F.sum("incidents").over(Window.partitionBy("lsoa_code"))
+    return counts.withColumn("share", F.col("incidents") / area_total)
+
+
 def area_hotspots_by_year(incidents: DataFrame, top: int = 10) -> DataFrame:
     """The busiest area codes of each year, ties at the cut kept."""
     rows = incidents.where(F.col("month").isNotNull() & F.col("lsoa_code").isNotNull())
@@ -321,3 +333,10 @@ SELECT c.lsoa_code, c.month, c.incidents, st.mean, st.std
 FROM c JOIN st ON c.lsoa_code = st.lsoa_code
 WHERE st.std > 0 AND c.incidents > st.mean + 3 * st.std
 """
+
+AREA_CATEGORY_PROFILE_SQL = """
+SELECT lsoa_code, crime_type, incidents,
+       CAST(incidents AS DOUBLE) / sum(incidents) OVER (PARTITION BY lsoa_code) AS share
+FROM (SELECT lsoa_code, crime_type, count(*) AS incidents FROM incidents
+      WHERE lsoa_code IS NOT NULL AND crime_type IS NOT NULL GROUP BY 1, 2)
+"""

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import WEAPONS
@@ -146,6 +146,25 @@ def district_year_weapons_rates(incidents: DataFrame, postcodes: DataFrame,
     return ranked.select("year", "district", "incidents", "population", "rate", "rank")
 
 
+def district_rate_change(incidents: DataFrame, postcodes: DataFrame,
+                         categories: Sequence[str] = WEAPONS, scale: int = 3) -> DataFrame:
+    """Each district's yearly weapons rate per head next to the previous calendar year's.
+
+    Years are the four-digit years of the per-year ranking; ``previous_rate``
+    is null when the district has no row for the year before, and ``change``
+    is ``rate - previous_rate``. Shows whether a district's standing is recent
+    or lasting.
+    """
+    yearly = district_year_weapons_rates(incidents, postcodes, categories, scale)
+    yearly = yearly.where(F.col("year").rlike("^[0-9]{4}$")).withColumn(
+        "year", F.col("year").cast("int"))
+    before = Window.partitionBy("district").orderBy("year").rangeBetween(-1, -1)
+    return (yearly.withColumn("previous_rate", F.max("rate").over(before))
+            .withColumn("change", F.col("rate") - F.col("previous_rate"))
+            .select("district", "year", "incidents", "population", "rate", "previous_rate",
+                    "change"))
+
+
 def area_rank_within_district(incidents: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Areas ranked by incident count within their single district."""
     counts = count_by_keys(incidents.where(F.col("lsoa_name").isNotNull()), "lsoa_name")
@@ -252,3 +271,12 @@ SELECT district, lsoa_name, incidents,
        CAST(rank() OVER (PARTITION BY district ORDER BY incidents DESC) AS INTEGER) AS rank
 FROM c
 """
+
+DISTRICT_RATE_CHANGE_SQL = f"""
+WITH y AS (SELECT * FROM ({DISTRICT_YEAR_WEAPONS_RATES_SQL})
+           WHERE regexp_full_match(year, '[0-9]{{4}}')),
+c AS (SELECT district, CAST(year AS INTEGER) AS year, incidents, population, rate FROM y)
+SELECT c.district, c.year, c.incidents, c.population, c.rate, p.rate AS previous_rate,
+       c.rate - p.rate AS change
+FROM c LEFT JOIN c AS p ON p.district IS NOT DISTINCT FROM c.district AND p.year = c.year - 1
+"""

@@ -115,6 +115,10 @@ def district_year_weapons_rates(spark: SparkSession, folder: str) -> DataFrame:
                                              _t(spark, folder, "postcodes"))
 
 
+def district_rate_change(spark: SparkSession, folder: str) -> DataFrame:
+    return rates.district_rate_change(_t(spark, folder, "incidents"), _t(spark, folder, "postcodes"))
+
+
 def area_rank_within_district(spark: SparkSession, folder: str) -> DataFrame:
     return rates.area_rank_within_district(_t(spark, folder, "incidents"),
                                            _t(spark, folder, "postcodes"))
@@ -264,6 +268,10 @@ def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return geography.hotspot_clusters(_t(spark, folder, "incidents"))
 
 
+def area_category_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.area_category_profile(_t(spark, folder, "incidents"))
+
+
 def area_hotspots_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return geography.area_hotspots_by_year(_t(spark, folder, "incidents"))
 
