@@ -52,7 +52,7 @@ def read_latest_per_key(spark: SparkSession, root: str, schema: StructType,
     if not batches:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{b}" for b in batches])
-    rows = rows.withColumn("_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1))
+    rows = rows.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
