@@ -162,3 +162,22 @@ def test_ranking_window_sits_above_the_district_aggregate(spark, data_dir):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     window_at = text.index("Window")
     assert text.index("Aggregate", window_at) > window_at
+
+
+WRITING_TASKS = {"claims_report", "incident_fact_table", "dedupe_incidents", "quarantine_incidents",
+                 "outcome_upsert"}
+
+
+def test_no_analysis_runs_python_per_row(spark, data_dir):
+    import inspect
+
+    from beatwise import tasks
+    folder = f"{data_dir}/sf0.001"
+    names = [n for n, f in inspect.getmembers(tasks, inspect.isfunction)
+             if f.__module__ == tasks.__name__ and not n.startswith("_") and n not in WRITING_TASKS]
+    assert len(names) > 50
+    for name in names:
+        text = getattr(tasks, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
+                     "MapInPandas"):
+            assert node not in text, (name, node)
