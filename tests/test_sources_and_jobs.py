@@ -101,3 +101,19 @@ def test_outcome_upsert_is_idempotent_and_ignores_older_batches(spark, data_dir)
                      key=repr)
     assert in_batches == again == at_once
     assert len(at_once) == incidents.count()
+
+
+def test_failed_report_leaves_no_partial_table(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="claims-fail-")
+    good = spark.range(4).withColumnRenamed("id", "n")
+    broken = spark.range(4).select(F.raise_error(F.lit("made-up failure for the test")).alias("n"))
+    monkeypatch.setattr(publish, "claims_results",
+                        lambda i, p: {"first": good, "second": broken, "third": good})
+    try:
+        publish.claims_report(good, good, out)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the broken result should fail the run")
+    assert spark.read.parquet(f"{out}/first").count() == 4
+    assert not os.path.exists(f"{out}/second") and not os.path.exists(f"{out}/third")
