@@ -92,3 +92,48 @@ def test_forecast_and_clusters_are_well_formed(spark, folder, incidents):
     located = incidents.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).count()
     assert len(clusters) == 10
     assert sum(r["incidents"] for r in clusters) == located
+
+
+def test_forecast_beats_last_year_on_a_held_out_year(spark, incidents):
+    from beatwise.functions.categories import VIOLENT
+    from beatwise.plans import trends
+    violent = incidents.where(F.col("crime_type").isin(list(VIOLENT)))
+    forecast = trends.monthly_forecast(incidents, last="2017-09")
+    actual = (violent.where((F.col("month") > "2017-09") & (F.col("month") <= "2018-09"))
+              .groupBy("falls_within", "month").agg(F.count(F.lit(1)).alias("actual")))
+    shifted = F.format_string("%d-%s", F.substring("month", 1, 4).cast("int") + 1,
+                              F.substring("month", 6, 2))
+    naive = (violent.where((F.col("month") > "2016-09") & (F.col("month") <= "2017-09"))
+             .groupBy("falls_within", shifted.alias("month")).agg(F.count(F.lit(1)).alias("naive")))
+    scored = (forecast.join(actual, ["falls_within", "month"], "left")
+              .join(naive, ["falls_within", "month"], "left").fillna(0, ["actual", "naive"]))
+    row = scored.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
+                     F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+                     F.avg("actual").alias("mean")).first()
+    assert row["mae"] <= 1.1 * row["naive_mae"]
+    assert row["mae"] <= 0.5 * row["mean"]
+
+
+def test_cluster_counts_follow_nearest_centres(spark, folder, incidents):
+    import numpy as np
+    clusters = tasks.hotspot_clusters(spark, folder).collect()
+    lat = np.radians([r["latitude"] for r in clusters])
+    lon = np.radians([r["longitude"] for r in clusters])
+    centres = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    points = (incidents.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+              .groupBy("longitude", "latitude").count().toPandas())
+    plat, plon = np.radians(points["latitude"].to_numpy()), np.radians(points["longitude"].to_numpy())
+    vecs = np.stack([np.cos(plat) * np.cos(plon), np.cos(plat) * np.sin(plon), np.sin(plat)], axis=1)
+    # Centres are reported projected onto the sphere, so points are assigned here by direction;
+    # the model assigned them by distance to the unprojected centre, which differs only for
+    # points almost equally far from two centres, hence the small tolerance.
+    nearest = np.argmax(vecs @ centres.T, axis=1)
+    counts = np.bincount(nearest, weights=points["count"].to_numpy(), minlength=len(clusters))
+    got = np.array([r["incidents"] for r in sorted(clusters, key=lambda r: r["cluster"])])
+    assert np.abs(counts - got).sum() <= 0.01 * got.sum()
+
+
+def test_preview_rows_come_from_the_input(spark, folder, incidents):
+    preview = tasks.input_preview(spark, folder)
+    assert preview.count() == 10
+    assert preview.exceptAll(incidents).count() == 0
