@@ -48,11 +48,13 @@ def test_correlation_matrix_matches_brute_force(spark, seed):
                 assert got[(method, x, y)] == pytest.approx(v, abs=1e-9)
 
 
-def test_average_ranks_by_group_matches_pandas(spark):
+@pytest.mark.parametrize("window_limit", [0, 1_000_000])
+def test_average_ranks_by_group_matches_pandas(spark, window_limit):
     rng = random.Random(5)
-    rows = [(rng.choice(["g1", "g2", "g3"]), float(rng.randint(0, 6))) for _ in range(200)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r["g"], r["value"]): r["rank"] for r in average_ranks(df, ["v"], by=["g"]).collect()}
+    rows = [(rng.choice(["g1", "g2", "g3"]), float(rng.randint(0, 40))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    ranks = average_ranks(df, ["v"], by=["g"], window_limit=window_limit)
+    got = {(r["g"], r["value"]): r["rank"] for r in ranks.collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     pdf["r"] = pdf.groupby("g")["v"].rank(method="average")
     for g, v, r in pdf[["g", "v", "r"]].drop_duplicates().itertuples(index=False):
