@@ -117,3 +117,11 @@ def test_failed_report_leaves_no_partial_table(spark, monkeypatch):
         raise AssertionError("the broken result should fail the run")
     assert spark.read.parquet(f"{out}/first").count() == 4
     assert not os.path.exists(f"{out}/second") and not os.path.exists(f"{out}/third")
+
+
+def test_other_delimiters_bind_by_position(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _gz(folder, "s.csv.gz", "a;b;c\nx;2014-01;F;F;1.5;50.1;On or near Q;E1;A 1;Drugs;;\n")
+    row = readers.csv_scan(spark, folder, INCIDENT_SCHEMA, delimiter=";").first()
+    assert (row["crime_id"], row["month"], row["longitude"], row["crime_type"]) == (
+        "x", "2014-01", 1.5, "Drugs")
