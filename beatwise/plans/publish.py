@@ -17,7 +17,7 @@ from beatwise.functions.columns import month_index, year_prefix
 from beatwise.operators.relational import lookup_join
 from beatwise.plans import association, outcomes, quality, rates, trends
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from beatwise.sources.writers import overwrite_partitions, replace_table, table_exists
+from beatwise.sources.writers import replace_partitions, replace_table, table_exists
 
 CLAIMS_RESULTS = ("violent_yearly_trend", "violent_category_trend", "weapons_per_head_ranking",
                   "weapons_drugs_correlation")
@@ -69,7 +69,7 @@ def incident_fact(incidents: DataFrame, postcodes: DataFrame) -> DataFrame:
 
 def write_incident_fact_table(incidents: DataFrame, postcodes: DataFrame, path: str) -> None:
     """Write the fact table partitioned by year, replacing only the years it holds."""
-    overwrite_partitions(incident_fact(incidents, postcodes), path, ("year",))
+    replace_partitions(incident_fact(incidents, postcodes), path, "year")
 
 
 def read_incident_fact_table(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +134,7 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
         months = named.select(F.col("month").alias("_month")).distinct()
         rows = base_incidents.join(months, base_incidents["month"].eqNullSafe(months["_month"]),
                                    "left_semi")
-    overwrite_partitions(outcomes.outcome_upsert(rows, state), incidents_path, ("month",))
+    replace_partitions(outcomes.outcome_upsert(rows, state), incidents_path, "month")
     return read_incidents_table(spark, incidents_path)
 
 

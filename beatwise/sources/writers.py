@@ -1,10 +1,10 @@
-"""Table writers: atomic replacement and partition-wise overwrite.
+"""Table writers: atomic replacement of whole tables and of single partitions.
 
 A result is first written completely under a staging folder next to its
 final location, then moved into place with a single rename, so readers see
-either the previous table or the new one and a failed run leaves no partial
-table under the final name. A replaced table is moved aside (never deleted:
-it was not made by this run) into ``<parent>/_replaced/<run id>/``.
+either the previous table (or partition) or the new one, and a failed run
+leaves nothing partial under the final name. A replaced table or partition is
+moved aside, never deleted: it was not made by this run.
 """
 
 from __future__ import annotations
@@ -54,11 +54,28 @@ def move_into_place(spark: SparkSession, staging: str, final: str, aside: str) -
         raise OSError(f"could not move {staging} to {final}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").format("parquet")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
+def replace_partitions(df: DataFrame, path: str, partition_by: str,
+                       run_id: str | None = None) -> list[str]:
+    """Write ``df`` partitioned by one column, replacing only the partitions it holds.
+
+    The partitions are written completely under ``<path>/_staging/<run id>``,
+    then each is renamed into place; a partition it replaces is moved to
+    ``<path>/_replaced/<run id>`` (folders starting with ``_`` are not read as
+    table data). Partitions ``df`` does not hold are left untouched. Returns
+    the names of the partition folders written.
+    """
+    spark = df.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
+    base = path.rstrip("/")
+    staging = f"{base}/_staging/{run_id}"
+    df.write.mode("error").format("parquet").partitionBy(partition_by).save(staging)
+    fs, staging_path = hadoop_fs(spark, staging)
+    names = [st.getPath().getName() for st in fs.listStatus(staging_path)
+             if st.isDirectory() and st.getPath().getName().startswith(f"{partition_by}=")]
+    for name in names:
+        move_into_place(spark, f"{staging}/{name}", f"{base}/{name}",
+                        f"{base}/_replaced/{run_id}/{name}")
+    return names
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
