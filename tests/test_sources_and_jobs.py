@@ -125,3 +125,12 @@ def test_other_delimiters_bind_by_position(spark):
     row = readers.csv_scan(spark, folder, INCIDENT_SCHEMA, delimiter=";").first()
     assert (row["crime_id"], row["month"], row["longitude"], row["crime_type"]) == (
         "x", "2014-01", 1.5, "Drugs")
+
+
+def test_command_line_writes_an_analysis(spark, data_dir):
+    from beatwise.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["run", "violent_yearly_trend", "--tables", f"{data_dir}/sf0.001",
+                 "--out", f"{out}/trend"]) == 0
+    written = spark.read.parquet(f"{out}/trend")
+    assert written.columns == ["year", "incidents"] and written.count() > 0
