@@ -1,4 +1,4 @@
-"""Command line: run an analysis or a load job with ``spark-submit`` or ``python -m beatwise``.
+r"""Command line: run an analysis or a load job with ``spark-submit`` or ``python -m beatwise``.
 
 Examples::
 
