@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.columns import in_set
+from beatwise.session import checkpoint
 
 # A dimension side is broadcast only when it has at most this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -126,6 +127,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
         raise ValueError("lookup_join supports 'left' and 'inner'")
     lookup_cols = [c for c in lookup.columns if c != key]
     keyed = facts.where(F.col(key).isNotNull())
+    # Materialise the lookup once, so sizing it and joining it do not both recompute it.
+    lookup = checkpoint(lookup)
     if lookup.count() <= broadcast_row_limit:
         joined = keyed.join(F.broadcast(lookup), key, how)
     else:
