@@ -14,11 +14,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings these jobs are designed for: adaptive execution (coalescing small
+# shuffle partitions, splitting skewed join partitions), scan splits of a
+# size that keeps tasks short, UTC month and timestamp handling, and the
+# RocksDB state store for streaming state that grows with the data.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
