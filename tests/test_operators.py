@@ -183,3 +183,31 @@ def test_no_analysis_runs_python_per_row(spark, data_dir):
         for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                      "MapInPandas"):
             assert node not in text, (name, node)
+
+
+def test_correlations_match_mllib_on_tied_data(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+    rng = random.Random(17)
+    rows = [(f"k{i}", float(rng.randint(0, 3)), float(rng.randint(0, 5)), float(rng.randint(0, 2)))
+            for i in range(80)]
+    df = spark.createDataFrame(rows, "key string, a double, b double, c double")
+    vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol="v").transform(df).select("v")
+    got = {(r["method"], r["col_x"], r["col_y"]): r["coefficient"]
+           for r in correlation_matrix(df, ["a", "b", "c"], key="key").collect()}
+    for method in ("pearson", "spearman"):
+        matrix = Correlation.corr(vectors, "v", method).first()[0].toArray()
+        for i, x in enumerate("abc"):
+            for j, y in enumerate("abc"):
+                assert got[(method, x, y)] == pytest.approx(matrix[i][j], abs=1e-9)
+
+
+def test_pivot_discovers_values_when_none_are_given(spark):
+    from beatwise.operators.relational import pivot_sum
+    df = spark.createDataFrame([("2014", "Drugs", 2), ("2014", "Robbery", 1), ("2015", "Drugs", 4)],
+                               "year string, crime_type string, n long")
+    discovered = pivot_sum(df, "year", "crime_type", "n")
+    assert discovered.columns == ["year", "Drugs", "Robbery"]
+    supplied = pivot_sum(df, "year", "crime_type", "n", ["Arson", "Drugs"])
+    assert supplied.columns == ["year", "Arson", "Drugs"]
+    assert sorted(tuple(r) for r in supplied.collect()) == [("2014", None, 2), ("2015", None, 4)]
