@@ -60,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("table", choices=sorted(LOADERS))
     load.add_argument("--source", required=True, nargs="+", help="files, folders or globs")
     load.add_argument("--out", required=True, help="table path to write")
+    load.add_argument("--partition-by", default=None, help="column to partition the table by")
     args = parser.parse_args(argv)
 
     spark = session()
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report":
         tasks.claims_report(spark, args.tables, out_dir=args.out).show(truncate=False)
     else:
-        LOADERS[args.table](spark, args.source, args.out)
+        LOADERS[args.table](spark, args.source, args.out, partition_by=args.partition_by)
     return 0
 
 

@@ -134,3 +134,15 @@ def test_command_line_writes_an_analysis(spark, data_dir):
                  "--out", f"{out}/trend"]) == 0
     written = spark.read.parquet(f"{out}/trend")
     assert written.columns == ["year", "incidents"] and written.count() > 0
+
+
+def test_loader_can_partition_by_month(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/incidents.parquet")
+    folder = tempfile.mkdtemp(prefix="csv-")
+    (table.write.option("header", True).option("compression", "gzip").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{folder}/files"))
+    loaded = ingest.load_incidents_table(spark, f"{folder}/files", f"{folder}/table", "month")
+    assert loaded.schema == INCIDENT_SCHEMA
+    assert loaded.exceptAll(table).count() == 0 and table.exceptAll(loaded).count() == 0
+    assert any(name.startswith("month=") for name in os.listdir(f"{folder}/table"))
