@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from beatwise.functions.categories import INCIDENT_HEADER_CRIME_ID, VIOLENT, WEAPONS
 from beatwise.functions.columns import in_set, month_index, month_valid, year_prefix
 from beatwise.plans import quality, rates
+from beatwise.session import checkpoint
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, OUTCOME_SCHEMA
 from beatwise.streaming.sinks import (read_all_batches, read_latest_per_key, read_newest,
                                        write_batch)
@@ -159,7 +160,8 @@ def per_head_ranking(spark: SparkSession, source_dir: str, postcodes: DataFrame,
     stream = file_stream(spark, source_dir, INCIDENT_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
     area_counts = rates.area_weapons_counts(stream, WEAPONS)
-    populations = rates.area_population(postcodes)
+    # The directory is static: aggregate it once, not in every micro-batch.
+    populations = checkpoint(rates.area_population(postcodes))
 
     def rank(df: DataFrame, batch_id: int) -> None:
         joined = rates.area_population_join(df, populations)
