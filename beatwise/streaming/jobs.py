@@ -75,14 +75,16 @@ def violent_yearly_counts(spark: SparkSession, source_dir: str, checkpoint_dir:
 
 
 def force_month_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                       result_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                       result_dir: str, max_files_per_trigger: int | None = None,
+                       compact_every: int = 20) -> DataFrame:
     """Keep per force, month and category counts current; each batch upserts changed keys."""
     stream = file_stream(spark, source_dir, INCIDENT_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
     counts = stream.groupBy("falls_within", "month", "crime_type").agg(
         F.count(F.lit(1)).alias("incidents"))
+    keys = ["falls_within", "month", "crime_type"]
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, result_dir, batch_id))
+        lambda df, batch_id: write_batch(df, result_dir, batch_id, keys, compact_every))
     run_until_caught_up(writer, checkpoint_dir)
     return read_latest_per_key(spark, result_dir, _FORCE_MONTH,
                                ["falls_within", "month", "crime_type"])
@@ -105,7 +107,8 @@ def dedupe_incidents(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 
 def latest_outcomes(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    compact_every: int = 20) -> DataFrame:
     """Keep each crime's latest outcome current from the outcome feed.
 
     One streaming aggregation per crime holds the latest month with the
@@ -126,7 +129,7 @@ def latest_outcomes(spark: SparkSession, source_dir: str, checkpoint_dir: str, r
                               F.col("_lo.outcome_type").alias("outcome_type"), "outcomes",
                               (F.col("_lo.outcome_type") != F.col("_hi.outcome_type")).alias("tied"))
     writer = latest.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, result_dir, batch_id))
+        lambda df, batch_id: write_batch(df, result_dir, batch_id, ["crime_id"], compact_every))
     run_until_caught_up(writer, checkpoint_dir)
     return read_latest_per_key(spark, result_dir, _LATEST, ["crime_id"])
 

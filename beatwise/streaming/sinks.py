@@ -6,6 +6,10 @@ and replaces its earlier attempt, so the table is exactly-once even though
 the write itself is not transactional. Readers either take the newest folder
 (jobs whose batches carry the complete result) or, per key, the row of the
 newest folder holding that key (jobs whose batches carry only changed keys).
+For the latter, every ``compact_every`` batches a snapshot of all keys is
+written as ``<root>/snapshot=<id>``, and readers merge only the newest
+snapshot with the batches after it, so reading does not slow down as
+batches accumulate.
 """
 
 from __future__ import annotations
@@ -24,17 +28,25 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a replayed attempt."""
+def write_batch(df: DataFrame, root: str, batch_id: int, keys: Sequence[str] = (),
+                compact_every: int = 0) -> None:
+    """Write one micro-batch's rows to its own folder, replacing a replayed attempt.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    writes a snapshot holding the newest row of every key so far.
+    """
     replace_table(df, batch_folder(root, batch_id), run_id=f"b{batch_id}")
+    if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        merged = read_latest_per_key(df.sparkSession, root, df.schema, keys)
+        replace_table(merged, f"{root.rstrip('/')}/snapshot={batch_id:012d}", run_id=f"s{batch_id}")
 
 
-def list_batches(spark: SparkSession, root: str) -> list[str]:
+def list_batches(spark: SparkSession, root: str, prefix: str = "batch=") -> list[str]:
     fs, path = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("batch="))
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
 
 
 def read_newest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -47,12 +59,24 @@ def read_newest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
 
 def read_latest_per_key(spark: SparkSession, root: str, schema: StructType,
                         keys: Sequence[str]) -> DataFrame:
-    """Per key, the row from the newest batch folder that holds the key."""
-    batches = list_batches(spark, root)
-    if not batches:
+    """Per key, the row from the newest snapshot or batch folder that holds the key."""
+    base = root.rstrip("/")
+    snapshots = list_batches(spark, root, "snapshot=")
+    start = int(snapshots[-1].split("=")[1]) if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.schema(schema).parquet(f"{base}/{snapshots[-1]}")
+                     .withColumn("_batch", F.lit(start)))
+    for name in list_batches(spark, root):
+        number = int(name.split("=")[1])
+        if number > start:
+            parts.append(spark.read.schema(schema).parquet(f"{base}/{name}")
+                         .withColumn("_batch", F.lit(number)))
+    if not parts:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{b}" for b in batches])
-    rows = rows.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(

@@ -107,3 +107,19 @@ def test_incremental_load_takes_new_files_once(spark, dirs):
     assert second == {"f-2015-01.csv": 2, "f-2015-02.csv": 1, "f-2015-03.csv": 1}
     table = spark.read.parquet(dirs["out"])
     assert table.where(F.col("crime_id") == "z").count() == 0
+
+
+def test_snapshots_keep_upserted_counts_exact(spark, dirs):
+    from beatwise.plans import trends
+    waves = [[_incident("a", "2015-01", "Drugs"), _incident("b", "2015-02", "Drugs")],
+             [_incident("c", "2015-01", "Drugs"), _incident("d", "2015-03", None, force=None)],
+             [_incident("e", "2015-01", "Robbery")],
+             [_incident("f", "2015-02", "Drugs"), _incident("g", "2015-01", "Drugs")]]
+    for rows in waves:
+        _arrive(spark, rows, INCIDENT_SCHEMA, dirs["src"])
+        got = jobs.force_month_counts(spark, dirs["src"], dirs["ckpt"], dirs["out"],
+                                      max_files_per_trigger=1, compact_every=2)
+    assert any(n.startswith("snapshot=") for n in os.listdir(dirs["out"]))
+    every = spark.createDataFrame([r for w in waves for r in w], INCIDENT_SCHEMA)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
+        (tuple(r) for r in trends.force_month_counts(every).collect()), key=repr)
