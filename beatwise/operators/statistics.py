@@ -149,7 +149,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[
     for m in methods:
         if m not in METHODS:
             raise ValueError(f"unknown correlation method {m!r}")
-    valid = drop_invalid(df, columns)
+    # The input is read by several jobs (sizing the ranks, the ranks, the
+    # pair statistics); materialise it once so the source is scanned once.
+    valid = checkpoint(drop_invalid(df, columns).select(
+        *by, *columns, *([key] if key is not None and key not in columns else [])))
     groups = (valid.groupBy(*by) if by else valid.groupBy()).agg(F.count(F.lit(1)).alias("pairs"))
     if "spearman" in methods:
         valid = with_ranks(valid, columns, by, key=key)
