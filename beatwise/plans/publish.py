@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from beatwise.functions.columns import month_index, year_prefix
-from beatwise.operators.relational import lookup_join
+from beatwise.functions.categories import DRUGS, VIOLENT, WEAPONS
+from beatwise.functions.columns import in_set, month_index, year_prefix
+from beatwise.operators.relational import fill_nulls, lookup_join
 from beatwise.plans import association, outcomes, quality, rates, trends
+from beatwise.session import checkpoint
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from beatwise.sources.writers import replace_partitions, replace_table, table_exists
 
@@ -24,17 +26,41 @@ CLAIMS_RESULTS = ("violent_yearly_trend", "violent_category_trend", "weapons_per
 
 
 def claims_results(incidents: DataFrame, postcodes: DataFrame) -> dict[str, DataFrame]:
-    """The three claims' results over one snapshot of both inputs.
+    """The three claims' results from one scan of the incidents.
 
-    The inputs are bound once: every result is planned from the same two
-    DataFrames, whose file listings were fixed when they were created.
+    The incident rows of the violent and drug categories are reduced, in one
+    pass with map-side combining, to counts per (year, category, area code,
+    area name); that table is materialised once and every result is derived
+    from it, so the report reads the large table once instead of once per
+    result. The counts add up to exactly what the row-level analyses count.
     """
+    relevant = sorted(set(VIOLENT) | set(WEAPONS) | set(DRUGS))
+    cube = checkpoint(
+        incidents.where(in_set("crime_type", relevant))
+        .groupBy(year_prefix("month").alias("year"), "crime_type", "lsoa_code", "lsoa_name")
+        .agg(F.count(F.lit(1)).alias("n")))
+    violent = cube.where(in_set("crime_type", VIOLENT))
+    total = F.coalesce(F.sum("n"), F.lit(0)).alias("incidents")
+    yearly = (violent.groupBy("year").agg(total)
+              .orderBy(F.asc_nulls_first("year")))
+    values = sorted(VIOLENT)
+    cross_tab = fill_nulls(violent.groupBy("year").pivot("crime_type", values).agg(F.sum("n")),
+                           0, values).orderBy(F.asc_nulls_first("year"))
+    area_counts = cube.where(in_set("crime_type", WEAPONS)).groupBy("lsoa_name").agg(total)
+    joined = rates.area_population_join(area_counts, rates.area_population(postcodes))
+    ranking = rates.with_rate_and_rank(rates.district_weapons_totals(joined)).select(
+        "district", "incidents", "population", "rate", "rank")
+    pairs = (cube.where(F.col("lsoa_code").isNotNull()).groupBy("lsoa_code")
+             .agg(F.sum(F.when(in_set("crime_type", WEAPONS), F.col("n")).otherwise(0))
+                  .alias("weapons"),
+                  F.sum(F.when(in_set("crime_type", DRUGS), F.col("n")).otherwise(0))
+                  .alias("drugs"))
+             .where((F.col("weapons") > 0) & (F.col("drugs") > 0)))
     return {
-        "violent_yearly_trend": trends.violent_yearly_trend(incidents),
-        "violent_category_trend": trends.violent_category_trend(incidents),
-        "weapons_per_head_ranking": rates.weapons_per_head_ranking(incidents, postcodes),
-        "weapons_drugs_correlation": association.weapons_drugs_correlation(
-            association.area_weapons_drugs_pairs(incidents)),
+        "violent_yearly_trend": yearly,
+        "violent_category_trend": cross_tab,
+        "weapons_per_head_ranking": ranking,
+        "weapons_drugs_correlation": association.weapons_drugs_correlation(pairs),
     }
 
 

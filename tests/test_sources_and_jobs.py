@@ -6,6 +6,8 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from beatwise.plans import outcomes, publish
@@ -146,3 +148,29 @@ def test_loader_can_partition_by_month(spark, data_dir):
     assert loaded.schema == INCIDENT_SCHEMA
     assert loaded.exceptAll(table).count() == 0 and table.exceptAll(loaded).count() == 0
     assert any(name.startswith("month=") for name in os.listdir(f"{folder}/table"))
+
+
+def test_report_results_equal_the_row_level_analyses(spark, data_dir):
+    from beatwise.plans import association, rates, trends
+    for table_set in ("odd", "sf0.01"):
+        folder = f"{data_dir}/{table_set}"
+        incidents = readers.read_table(spark, folder, "incidents")
+        postcodes = readers.read_table(spark, folder, "postcodes")
+        results = publish.claims_results(incidents, postcodes)
+        expected = {
+            "violent_yearly_trend": trends.violent_yearly_trend(incidents),
+            "violent_category_trend": trends.violent_category_trend(incidents),
+            "weapons_per_head_ranking": rates.weapons_per_head_ranking(incidents, postcodes),
+            "weapons_drugs_correlation": association.weapons_drugs_correlation(
+                association.area_weapons_drugs_pairs(incidents)),
+        }
+        for name, df in expected.items():
+            got, want = results[name], df
+            assert got.columns == want.columns, name
+            assert got.schema == want.schema, name
+            g = sorted((tuple(r) for r in got.collect()), key=repr)
+            w = sorted((tuple(r) for r in want.collect()), key=repr)
+            assert len(g) == len(w), name
+            for a, b in zip(g, w):
+                for u, v in zip(a, b):
+                    assert u == pytest.approx(v, rel=1e-12) if isinstance(u, float) else u == v
