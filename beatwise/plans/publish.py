@@ -19,7 +19,8 @@ from beatwise.operators.relational import fill_nulls, lookup_join
 from beatwise.plans import association, outcomes, quality, rates, trends
 from beatwise.session import checkpoint
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from beatwise.sources.writers import replace_partitions, replace_table, table_exists
+from beatwise.sources.writers import (replace_partitions, replace_routed_tables, replace_table,
+                                      table_exists)
 
 CLAIMS_RESULTS = ("violent_yearly_trend", "violent_category_trend", "weapons_per_head_ranking",
                   "weapons_drugs_correlation")
@@ -114,15 +115,13 @@ def write_deduplicated_incidents(incidents: DataFrame, path: str) -> None:
 def write_quarantine(incidents: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean rows and quarantined rows (with reasons) to two tables.
 
-    The checks are evaluated once per row; both tables come from the same
-    annotated rows, so together they hold every input row exactly once.
+    The checks are evaluated once per row and the rows are written in one
+    pass, routed by whether they failed a check, so together the two tables
+    hold every input row exactly once and the input is read once.
     """
-    checked = quality.quarantine_incidents(incidents)
-    clean = checked.where(F.size("reasons") == 0)
-    failed = checked.where(F.size("reasons") > 0)
-    run_id = uuid.uuid4().hex[:12]
-    replace_table(clean, clean_path, run_id=run_id)
-    replace_table(failed, quarantine_path, run_id=run_id)
+    routed = quality.quarantine_incidents(incidents).withColumn(
+        "_route", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
+    replace_routed_tables(routed, "_route", {"clean": clean_path, "quarantine": quarantine_path})
 
 
 def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,

@@ -78,6 +78,33 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str,
     return names
 
 
+def replace_routed_tables(df: DataFrame, route: str, destinations: dict[str, str],
+                          run_id: str | None = None) -> None:
+    """Write the rows of ``df`` to several tables in one pass, by the value of ``route``.
+
+    The rows are written once, partitioned by ``route``, under a staging
+    folder; each partition folder is then renamed into place as the table for
+    that value (``destinations`` maps value to path), replacing an earlier
+    table atomically. A value with no rows gets an empty table. ``route`` is
+    not stored in the tables.
+    """
+    spark = df.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
+    first = next(iter(destinations.values())).rstrip("/")
+    parent = first.rpartition("/")[0]
+    staging = f"{parent}/_staging/{run_id}/routed"
+    df.write.mode("error").format("parquet").partitionBy(route).save(staging)
+    fs, _ = hadoop_fs(spark, staging)
+    jvm = spark._jvm
+    empty = df.drop(route).limit(0)
+    for value, path in destinations.items():
+        part = f"{staging}/{route}={value}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(part)):
+            empty.write.mode("error").format("parquet").save(part)
+        final_parent, _, name = path.rstrip("/").rpartition("/")
+        move_into_place(spark, part, path, f"{final_parent}/_replaced/{run_id}/{name}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

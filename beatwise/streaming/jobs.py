@@ -28,7 +28,7 @@ from beatwise.plans import quality, rates
 from beatwise.session import checkpoint
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, OUTCOME_SCHEMA
 from beatwise.streaming.sinks import (read_all_batches, read_latest_per_key, read_newest,
-                                       write_batch)
+                                       write_batch, write_routed_batch)
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
@@ -136,14 +136,19 @@ def latest_outcomes(spark: SparkSession, source_dir: str, checkpoint_dir: str, r
 
 def quarantine(spark: SparkSession, source_dir: str, checkpoint_dir: str, clean_dir: str,
                quarantine_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Route clean rows and failing rows (with reasons) to two sinks; returns both together."""
+    """Route clean rows and failing rows (with reasons) to two sinks; returns both together.
+
+    Each micro-batch is written once, partitioned by route, and the two
+    partitions are renamed into the two sinks' batch folders.
+    """
     stream = file_stream(spark, source_dir, INCIDENT_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
-    checked = quality.quarantine_incidents(stream)
+    checked = quality.quarantine_incidents(stream).withColumn(
+        "_route", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
+    sinks = {"clean": clean_dir, "quarantine": quarantine_dir}
 
     def route(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.where(F.size("reasons") == 0), clean_dir, batch_id)
-        write_batch(df.where(F.size("reasons") > 0), quarantine_dir, batch_id)
+        write_routed_batch(df, "_route", sinks, batch_id)
 
     run_until_caught_up(checked.writeStream.foreachBatch(route), checkpoint_dir)
     schema = StructType([*INCIDENT_SCHEMA.fields, StructField("reasons", ArrayType(StringType()))])

@@ -14,6 +14,7 @@ batches accumulate.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatwise.session import hadoop_fs
-from beatwise.sources.writers import replace_table
+from beatwise.sources.writers import replace_routed_tables, replace_table
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -35,10 +36,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int, keys: Sequence[str] = (
     With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
     writes a snapshot holding the newest row of every key so far.
     """
-    replace_table(df, batch_folder(root, batch_id), run_id=f"b{batch_id}")
+    # Each attempt stages under its own id, so a replay after a failed attempt
+    # never collides with what that attempt left behind.
+    attempt = f"b{batch_id}-{uuid.uuid4().hex[:8]}"
+    replace_table(df, batch_folder(root, batch_id), run_id=attempt)
     if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
         merged = read_latest_per_key(df.sparkSession, root, df.schema, keys)
-        replace_table(merged, f"{root.rstrip('/')}/snapshot={batch_id:012d}", run_id=f"s{batch_id}")
+        replace_table(merged, f"{root.rstrip('/')}/snapshot={batch_id:012d}", run_id=attempt)
+
+
+def write_routed_batch(df: DataFrame, route: str, roots: dict[str, str], batch_id: int) -> None:
+    """Write one micro-batch once, its rows routed by ``route`` to each sink's batch folder."""
+    attempt = f"b{batch_id}-{uuid.uuid4().hex[:8]}"
+    replace_routed_tables(df, route, {value: batch_folder(root, batch_id)
+                                      for value, root in roots.items()}, run_id=attempt)
 
 
 def list_batches(spark: SparkSession, root: str, prefix: str = "batch=") -> list[str]:

@@ -123,3 +123,12 @@ def test_snapshots_keep_upserted_counts_exact(spark, dirs):
     every = spark.createDataFrame([r for w in waves for r in w], INCIDENT_SCHEMA)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
         (tuple(r) for r in trends.force_month_counts(every).collect()), key=repr)
+
+
+def test_a_replayed_batch_replaces_its_earlier_attempt(spark, dirs):
+    from beatwise.streaming.sinks import read_newest, write_batch
+    first = spark.createDataFrame([("2015", 1)], "year string, incidents long")
+    again = spark.createDataFrame([("2015", 2)], "year string, incidents long")
+    write_batch(first, dirs["out"], 3)
+    write_batch(again, dirs["out"], 3)
+    assert [tuple(r) for r in read_newest(spark, dirs["out"], first.schema).collect()] == [("2015", 2)]
