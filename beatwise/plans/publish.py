@@ -124,6 +124,12 @@ def write_quarantine(incidents: DataFrame, clean_path: str, quarantine_path: str
     replace_routed_tables(routed, "_route", {"clean": clean_path, "quarantine": quarantine_path})
 
 
+_APPLIED_SCHEMA = StructType([StructField("crime_id", StringType()),
+                              StructField("month", StringType()),
+                              StructField("outcome_type", StringType()),
+                              StructField("crime_month", StringType())])
+
+
 def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
                     base_incidents: DataFrame, outcome_batch: DataFrame) -> DataFrame:
     """Refresh ``last_outcome_category`` in the incidents table from a batch of outcomes.
@@ -134,32 +140,43 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
     batch, changes nothing, and batches applied one by one give the same
     table as all at once.
 
-    The incidents table at ``incidents_path`` is stored partitioned by month,
-    the grain the source publishes at. Only the month partitions holding a
-    crime named in the batch are rewritten, from ``base_incidents`` (the
-    published rows) and the merged outcomes; the first run writes every month.
-    Returns the refreshed table.
+    Both tables are partitioned by the month of the crime: the incidents table
+    by ``month`` (the grain the source publishes at), the applied outcomes by
+    ``crime_month``, the month of the crime's incident rows (null for outcomes
+    of crimes with no incident row). A batch rewrites only the months holding
+    a crime it names, in both tables, from ``base_incidents`` (the published
+    rows) and the merged outcomes; the first run writes every month of the
+    incidents table. Returns the refreshed table.
     """
     batch = outcomes.latest_outcomes(outcome_batch).select("crime_id", "month", "outcome_type")
+    homes = (base_incidents.where(F.col("crime_id").isNotNull())
+             .select("crime_id", F.col("month").alias("crime_month")).distinct())
+    placed = batch.join(homes, "crime_id", "left")
+    touched = checkpoint(placed.select(F.col("crime_month").alias("_touched")).distinct())
+
+    def in_touched(df: DataFrame, column: str) -> DataFrame:
+        return df.join(touched, df[column].eqNullSafe(touched["_touched"]), "left_semi")
+
+    # Latest month first, then the smallest type of that month, as in a single batch.
+    newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
     if table_exists(spark, applied_path):
-        applied = spark.read.parquet(applied_path)
-        # Latest month first, then the smallest type of that month, as in a single batch.
-        newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
-        merged = (applied.unionByName(batch).groupBy("crime_id")
-                  .agg(F.min(newest).alias("_m"))
-                  .select("crime_id", "_m.month", "_m.outcome_type"))
+        applied = in_touched(spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path), "crime_month")
+        candidates = applied.unionByName(placed)
     else:
-        merged = batch
-    replace_table(merged, applied_path)
-    state = spark.read.parquet(applied_path)
-    rows = base_incidents
+        candidates = placed
+    merged = (candidates.groupBy("crime_month", "crime_id").agg(F.min(newest).alias("_m"))
+              .select("crime_id", "_m.month", "_m.outcome_type", "crime_month"))
+    replace_partitions(merged, applied_path, "crime_month")
+    state = spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path)
     if table_exists(spark, incidents_path):
-        named = base_incidents.where(F.col("crime_id").isNotNull()).join(
-            batch.select("crime_id"), "crime_id", "left_semi")
-        months = named.select(F.col("month").alias("_month")).distinct()
-        rows = base_incidents.join(months, base_incidents["month"].eqNullSafe(months["_month"]),
-                                   "left_semi")
-    replace_partitions(outcomes.outcome_upsert(rows, state), incidents_path, "month")
+        rows = in_touched(base_incidents, "month")
+        state = in_touched(state, "crime_month")
+    else:
+        rows = base_incidents
+    # A crime with rows in two months is kept in both partitions; take one outcome per crime.
+    latest = state.groupBy("crime_id").agg(F.min(newest).alias("_m")).select(
+        "crime_id", F.col("_m.outcome_type").alias("outcome_type"))
+    replace_partitions(outcomes.outcome_upsert(rows, latest), incidents_path, "month")
     return read_incidents_table(spark, incidents_path)
 
 

@@ -174,3 +174,25 @@ def test_report_results_equal_the_row_level_analyses(spark, data_dir):
             for a, b in zip(g, w):
                 for u, v in zip(a, b):
                     assert u == pytest.approx(v, rel=1e-12) if isinstance(u, float) else u == v
+
+
+def test_outcome_batch_rewrites_only_the_months_it_names(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    incidents = readers.read_table(spark, folder, "incidents")
+    feed = readers.read_table(spark, folder, "outcomes")
+    out = tempfile.mkdtemp(prefix="upsert-months-")
+    table, applied = f"{out}/incidents", f"{out}/applied"
+    publish.upsert_outcomes(spark, table, applied, incidents, feed)
+    crime = feed.join(incidents, "crime_id", "left_semi").select("crime_id").first()[0]
+    months = {r[0] for r in incidents.where(F.col("crime_id") == crime).select("month").collect()}
+    # A made-up later outcome for one crime.
+    one = spark.createDataFrame([(crime, "2019-01", None, None, None, None, None, None, None,
+                                  "Made-up outcome")], OUTCOME_SCHEMA)
+    publish.upsert_outcomes(spark, table, applied, incidents, one)
+    replaced = os.path.join(table, "_replaced")
+    moved = {name for run in os.listdir(replaced) for name in os.listdir(os.path.join(replaced, run))}
+    assert moved == {f"month={m}" for m in months}
+    refreshed = publish.read_incidents_table(spark, table)
+    assert {r[0] for r in refreshed.where(F.col("crime_id") == crime)
+            .select("last_outcome_category").collect()} == {"Made-up outcome"}
+    assert refreshed.count() == incidents.count()
