@@ -159,16 +159,18 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
 
     # Latest month first, then the smallest type of that month, as in a single batch.
     newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
-    if table_exists(spark, applied_path):
+    applied_exists = table_exists(spark, applied_path)
+    if applied_exists:
         applied = in_touched(spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path), "crime_month")
         candidates = applied.unionByName(placed)
     else:
         candidates = placed
     merged = (candidates.groupBy("crime_month", "crime_id").agg(F.min(newest).alias("_m"))
               .select("crime_id", "_m.month", "_m.outcome_type", "crime_month"))
-    replace_partitions(merged, applied_path, "crime_month")
+    _write_partitioned(merged, applied_path, "crime_month", applied_exists)
     state = spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path)
-    if table_exists(spark, incidents_path):
+    incidents_exist = table_exists(spark, incidents_path)
+    if incidents_exist:
         rows = in_touched(base_incidents, "month")
         state = in_touched(state, "crime_month")
     else:
@@ -176,10 +178,19 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
     # A crime with rows in two months is kept in both partitions; take one outcome per crime.
     latest = state.groupBy("crime_id").agg(F.min(newest).alias("_m")).select(
         "crime_id", F.col("_m.outcome_type").alias("outcome_type"))
-    replace_partitions(outcomes.outcome_upsert(rows, latest), incidents_path, "month")
+    _write_partitioned(outcomes.outcome_upsert(rows, latest), incidents_path, "month",
+                       incidents_exist)
     return read_incidents_table(spark, incidents_path)
 
 
+def _write_partitioned(df: DataFrame, path: str, column: str, exists: bool) -> None:
+    """Replace the partitions ``df`` holds, or write a new table with one rename."""
+    if exists:
+        replace_partitions(df, path, column)
+    else:
+        replace_table(df, path, partition_by=(column,))
+
+
 def read_incidents_table(spark: SparkSession, path: str) -> DataFrame:
     """An incidents table stored partitioned by month, with its columns in file order."""
     return spark.read.schema(INCIDENT_SCHEMA).parquet(path).select(*INCIDENT_COLUMNS)

@@ -32,6 +32,10 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     run_id = run_id or uuid.uuid4().hex[:12]
     parent, name = _parent_and_name(path)
     staging = f"{parent}/_staging/{run_id}/{name}"
+    if partition_by:
+        # Group each partition's rows into few tasks (adaptive execution still
+        # splits a skewed partition), so a partition gets few files, not one per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("error").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -68,7 +72,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str,
     run_id = run_id or uuid.uuid4().hex[:12]
     base = path.rstrip("/")
     staging = f"{base}/_staging/{run_id}"
-    df.write.mode("error").format("parquet").partitionBy(partition_by).save(staging)
+    (df.hint("rebalance", partition_by).write.mode("error").format("parquet")
+     .partitionBy(partition_by).save(staging))
     fs, staging_path = hadoop_fs(spark, staging)
     names = [st.getPath().getName() for st in fs.listStatus(staging_path)
              if st.isDirectory() and st.getPath().getName().startswith(f"{partition_by}=")]
@@ -93,7 +98,8 @@ def replace_routed_tables(df: DataFrame, route: str, destinations: dict[str, str
     first = next(iter(destinations.values())).rstrip("/")
     parent = first.rpartition("/")[0]
     staging = f"{parent}/_staging/{run_id}/routed"
-    df.write.mode("error").format("parquet").partitionBy(route).save(staging)
+    (df.hint("rebalance", route).write.mode("error").format("parquet")
+     .partitionBy(route).save(staging))
     fs, _ = hadoop_fs(spark, staging)
     jvm = spark._jvm
     empty = df.drop(route).limit(0)
