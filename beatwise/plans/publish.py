@@ -149,8 +149,10 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
     incidents table. Returns the refreshed table.
     """
     batch = outcomes.latest_outcomes(outcome_batch).select("crime_id", "month", "outcome_type")
+    # Only the incident rows of crimes named in the batch: filter before de-duplicating.
     homes = (base_incidents.where(F.col("crime_id").isNotNull())
-             .select("crime_id", F.col("month").alias("crime_month")).distinct())
+             .select("crime_id", F.col("month").alias("crime_month"))
+             .join(batch.select("crime_id"), "crime_id", "left_semi").distinct())
     placed = batch.join(homes, "crime_id", "left")
     touched = checkpoint(placed.select(F.col("crime_month").alias("_touched")).distinct())
 
