@@ -38,17 +38,25 @@ def approx_area_count_quantiles(incidents: DataFrame, quantiles: tuple[float, ..
         "year", qs[F.col("_i")].alias("q"), F.col("value").cast("bigint").alias("value"))
 
 
-def approx_top_locations(incidents: DataFrame, k: int = 20) -> DataFrame:
+def approx_top_locations(incidents: DataFrame, k: int = 20, buckets: int = 64) -> DataFrame:
     """The ``k`` most frequent location texts per force.
 
-    Counts per (force, location) are combined map-side; the per-force cut
-    then ranks one row per distinct location, not incident rows.
+    Counts per (force, location) are combined map-side. The cut is taken in
+    two steps so no task ranks all of a force's locations: first the top
+    ``k`` within each of ``buckets`` hash buckets of a force's locations,
+    then the top ``k`` of those candidates. Both steps order by count, then
+    location text, a total order, so the result is the exact top ``k``.
     """
     rows = incidents.where(F.col("falls_within").isNotNull() & F.col("location").isNotNull()
                            & (F.col("location") != "No Location"))
-    counts = count_by_keys(rows, ["falls_within", "location"])
-    order = Window.partitionBy("falls_within").orderBy(F.desc("incidents"), F.asc("location"))
-    return counts.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
+    counts = count_by_keys(rows, ["falls_within", "location"]).withColumn(
+        "_bucket", F.pmod(F.xxhash64("location"), F.lit(buckets)))
+    order = [F.desc("incidents"), F.asc("location")]
+    in_bucket = Window.partitionBy("falls_within", "_bucket").orderBy(*order)
+    candidates = counts.withColumn("_r", F.row_number().over(in_bucket)).where(F.col("_r") <= k)
+    in_force = Window.partitionBy("falls_within").orderBy(*order)
+    return (candidates.withColumn("_r", F.row_number().over(in_force)).where(F.col("_r") <= k)
+            .select("falls_within", "location", "incidents"))
 
 
 def stratified_incident_sample(incidents: DataFrame, fraction: float = 0.01,

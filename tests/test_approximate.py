@@ -137,3 +137,17 @@ def test_preview_rows_come_from_the_input(spark, folder, incidents):
     preview = tasks.input_preview(spark, folder)
     assert preview.count() == 10
     assert preview.exceptAll(incidents).count() == 0
+
+
+def test_two_step_top_locations_equal_a_single_ranking(spark, incidents):
+    from pyspark.sql import Window
+
+    from beatwise.plans.approximate import approx_top_locations
+    rows = incidents.where(F.col("falls_within").isNotNull() & F.col("location").isNotNull()
+                           & (F.col("location") != "No Location"))
+    counts = rows.groupBy("falls_within", "location").agg(F.count(F.lit(1)).alias("incidents"))
+    w = Window.partitionBy("falls_within").orderBy(F.desc("incidents"), F.asc("location"))
+    single = counts.withColumn("r", F.row_number().over(w)).where("r <= 20").drop("r")
+    for buckets in (1, 3, 64):
+        got = approx_top_locations(incidents, buckets=buckets)
+        assert sorted(got.collect()) == sorted(single.collect())
