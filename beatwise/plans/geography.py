@@ -179,13 +179,23 @@ def area_category_profile(incidents: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("incidents") / area_total)
 
 
-def area_hotspots_by_year(incidents: DataFrame, top: int = 10) -> DataFrame:
-    """The busiest area codes of each year, ties at the cut kept."""
+def area_hotspots_by_year(incidents: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
+    """The busiest area codes of each year, ties at the cut kept.
+
+    The cut is taken in two steps so no task ranks all areas of a year: the
+    areas ranked within ``top`` inside their hash bucket of the year are the
+    candidates, and ranks among the candidates are the true ranks for every
+    area ranked within ``top`` (any area with more incidents than such an area
+    is itself a candidate).
+    """
     rows = incidents.where(F.col("month").isNotNull() & F.col("lsoa_code").isNotNull())
     counts = count_by_keys(rows.select(year_prefix("month").alias("year"), "lsoa_code"),
-                           ["year", "lsoa_code"])
-    ranked = rank_desc(counts, "incidents", partition_by=["year"])
-    return ranked.where(F.col("rank") <= top)
+                           ["year", "lsoa_code"]).withColumn(
+        "_bucket", F.pmod(F.xxhash64("lsoa_code"), F.lit(buckets)))
+    candidates = rank_desc(counts, "incidents", alias="_r", partition_by=["year", "_bucket"]).where(
+        F.col("_r") <= top)
+    ranked = rank_desc(candidates, "incidents", partition_by=["year"])
+    return ranked.where(F.col("rank") <= top).select("year", "lsoa_code", "incidents", "rank")
 
 
 def anomalous_area_months(incidents: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MONTH,

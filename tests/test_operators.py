@@ -211,3 +211,21 @@ def test_pivot_discovers_values_when_none_are_given(spark):
     supplied = pivot_sum(df, "year", "crime_type", "n", ["Arson", "Drugs"])
     assert supplied.columns == ["year", "Arson", "Drugs"]
     assert sorted(tuple(r) for r in supplied.collect()) == [("2014", None, 2), ("2015", None, 4)]
+
+
+def test_two_step_hotspots_equal_a_single_ranking(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from beatwise.functions.columns import year_prefix
+    from beatwise.plans.geography import area_hotspots_by_year
+    incidents = spark.read.parquet(f"{data_dir}/odd/incidents.parquet")
+    counts = (incidents.where(F.col("month").isNotNull() & F.col("lsoa_code").isNotNull())
+              .groupBy(year_prefix("month").alias("year"), "lsoa_code")
+              .agg(F.count(F.lit(1)).alias("incidents")))
+    ranked = counts.withColumn("rank", F.rank().over(
+        Window.partitionBy("year").orderBy(F.desc("incidents"))))
+    single = sorted(tuple(r) for r in ranked.where("rank <= 3").collect())
+    for buckets in (1, 4, 64):
+        got = area_hotspots_by_year(incidents, top=3, buckets=buckets)
+        assert sorted(tuple(r) for r in got.collect()) == single
