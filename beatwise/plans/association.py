@@ -109,12 +109,12 @@ def _pair_cells(source: str, by: str = "") -> str:
     group = f"PARTITION BY {by} " if by else ""
     sel = f"{by}, " if by else ""
     grp = f"GROUP BY {by}" if by else ""
+    ties_w = f"PARTITION BY {sel}weapons"
+    ties_d = f"PARTITION BY {sel}drugs"
     ranked = f"""
       SELECT *,
-        rank() OVER ({group}ORDER BY weapons)
-          + (count(*) OVER ({group.replace('PARTITION BY ', 'PARTITION BY weapons, ') if by else 'PARTITION BY weapons '}) - 1) / 2.0 AS rw,
-        rank() OVER ({group}ORDER BY drugs)
-          + (count(*) OVER ({group.replace('PARTITION BY ', 'PARTITION BY drugs, ') if by else 'PARTITION BY drugs '}) - 1) / 2.0 AS rd
+        rank() OVER ({group}ORDER BY weapons) + (count(*) OVER ({ties_w}) - 1) / 2.0 AS rw,
+        rank() OVER ({group}ORDER BY drugs) + (count(*) OVER ({ties_d}) - 1) / 2.0 AS rd
       FROM ({source})"""
     stats = f"""
       SELECT {sel}count(*) AS pairs,
