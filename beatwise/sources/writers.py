@@ -112,5 +112,6 @@ def replace_routed_tables(df: DataFrame, route: str, destinations: dict[str, str
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``."""
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

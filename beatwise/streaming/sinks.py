@@ -26,6 +26,7 @@ from beatwise.sources.writers import replace_routed_tables, replace_table
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """The folder of one micro-batch; zero-padded so text order is batch order."""
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
@@ -53,6 +54,7 @@ def write_routed_batch(df: DataFrame, route: str, roots: dict[str, str], batch_i
 
 
 def list_batches(spark: SparkSession, root: str, prefix: str = "batch=") -> list[str]:
+    """Names of the folders under ``root`` starting with ``prefix``, oldest batch first."""
     fs, path = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
