@@ -196,3 +196,15 @@ def test_outcome_batch_rewrites_only_the_months_it_names(spark, data_dir):
     assert {r[0] for r in refreshed.where(F.col("crime_id") == crime)
             .select("last_outcome_category").collect()} == {"Made-up outcome"}
     assert refreshed.count() == incidents.count()
+
+
+def test_command_line_loads_csv_into_a_partitioned_table(spark):
+    from beatwise.__main__ import main
+    folder = tempfile.mkdtemp(prefix="cli-load-")
+    # Made-up published lines for two months.
+    _gz(folder, "a.csv.gz", "h\nc1,2014-01,F,F,,,,E1,A 1,Drugs,,\nc2,2014-02,F,F,,,,E1,A 1,Robbery,,\n")
+    assert main(["load", "incidents", "--source", f"{folder}/a.csv.gz", "--out", f"{folder}/t",
+                 "--partition-by", "month"]) == 0
+    assert {"month=2014-01", "month=2014-02"} <= set(os.listdir(f"{folder}/t"))
+    loaded = spark.read.schema(INCIDENT_SCHEMA).parquet(f"{folder}/t")
+    assert sorted(r["crime_id"] for r in loaded.collect()) == ["c1", "c2"]
