@@ -32,3 +32,14 @@ def test_unknown_and_inner_changes_have_no_category(spark):
     got = [r[0] for r in spark.createDataFrame(rows, "crime_type string").select(
         canonical_crime_type("crime_type")).collect()]
     assert got == [None] * len(rows)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.integers(min_value=1900, max_value=2100), st.integers(min_value=1, max_value=12))
+def test_month_number_round_trips(spark, year, month):
+    from beatwise.functions.columns import month_index, month_text
+    text = f"{year:04d}-{month:02d}"
+    row = spark.createDataFrame([(text,)], "month string").select(
+        month_index("month").alias("i"), month_text(month_index("month")).alias("t")).first()
+    assert row["i"] == year * 12 + month - 1
+    assert row["t"] == text
