@@ -69,3 +69,20 @@ def test_counts_add_up(tables):
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in shares.collect())
     weapons = incidents.where(F.col("crime_type").isin(list(WEAPONS))).count()
     assert rates.area_weapons_counts(incidents).agg(F.sum("incidents")).first()[0] == weapons
+
+
+def test_rank_is_one_plus_strictly_greater_rates(tables):
+    incidents, postcodes = tables
+    rows = rates.weapons_per_head_ranking(incidents, postcodes).collect()
+    rated = [r["rate"] for r in rows if r["rate"] is not None]
+    for r in rows:
+        if r["rate"] is None:
+            assert r["rank"] == 1 + len(rated)
+        else:
+            assert r["rank"] == 1 + sum(1 for x in rated if x > r["rate"])
+        if r["population"]:
+            expected = int(r["incidents"] * 1000 / r["population"] + 0.5) / 1000
+            assert r["rate"] == pytest.approx(expected, abs=1e-12) or abs(
+                r["incidents"] * 1000 / r["population"] % 1 - 0.5) < 1e-9
+        else:
+            assert r["rate"] is None
