@@ -7,9 +7,10 @@ document stops drawing ranks as soon as none can improve its signature.
 
 Documents with equal sets form one class and are compared once. Classes that
 share a band of their signatures are candidates. In every bucket all classes are
-first compared with one of them, so a bucket of near copies costs one comparison
-each. Only classes that this leaves in different groups are compared pair by
-pair. Links are confirmed on the full sets.
+first compared with the one that has most company, so a bucket of near copies
+costs one comparison each. Classes that this leaves in different components are
+compared where a shingle that the centre lacks, or their closeness to it, still
+allows a link. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -134,22 +135,62 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets share at least three quarters of their union."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of nodes ``(a, b)`` with both set sizes and the number of shared shingles."""
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.pandas_udf("int")
+    def shared(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = np.sort(np.concatenate([a, b]))
-            shared = int((both[1:] == both[:-1]).sum())
-            found.append(100 * shared >= 75 * (len(a) + len(b) - shared))
-        return pd.Series(found, dtype=bool)
+            both = np.sort(np.frombuffer(a + b, np.uint64))
+            found.append(int((both[1:] == both[:-1]).sum()))
+        return pd.Series(found, dtype="int32")
 
+    size = lambda name: (F.length(name) / 8).cast("int")
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .where(similar("left", "right")).select("a", "b"))
+            .select("a", "b", size("left").alias("size_a"), size("right").alias("size_b"),
+                    shared("left", "right").alias("shared")))
+
+
+LINKED = "100 * shared >= 75 * (size_a + size_b - shared)"
+
+
+def _own_shingles(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """``stars(a, b, component)`` with one row for each shingle that ``b`` has and its centre ``a`` lacks."""
+
+    @F.pandas_udf("array<bigint>")
+    def own(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([np.setdiff1d(np.frombuffer(b, np.int64), np.frombuffer(a, np.int64), assume_unique=True)
+                          for a, b in zip(left, right)])
+
+    return (stars.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+            .select("a", "b", "component", F.explode(own("left", "right")).alias("shingle")))
+
+
+def _across(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs around one centre that may still link although they are in different components.
+
+    Let x and y share i shingles, enough for a link. Either one of these is
+    missing in the centre c, so a shingle of their own leads x to y. Or c has
+    all of them; then x shares at least i shingles with c, and so does y.
+    The second case is only open when x or y is smaller than c, for otherwise both
+    would be linked to c.
+    """
+    own = checkpoint(_own_shingles(stars.select("a", "b", "component"), sets))
+    spread = own.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    own = checkpoint(own.join(spread.where("low <> high").select("a", "shingle"), ["a", "shingle"]))
+    differ = F.col("l.component") < F.col("r.component")
+    outside = own.alias("l").join(own.alias("r"), (F.col("l.a") == F.col("r.a")) & differ
+                                  & (F.col("l.shingle") == F.col("r.shingle")))
+    close = stars.where("4 * shared >= 3 * size_b")  # what a link needs at least
+    needed = 3 * (F.col("l.size_b") + F.col("r.size_b"))  # seven times the shingles that these two need
+    inside = close.where("size_b < size_a").alias("l").join(
+        close.alias("r"), (F.col("l.a") == F.col("r.a")) & (F.col("l.component") != F.col("r.component"))
+        & (7 * F.least("l.shared", "r.shared") >= needed))
+    pair = [F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b")]
+    return outside.select(*pair).unionByName(inside.select(*pair)).distinct()
 
 
 def group(documents: DataFrame) -> DataFrame:
@@ -162,23 +203,23 @@ def group(documents: DataFrame) -> DataFrame:
     """
     prints = checkpoint(fingerprints(documents))
     classes = prints.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    buckets = checkpoint(classes.select("node", "size", "doc_id", F.explode("bands").alias("band")))
-    centres = buckets.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
-    shared = checkpoint(buckets.join(centres.drop("last"), "band"))
-    sets = checkpoint(_sets_of(documents, shared.select("doc_id", "node").distinct()))
-    links = checkpoint(_confirmed(shared.where("node <> a").select("a", F.col("node").alias("b")).distinct(), sets))
-    named = components(links)
-    apart = shared.join(named, "node", "left").select(
-        "band", "node", "size", "a", F.coalesce("component", "node").alias("component"))
-    mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_buckets = checkpoint(apart.join(mixed.select("band"), "band"))
-    left, right = open_buckets.alias("l"), open_buckets.alias("r")
-    crossing = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component"))
-                         & (100 * F.least("l.size", "r.size") >= 75 * F.greatest("l.size", "r.size"))
-                         & (F.col("l.node") != F.col("l.a")) & (F.col("r.node") != F.col("r.a")))
-    more = _confirmed(crossing.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), sets)
-    named = components(links.unionByName(more))
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    buckets = classes.select("node", F.explode("bands").alias("band"))
+    crowd = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = checkpoint(buckets.join(crowd, "band"))
+    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))  # the class with most company is the centre
+    centres = shared.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
+    pairs = checkpoint(shared.join(centres, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct())
+    ids = prints.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    sets = checkpoint(_sets_of(documents, ids.join(weight.select("node"), "node")))
+    stars = checkpoint(_compared(pairs, sets))
+    links = stars.where(LINKED).select("a", "b")
+    named = checkpoint(components(links))
+    stars = stars.join(named.withColumnRenamed("node", "b"), "b", "left").withColumn(
+        "component", F.coalesce("component", "b"))
+    mixed = stars.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    more = _compared(_across(checkpoint(stars.join(mixed.select("a"), "a")), sets), sets).where(LINKED)
+    named = components(links.unionByName(more.select("a", "b")))
     nodes = prints.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = nodes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
