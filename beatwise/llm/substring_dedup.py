@@ -142,7 +142,7 @@ def deduplicate(documents: DataFrame) -> DataFrame:
     """
     fixed = documents.drop("n_words", "n_removed", "kept_text")
     marked = fixed.withColumns({"__doc": F.coalesce("doc_id", F.lit(LAST)), "__copy": F.xxhash64("text")})
-    spans = repeated_ranges(_identified(fixed).dropDuplicates(["doc", "copy"]))
+    spans = repeated_ranges(_identified(fixed))
     spans = spans.select(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"), F.col("spans").alias("__spans"))
     joined = marked.join(spans, ["__doc", "__copy"], "left").select(*fixed.columns, "__spans")
     fixed_names, position = fixed.columns, fixed.columns.index("text")
