@@ -16,9 +16,9 @@ from beatwise.functions.categories import PUBLISHED
 ColumnOrName = Column | str
 
 # Month text of exactly four digits, a hyphen and two digits.
-MONTH_SHAPE = r"^[0-9]{4}-[0-9]{2}$"
+MONTH_SHAPE = r"^[0-9]{4}-[0-9]{2}\z"
 # The same, with the month restricted to 01-12.
-VALID_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+VALID_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # Surrounding white space of any Unicode kind.
 _EDGE_SPACE = r"(?U)^[\s\p{Z}\x{1C}-\x{1F}]+|[\s\p{Z}\x{1C}-\x{1F}]+$"
 
@@ -107,10 +107,10 @@ def decimal_floor_100(value: ColumnOrName) -> Column:
     """``floor(100 * x)`` evaluated on the shortest decimal form of a double.
 
     Casting through the decimal text keeps 51.59 in cell 5159, where binary
-    multiplication would give 5158.
+    multiplication would give 5158. NaN and infinities give null.
     """
     v = _col(value)
-    dec = v.cast("string").cast("decimal(38,18)")
+    dec = v.cast("string").try_cast("decimal(38,18)")
     return F.floor(dec * F.lit(100)).cast("int")
 
 
@@ -123,8 +123,3 @@ def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName,
     dlmb = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def row_fingerprint(columns: Iterable[str]) -> Column:
-    """A 64-bit hash of a row's columns that treats nulls as equal values."""
-    return F.xxhash64(*[F.col(c) for c in columns])

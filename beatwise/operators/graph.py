@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from beatwise.session import checkpoint
 
 
-def membership_components(edges: DataFrame, node: str, group: str,
-                          max_rounds: int = 1000) -> DataFrame:
+def membership_components(edges: DataFrame, node: str, group: str) -> DataFrame:
     """``(node, component, size)``: the smallest node of each connected component.
 
     ``edges`` holds ``(node, group)`` rows; nulls in either column are ignored
@@ -30,7 +29,7 @@ def membership_components(edges: DataFrame, node: str, group: str,
     links = edges.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group).distinct()
     links = checkpoint(links)
     labels = checkpoint(nodes.withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    while True:
         group_min = (links.join(labels, node).groupBy(group).agg(F.min("label").alias("_g")))
         proposed = links.join(group_min, group).groupBy(node).agg(F.min("_g").alias("_p"))
         updated = (labels.join(proposed, node, "left")
@@ -41,7 +40,5 @@ def membership_components(edges: DataFrame, node: str, group: str,
         labels = updated.select(node, "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "size")

@@ -107,11 +107,6 @@ def join_left(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> Da
     return left.join(right, [key] if isinstance(key, str) else list(key), "left")
 
 
-def join_inner(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join keeping one copy of the key; null keys never match."""
-    return left.join(right, [key] if isinstance(key, str) else list(key), "inner")
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
                 salt_buckets: int = 32) -> DataFrame:

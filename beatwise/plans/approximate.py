@@ -60,7 +60,7 @@ def approx_top_locations(incidents: DataFrame, k: int = 20, buckets: int = 64) -
 
 
 def stratified_incident_sample(incidents: DataFrame, fraction: float = 0.01,
-                               seed: int = 20180906) -> DataFrame:
+                               seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction``.
 
     With one fraction for every crime type, per-row Bernoulli sampling is a

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import FIRST_MONTH, LAST_MONTH, POSTCODE_HEADER, VIOLENT
-from beatwise.functions.columns import (decimal_floor_100, in_set, month_shaped, street_of,
+from beatwise.functions.columns import (decimal_floor_100, in_set, month_valid, street_of,
                                         year_prefix)
 from beatwise.operators.graph import membership_components
 from beatwise.operators.relational import count_by_keys, filter_categories, rank_desc
@@ -109,7 +109,7 @@ def coordinate_area_mismatch(incidents: DataFrame, map_points: DataFrame,
 
 def grid_cell_counts(incidents: DataFrame, categories: Sequence[str] = VIOLENT) -> DataFrame:
     """Incident and violent counts on 0.01-degree cells."""
-    rows = incidents.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    rows = incidents.where(decimal_floor_100("longitude").isNotNull() & decimal_floor_100("latitude").isNotNull())
     return (rows.groupBy(decimal_floor_100("latitude").alias("cell_lat"),
                          decimal_floor_100("longitude").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("incidents"),
@@ -207,7 +207,7 @@ def anomalous_area_months(incidents: DataFrame, first: str = FIRST_MONTH, last:
     standard deviations. Sums are exact integers until the final ratio.
     """
     months = (int(last[:4]) * 12 + int(last[5:7])) - (int(first[:4]) * 12 + int(first[5:7])) + 1
-    rows = incidents.where(F.col("lsoa_code").isNotNull() & month_shaped("month")
+    rows = incidents.where(F.col("lsoa_code").isNotNull() & month_valid("month")
                            & (F.col("month") >= first) & (F.col("month") <= last))
     counts = count_by_keys(rows, ["lsoa_code", "month"])
     area = Window.partitionBy("lsoa_code")

@@ -9,12 +9,14 @@ cannot pile into one shuffle partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import INCIDENT_HEADER_CRIME_ID
 from beatwise.functions.columns import month_index, month_valid
-from beatwise.operators.relational import count_by_keys
+from beatwise.operators.relational import count_by_keys, join_left
 from beatwise.sources.schemas import INCIDENT_COLUMNS
 
 
@@ -37,6 +39,26 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
                             (F.col("_last._lo") != F.col("_last._hi")).alias("tied"))
 
 
+CHARGED = ("Suspect charged", "Suspect charged as part of another case")
+
+
+def outcome_resolution_rates(incidents: DataFrame, outcomes: DataFrame,
+                             resolved: Sequence[str] = CHARGED) -> DataFrame:
+    """Share of crimes per category and force whose latest outcome is a charge.
+
+    A crime with several outcomes in its latest month counts as charged if any
+    of them is one. ``crimes`` are distinct ids, with or without outcomes.
+    """
+    last = valid_outcomes(outcomes).groupBy("crime_id", "month").agg(
+        F.max(F.col("outcome_type").isin(*resolved)).alias("charged")).groupBy("crime_id").agg(
+        F.max(F.struct("month", "charged"))["charged"].alias("charged"))
+    crimes = incidents.where(F.col("crime_id") != INCIDENT_HEADER_CRIME_ID).select(
+        "crime_type", "falls_within", "crime_id").distinct()
+    counts = join_left(crimes, last, "crime_id").groupBy("crime_type", "falls_within").agg(
+        F.count(F.lit(1)).alias("crimes"), F.count_if("charged").alias("charged"))
+    return counts.withColumn("share", F.col("charged") / F.col("crimes"))
+
+
 def outcome_upsert(incidents: DataFrame, latest: DataFrame) -> DataFrame:
     """Incidents with ``last_outcome_category`` refreshed from the latest outcomes."""
     lookup = latest.select("crime_id", F.col("outcome_type").alias("_latest"))
@@ -116,6 +138,18 @@ SELECT m.crime_id, m.month, t.ot AS outcome_type, m.outcomes, t.k > 1 AS tied
 FROM m JOIN t ON m.crime_id = t.crime_id
 """
 
+OUTCOME_RESOLUTION_RATES_SQL = f"""
+WITH v AS (SELECT * FROM outcomes WHERE {_VALID} AND outcome_type IS NOT NULL),
+m AS (SELECT crime_id, max(month) AS month FROM v GROUP BY 1),
+c AS (SELECT DISTINCT v.crime_id FROM v JOIN m ON v.crime_id = m.crime_id AND v.month = m.month
+      WHERE v.outcome_type IN {CHARGED})
+SELECT i.crime_type, i.falls_within, count(*) AS crimes, count(c.crime_id) AS charged,
+       CAST(count(c.crime_id) AS DOUBLE) / count(*) AS share
+FROM (SELECT DISTINCT crime_type, falls_within, crime_id FROM incidents
+      WHERE crime_id <> 'Crime ID') AS i
+LEFT JOIN c ON i.crime_id = c.crime_id GROUP BY 1, 2
+"""
+
 OUTCOME_UPSERT_SQL = f"""
 SELECT i.crime_id, i.month, i.reported_by, i.falls_within, i.longitude, i.latitude, i.location,
        i.lsoa_code, i.lsoa_name, i.crime_type,

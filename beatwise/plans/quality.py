@@ -83,12 +83,6 @@ def quarantine_incidents(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn("reasons", incident_reasons())
 
 
-def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean rows (no reason) and quarantined rows of :func:`quarantine_incidents`."""
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    return clean, checked.where(F.size("reasons") > 0)
-
-
 def dedupe_incidents(incidents: DataFrame) -> DataFrame:
     """One row per distinct incident row, with ``copies``; copies sum to the input row count."""
     return distinct_rows(incidents, "copies")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import FIRST_MONTH, HARMONISED_GROUPS, LAST_MONTH, VIOLENT
-from beatwise.functions.columns import (month_index, month_shaped, month_text, strip_unicode,
+from beatwise.functions.columns import (month_index, month_shaped, month_valid, month_text, strip_unicode,
                                         year_prefix)
 from beatwise.operators.relational import count_by_keys, fill_nulls, filter_categories, pivot_sum
 from beatwise.operators.statistics import least_squares
@@ -103,7 +103,7 @@ def force_month_counts(incidents: DataFrame) -> DataFrame:
 
 
 def _in_series(incidents: DataFrame, first: str, last: str) -> DataFrame:
-    return incidents.where(month_shaped("month") & (F.col("month") >= first)
+    return incidents.where(month_valid("month") & (F.col("month") >= first)
                            & (F.col("month") <= last) & F.col("falls_within").isNotNull())
 
 
@@ -128,22 +128,24 @@ def _month_number(month: str) -> int:
 
 def rolling_twelve_month_totals(incidents: DataFrame) -> DataFrame:
     """Per force and month with data: the month's count and the calendar twelve-month total."""
-    rows = incidents.where(month_shaped("month") & F.col("falls_within").isNotNull())
+    rows = incidents.where(month_valid("month") & F.col("falls_within").isNotNull())
     counts = count_by_keys(rows, ["falls_within", "month"]).withColumn("_m", month_index("month"))
     window = Window.partitionBy("falls_within").orderBy("_m").rangeBetween(-11, 0)
     return counts.withColumn("total_12", F.sum("incidents").over(window)).drop("_m")
 
 
 def monthly_forecast(incidents: DataFrame, categories: Sequence[str] = VIOLENT,
-                     horizon: int = 12, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+                     horizon: int = 12, first: str = FIRST_MONTH, last: str | None = None) -> DataFrame:
     """Forecast the next ``horizon`` months of violent incidents per force.
 
     Model per force: a least-squares linear trend over month number plus the
     mean residual of each calendar month (additive seasonality), fitted on
     the force's months of the published series with months without rows
-    counted as zero. Returns ``(falls_within, month, forecast, trend,
+    counted as zero. The series ends with ``last``, or else with the last month
+    that any incident has. Returns ``(falls_within, month, forecast, trend,
     seasonal, history_months)``; forecasts are floored at zero.
     """
+    last = last or incidents.where(month_valid("month")).agg(F.max("month")).first()[0] or first
     rows = _in_series(filter_categories(incidents, categories), first, last)
     counts = count_by_keys(rows, ["falls_within", "month"], "n")
     hi = _month_number(last)

@@ -22,7 +22,7 @@ def csv_scan(spark: SparkSession, location: str | list[str], schema: StructType,
     Columns bind by position. Parsing is permissive: an unparsable field is
     null, a short line is padded with nulls and extra fields are dropped, so
     no line is lost. Quotes inside quoted fields are doubled, as in RFC 4180;
-    white space around fields is kept. The ``.gz`` suffix selects the gzip
+    white space around fields is kept, and timestamps are UTC. The ``.gz`` suffix selects the gzip
     codec. ``multi_line`` allows quoted fields that span lines;
     ``recursive`` reads every file below ``location``.
     """
@@ -33,6 +33,7 @@ def csv_scan(spark: SparkSession, location: str | list[str], schema: StructType,
               .option("enforceSchema", True)
               .option("escape", '"')
               .option("multiLine", multi_line)
+              .option("timeZone", "UTC")
               .option("timestampFormat", "yyyy-MM-dd[ HH:mm:ss]")
               .schema(schema))
     if recursive:

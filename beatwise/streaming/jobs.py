@@ -33,8 +33,13 @@ from beatwise.streaming.sinks import (read_all_batches, read_latest_per_key, rea
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, header: bool = True) -> DataFrame:
-    """A stream of the rows of files arriving anywhere below ``source_dir`` (Parquet or gzip CSV)."""
-    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", True)
+    """A stream of the rows of files arriving anywhere below ``source_dir`` (Parquet or gzip CSV).
+
+    Files count whatever their date, and a name seen once is never read again:
+    Spark's own age limit would drop late files and forget the names of old ones.
+    """
+    reader = (spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", True)
+              .option("maxFileAge", "36500d"))
     if fmt == "csv":
         reader = (reader.option("header", header).option("mode", "PERMISSIVE")
                   .option("escape", '"'))

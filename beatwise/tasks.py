@@ -342,6 +342,11 @@ def latest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.latest_outcomes(_t(spark, folder, "outcomes"))
 
 
+def outcome_resolution_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of crimes per category and force whose latest outcome is a charge."""
+    return outcomes.outcome_resolution_rates(_t(spark, folder, "incidents"), _t(spark, folder, "outcomes"))
+
+
 def outcome_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Apply the outcomes to a copy of the incidents table and return the refreshed table."""
     out = out_dir or scratch_path(spark, "outcome-upsert")
