@@ -73,6 +73,30 @@ def _log_odds(per_window: np.ndarray, text: np.ndarray, texts: int, empty: float
     return odds, parts / total[text]
 
 
+def _subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """Each word's number in the vocabulary, each text's first word, and the n-gram buckets of the vocabulary.
+
+    Texts are taken slice by slice, so only words and n-grams are held for all of them.
+    """
+    hashes, counts, known, buckets, owners = [], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], [], []
+    size = 0
+    for _, data, offsets in W.text_slices(pa.array(texts, pa.string())):
+        words = W.split_words(data, offsets)
+        hashes.append(W.word_hashes(words, lower=True))
+        counts.append(np.diff(words.first))
+        distinct, place = np.unique(hashes[-1], return_index=True)
+        new = ~np.isin(distinct, np.concatenate(known))
+        bucket, owner = _ngram_buckets(words, place[new])
+        buckets.append(bucket.astype(np.int32))
+        owners.append((owner + size).astype(np.int32))
+        known.append(distinct[new])
+        size += int(new.sum())
+    vocabulary = np.concatenate(known)
+    order = np.argsort(vocabulary)
+    number = order[np.searchsorted(vocabulary[order], np.concatenate(hashes))].astype(np.int32)
+    return number, np.cumsum(np.concatenate(counts)), np.concatenate(buckets), np.concatenate(owners), size
+
+
 def train(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 0.5,
           seed: int = 7) -> tuple[np.ndarray, float]:
     """``(score per n-gram bucket, bias)`` fitted to 0/1 labels. Without both labels, the label share alone."""
@@ -81,13 +105,9 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 0
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return np.zeros(BUCKETS, np.float32), bias
-    data = np.frombuffer("".join(texts).encode(), np.uint8)
-    offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
-    words = W.split_words(data, offsets)
-    chosen, number = _distinct(words)
-    bucket, owner = _ngram_buckets(words, chosen)
-    weight = 1.0 / np.bincount(owner, minlength=len(chosen))[owner]
-    begin, length, text = _windows(words.first)
+    number, first, bucket, owner, vocabulary = _subwords(texts)
+    weight = (1.0 / np.bincount(owner, minlength=vocabulary))[owner].astype(np.float32)
+    begin, length, text = _windows(first)
     window = np.repeat(np.arange(len(begin)), length)
     balance = np.where(toxic > 0, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
     rng = np.random.default_rng(seed)
@@ -96,12 +116,12 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 0
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in params.items()}
     for step in range(1, steps + 1):
         scores = params["vectors"] @ params["softmax"]
-        per_word = np.bincount(owner, scores[bucket] * weight, len(chosen))
+        per_word = np.bincount(owner, scores[bucket] * weight, vocabulary)
         per_window = np.bincount(window, per_word[number], len(begin)) + params["bias"][0]
         odds, part = _log_odds(per_window, text, len(texts), params["bias"][0])
         error = (1 / (1 + np.exp(-odds)) - toxic) * balance
         by_window = error[text] * part
-        by_word = np.bincount(number, by_window[window], len(chosen))
+        by_word = np.bincount(number, by_window[window], vocabulary)
         by_bucket = np.bincount(bucket, by_word[owner] * weight, BUCKETS)
         slopes = {"vectors": by_bucket[:, None] * params["softmax"] + 1e-6 * params["vectors"],
                   "softmax": by_bucket @ params["vectors"], "bias": np.array([by_window.sum()])}
