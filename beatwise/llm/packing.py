@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -57,7 +58,10 @@ class ByteEncoder:
         self.known, self.older = {}, {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        if END_OF_TEXT in text:
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids = self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if UNEVEN_SPACE.search(text):
@@ -68,8 +72,9 @@ class ByteEncoder:
         except KeyError:
             if len(self.known) > REMEMBERED:
                 self.older, self.known = self.known, {}
-            for word in set(words) - self.known.keys():
-                self.known[word] = self.older.get(word) or self._whole(" " + word)
+            for word in words:
+                if word not in self.known:
+                    self.known[word] = self.older.get(word) or self._whole(" " + word)
             return self._whole(first) + b"".join(map(self.known.__getitem__, words))
 
 

@@ -170,7 +170,7 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.ids) > REMEMBERED:
             self.older, self.ids = self.ids, {}
-        words -= self.ids.keys()
+        words = {word for word in words if word not in self.ids}
         known = self.older.keys() & words
         self.ids.update({word: self.older[word] for word in known})
         new = list(words - known)
