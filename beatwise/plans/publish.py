@@ -100,11 +100,14 @@ def write_incident_fact_table(incidents: DataFrame, postcodes: DataFrame, path:
 
 
 def read_incident_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the fact table back with ``year`` as text, as it was written."""
+    """Read the fact table back with ``year`` as text, as it was written.
+
+    An empty year shares its partition with the null one; the month tells them apart.
+    """
     schema = StructType([*INCIDENT_SCHEMA.fields, StructField("district", StringType()),
                          StructField("year", StringType())])
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*INCIDENT_COLUMNS, "year", "district")
+    return df.select(*INCIDENT_COLUMNS, F.coalesce("year", year_prefix("month")).alias("year"), "district")
 
 
 def write_deduplicated_incidents(incidents: DataFrame, path: str) -> None:
@@ -126,75 +129,74 @@ def write_quarantine(incidents: DataFrame, clean_path: str, quarantine_path: str
 
 _APPLIED_SCHEMA = StructType([StructField("crime_id", StringType()),
                               StructField("month", StringType()),
-                              StructField("outcome_type", StringType()),
-                              StructField("crime_month", StringType())])
+                              StructField("outcome_type", StringType())])
+# Partition column of the refreshed incidents table; null and empty months share one partition.
+_MONTH_PARTITION = "crime_month"
 
 
 def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
                     base_incidents: DataFrame, outcome_batch: DataFrame) -> DataFrame:
     """Refresh ``last_outcome_category`` in the incidents table from a batch of outcomes.
 
-    ``applied_path`` keeps, per crime, the latest outcome applied so far. The
-    batch's latest outcomes are merged into it keeping the later month (and
-    the smallest type within a month), so applying a batch twice, or an older
-    batch, changes nothing, and batches applied one by one give the same
-    table as all at once.
-
-    Both tables are partitioned by the month of the crime: the incidents table
-    by ``month`` (the grain the source publishes at), the applied outcomes by
-    ``crime_month``, the month of the crime's incident rows (null for outcomes
-    of crimes with no incident row). A batch rewrites only the months holding
-    a crime it names, in both tables, from ``base_incidents`` (the published
-    rows) and the merged outcomes; the first run writes every month of the
-    incidents table. Returns the refreshed table.
+    ``applied_path`` keeps the outcomes applied so far, by crime. Of a batch
+    only outcomes later than those count (or with a smaller type in the same
+    month), so applying a batch twice, or an older batch, changes nothing, and
+    batches applied one by one give the same table as all at once.
+
+    The incidents table is partitioned by month. A run rewrites the months of
+    the crimes that got a new outcome, and the months whose published rows
+    (``base_incidents``) are not those of the last run; ``<incidents_path>_months``
+    keeps a row count and digest of each. New incidents therefore arrive with
+    the next batch, along with outcomes recorded before them. A month that is no
+    longer published stays as it was. The applied outcomes are stored last, so a
+    failed run is repaired by running its batch again. Returns the refreshed table.
     """
+    months_path = f"{incidents_path.rstrip('/')}_months"
+    month = F.nullif(F.col("month"), F.lit("")).alias(_MONTH_PARTITION)
     batch = outcomes.latest_outcomes(outcome_batch).select("crime_id", "month", "outcome_type")
-    # Only the incident rows of crimes named in the batch: filter before de-duplicating.
-    homes = (base_incidents.where(F.col("crime_id").isNotNull())
-             .select("crime_id", F.col("month").alias("crime_month"))
-             .join(batch.select("crime_id"), "crime_id", "left_semi").distinct())
-    placed = batch.join(homes, "crime_id", "left")
-    touched = checkpoint(placed.select(F.col("crime_month").alias("_touched")).distinct())
-
-    def in_touched(df: DataFrame, column: str) -> DataFrame:
-        return df.join(touched, df[column].eqNullSafe(touched["_touched"]), "left_semi")
-
-    # Latest month first, then the smallest type of that month, as in a single batch.
-    newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
-    applied_exists = table_exists(spark, applied_path)
-    if applied_exists:
-        applied = in_touched(spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path), "crime_month")
-        candidates = applied.unionByName(placed)
+    if table_exists(spark, applied_path):
+        applied = _latest_applied(spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path))
     else:
-        candidates = placed
-    merged = (candidates.groupBy("crime_month", "crime_id").agg(F.min(newest).alias("_m"))
-              .select("crime_id", "_m.month", "_m.outcome_type", "crime_month"))
-    _write_partitioned(merged, applied_path, "crime_month", applied_exists)
-    state = spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path)
-    incidents_exist = table_exists(spark, incidents_path)
-    if incidents_exist:
-        rows = in_touched(base_incidents, "month")
-        state = in_touched(state, "crime_month")
+        applied = spark.createDataFrame([], _APPLIED_SCHEMA)
+    known = applied.select("crime_id", F.col("month").alias("_month"), F.col("outcome_type").alias("_type"))
+    news = checkpoint(batch.join(known, "crime_id", "left").where(
+        F.col("_month").isNull() | (F.col("month") > F.col("_month"))
+        | ((F.col("month") == F.col("_month")) & (F.col("outcome_type") < F.col("_type"))))
+        .select(*batch.columns))
+
+    # The hash passes over nulls, so which columns are null is hashed as well.
+    digest = F.xxhash64(*INCIDENT_COLUMNS, *(F.col(c).isNull() for c in INCIDENT_COLUMNS))
+    published = checkpoint(base_incidents.groupBy(month).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(digest.cast("decimal(38,0)")).alias("digest")))
+    rows, exists = base_incidents, table_exists(spark, incidents_path)
+    if exists:
+        changed = published
+        if table_exists(spark, months_path):
+            changed = published.subtract(spark.read.schema(published.schema).parquet(months_path))
+        named = base_incidents.join(news, "crime_id", "left_semi").select(month)
+        touched = checkpoint(named.unionByName(changed.select(_MONTH_PARTITION)).distinct()
+                             .withColumnRenamed(_MONTH_PARTITION, "_touched"))
+        rows = rows.join(touched, F.nullif(F.col("month"), F.lit("")).eqNullSafe(F.col("_touched")), "left_semi")
+    latest = _latest_applied(applied.unionByName(news)).select("crime_id", "outcome_type")
+    refreshed = outcomes.outcome_upsert(rows, latest).select("*", month)
+    if exists:
+        replace_partitions(refreshed, incidents_path, _MONTH_PARTITION)
     else:
-        rows = base_incidents
-    # A crime with rows in two months is kept in both partitions; take one outcome per crime.
-    latest = state.groupBy("crime_id").agg(F.min(newest).alias("_m")).select(
-        "crime_id", F.col("_m.outcome_type").alias("outcome_type"))
-    _write_partitioned(outcomes.outcome_upsert(rows, latest), incidents_path, "month",
-                       incidents_exist)
+        replace_table(refreshed, incidents_path, partition_by=(_MONTH_PARTITION,))
+    replace_table(published, months_path)
+    news.write.mode("append").parquet(applied_path)
     return read_incidents_table(spark, incidents_path)
 
 
-def _write_partitioned(df: DataFrame, path: str, column: str, exists: bool) -> None:
-    """Replace the partitions ``df`` holds, or write a new table with one rename."""
-    if exists:
-        replace_partitions(df, path, column)
-    else:
-        replace_table(df, path, partition_by=(column,))
+def _latest_applied(applied: DataFrame) -> DataFrame:
+    """One row per crime: its latest month and the smallest type of that month."""
+    newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
+    return applied.groupBy("crime_id").agg(F.min(newest).alias("_m")).select(
+        "crime_id", "_m.month", "_m.outcome_type")
 
 
 def read_incidents_table(spark: SparkSession, path: str) -> DataFrame:
-    """An incidents table stored partitioned by month, with its columns in file order."""
+    """A refreshed incidents table with its columns in file order."""
     return spark.read.schema(INCIDENT_SCHEMA).parquet(path).select(*INCIDENT_COLUMNS)
 
 

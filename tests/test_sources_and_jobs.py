@@ -105,6 +105,54 @@ def test_outcome_upsert_is_idempotent_and_ignores_older_batches(spark, data_dir)
     assert len(at_once) == incidents.count()
 
 
+def _made_up_incidents(spark, *rows):
+    """Made-up incidents ``(crime_id, month)``, all published with the outcome 'Open'."""
+    return spark.createDataFrame([(crime, month, *[None] * 8, "Open", None) for crime, month in rows],
+                                 INCIDENT_SCHEMA)
+
+
+def _made_up_outcomes(spark, *rows):
+    return spark.createDataFrame([(crime, month, *[None] * 7, kind) for crime, month, kind in rows],
+                                 OUTCOME_SCHEMA)
+
+
+def _outcomes_by_row(table):
+    return sorted(((r["crime_id"], r["month"], r["last_outcome_category"]) for r in table.collect()), key=repr)
+
+
+def test_outcome_upsert_keeps_rows_with_empty_and_null_months(spark):
+    out = tempfile.mkdtemp(prefix="upsert-odd-months-")
+    paths = f"{out}/incidents", f"{out}/applied"
+    base = _made_up_incidents(spark, ("a", ""), ("b", None), ("b", None), (None, None), ("c", "2014-01"))
+    publish.upsert_outcomes(spark, *paths, base, _made_up_outcomes(spark, ("c", "2014-02", "Charged")))
+    table = publish.upsert_outcomes(spark, *paths, base, _made_up_outcomes(spark, ("a", "2014-03", "Fined")))
+    assert _outcomes_by_row(table) == sorted(
+        [("a", "", "Fined"), ("b", None, "Open"), ("b", None, "Open"), (None, None, "Open"),
+         ("c", "2014-01", "Charged")], key=repr)
+
+
+def test_outcome_upsert_follows_a_growing_table(spark):
+    out = tempfile.mkdtemp(prefix="upsert-growing-")
+    paths = f"{out}/incidents", f"{out}/applied"
+    first = _made_up_incidents(spark, ("a", "2014-01"), ("b", "2014-02"))
+    # The outcome of crime "late" comes before its incident.
+    publish.upsert_outcomes(spark, *paths, first, _made_up_outcomes(
+        spark, ("a", "2014-02", "Fined"), ("late", "2014-05", "Charged")))
+    grown = first.unionByName(_made_up_incidents(spark, ("late", "2014-04"), ("new", "2014-02")))
+    table = publish.upsert_outcomes(spark, *paths, grown, _made_up_outcomes(spark, ("a", "2014-03", "Closed")))
+    assert _outcomes_by_row(table) == [("a", "2014-01", "Closed"), ("b", "2014-02", "Open"),
+                                       ("late", "2014-04", "Charged"), ("new", "2014-02", "Open")]
+
+
+def test_fact_table_tells_empty_from_null_years(spark, data_dir):
+    path = f"{tempfile.mkdtemp(prefix='fact-')}/fact"
+    postcodes = readers.read_table(spark, f"{data_dir}/sf0.001", "postcodes")
+    base = _made_up_incidents(spark, ("a", ""), ("b", None), ("c", "2014-01"))
+    publish.write_incident_fact_table(base, postcodes, path)
+    rows = publish.read_incident_fact_table(spark, path).collect()
+    assert {r["crime_id"]: r["year"] for r in rows} == {"a": "", "b": None, "c": "2014"}
+
+
 def test_failed_report_leaves_no_partial_table(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="claims-fail-")
     good = spark.range(4).withColumnRenamed("id", "n")
@@ -191,7 +239,7 @@ def test_outcome_batch_rewrites_only_the_months_it_names(spark, data_dir):
     publish.upsert_outcomes(spark, table, applied, incidents, one)
     replaced = os.path.join(table, "_replaced")
     moved = {name for run in os.listdir(replaced) for name in os.listdir(os.path.join(replaced, run))}
-    assert moved == {f"month={m}" for m in months}
+    assert moved == {f"crime_month={m}" for m in months}
     refreshed = publish.read_incidents_table(spark, table)
     assert {r[0] for r in refreshed.where(F.col("crime_id") == crime)
             .select("last_outcome_category").collect()} == {"Made-up outcome"}
