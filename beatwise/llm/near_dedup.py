@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.llm import words as W
@@ -157,7 +157,7 @@ LINKED = "100 * shared >= 75 * (size_a + size_b - shared)"
 
 
 def _own_shingles(stars: DataFrame, sets: DataFrame) -> DataFrame:
-    """``stars(a, b, component)`` with one row for each shingle that ``b`` has and its centre ``a`` lacks."""
+    """``stars(a, b, ...)`` with one row for each shingle that ``b`` has and its centre ``a`` lacks."""
 
     @F.pandas_udf("array<bigint>")
     def own(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -166,7 +166,7 @@ def _own_shingles(stars: DataFrame, sets: DataFrame) -> DataFrame:
 
     return (stars.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "component", F.explode(own("left", "right")).alias("shingle")))
+            .select(*stars.columns, F.explode(own("left", "right")).alias("shingle")))
 
 
 def _across(stars: DataFrame, sets: DataFrame) -> DataFrame:
@@ -177,12 +177,25 @@ def _across(stars: DataFrame, sets: DataFrame) -> DataFrame:
     all of them; then x shares at least i shingles with c, and so does y.
     The second case is only open when x or y is smaller than c, for otherwise both
     would be linked to c.
+
+    In the first case it is enough to look at the start of each set. Order the
+    shingles around c alike for all sets: those that no other component has, the
+    other ones that c lacks from rare to common, then those of c. Linked sets share three
+    quarters of either, so the first shingle they share lies in the first quarter
+    of both, or right after it, and enough must follow it.
     """
-    own = checkpoint(_own_shingles(stars.select("a", "b", "component"), sets))
-    spread = own.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    own = checkpoint(own.join(spread.where("low <> high").select("a", "shingle"), ["a", "shingle"]))
-    differ = F.col("l.component") < F.col("r.component")
-    outside = own.alias("l").join(own.alias("r"), (F.col("l.a") == F.col("r.a")) & differ
+    own = checkpoint(_own_shingles(stars.select("a", "b", "component", "size_b", "shared"), sets))
+    spread = own.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.count(F.lit(1)).alias("n"))
+    own = own.join(spread.where("low <> high").select("a", "shingle", "n"), ["a", "shingle"])
+    one_set = Window.partitionBy("a", "b")
+    alone = F.col("size_b") - F.col("shared") - F.count(F.lit(1)).over(one_set)
+    place = alone + F.row_number().over(one_set.orderBy("n", "shingle"))
+    own = checkpoint(own.select("a", "b", "component", "shingle", "size_b", (F.col("size_b") - place + 1).alias("left"))
+                     .where("4 * left >= 3 * size_b"))
+    enough = 7 * F.least("l.left", "r.left") >= 3 * (F.col("l.size_b") + F.col("r.size_b"))
+    outside = own.alias("l").join(own.alias("r"), (F.col("l.a") == F.col("r.a")) & enough
+                                  & (F.col("l.component") < F.col("r.component"))
                                   & (F.col("l.shingle") == F.col("r.shingle")))
     close = stars.where("4 * shared >= 3 * size_b")  # what a link needs at least
     needed = 3 * (F.col("l.size_b") + F.col("r.size_b"))  # seven times the shingles that these two need
