@@ -44,6 +44,25 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), group.get(i, i), group.get(i, i) == i) for i in sorted(sets)]
 
 
+def test_no_link_around_a_centre_is_lost(spark):
+    rng = random.Random(5)
+    centre, sets = set(range(200)), {}
+    for family in range(6):  # each has more and more shingles that the centre lacks
+        core = set(rng.sample(range(200), 160 - 25 * family)) | set(range(1000 * family + 1000, 1000 * family + 1040 + 25 * family))
+        for _ in range(12):
+            lost = set(rng.sample(sorted(core), rng.randrange(30)))
+            sets[len(sets) + 1] = core - lost | {rng.randrange(10**6, 10**9) for _ in range(rng.randrange(25))}
+    linked = lambda one, two: 100 * len(one & two) >= 75 * len(one | two)
+    sets = {node: one for node, one in sets.items() if not linked(one, centre)}
+    links = {(a, b) for a in sets for b in sets if a < b and linked(sets[a], sets[b])}
+    stars = spark.createDataFrame([(0, node, 200, len(one), len(one & centre), node) for node, one in sets.items()],
+                                  "a long, b long, size_a int, size_b int, shared int, component long")
+    stored = spark.createDataFrame([(node, bytearray(np.array(sorted(one), np.uint64).tobytes()))
+                                    for node, one in [(0, centre), *sets.items()]], "node long, shingles binary")
+    found = {tuple(row) for row in near_dedup._across(stars, stored).collect()}
+    assert len(links) > 100 and links <= found
+
+
 def test_signature_agreement_estimates_similarity():
     shared, left, right = (np.arange(a, b, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for a, b in
                            ((0, 600), (600, 700), (700, 800)))
