@@ -33,6 +33,7 @@ ROWS, BANDS = 6, 48  # a pair at the threshold of 0.75 shares a band with probab
 SLOTS = ROWS * BANDS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 TRACED = 8           # rounds whose swaps are followed back instead of keeping whole permutations
+HELD = 1 << 16       # shingles whose permutations are in memory together; a larger set is taken alone
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -87,6 +88,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return best
 
 
+def signatures_in_parts(sets: list[np.ndarray]) -> np.ndarray:
+    """``signatures`` of a few sets at a time, so that memory does not grow with their number."""
+    part = np.cumsum([len(one) for one in sets]) // HELD
+    cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(sets)]
+    return np.concatenate([signatures(sets[low:high]) for low, high in zip(cuts, cuts[1:])])
+
+
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """A hash of every band of every signature."""
     keys = np.zeros((len(signature), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -102,7 +110,7 @@ def fingerprints(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for low, data, offsets in W.text_slices(batch.column(1)):
                 sets = shingle_sets(data, offsets)
-                keys = band_keys(signatures(sets)).view(np.int64)
+                keys = band_keys(signatures_in_parts(sets)).view(np.int64)
                 nodes = [_node(one) if len(one) else None for one in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, len(sets)), pa.array([len(one) for one in sets], pa.int64()),

@@ -99,3 +99,12 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_dedup.group(empty).count() == 0
     assert substring_dedup.deduplicate(empty).count() == 0
+
+
+def test_signatures_do_not_depend_on_how_sets_are_dealt(monkeypatch):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 60, n).astype(np.uint64)) for n in (0, 3, 40, 500, 0, 7)]
+    whole = near_dedup.signatures(sets)
+    for held in (1, 45, 1 << 16):
+        monkeypatch.setattr(near_dedup, "HELD", held)
+        assert (near_dedup.signatures_in_parts(sets) == whole).all()
