@@ -17,22 +17,21 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatwise.session import checkpoint
 
 END_OF_TEXT = "<|endoftext|>"
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-UNEVEN_SPACE = re.compile(r"\s |^ | \s| $")
-REMEMBERED = 400_000  # distinct words whose ids a worker keeps at a time
+# The vocabulary's words; white space between them follows in the pattern.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
+RUN_OF_SPACES = r"[\t-\r\x{85}\p{Z}]{2}"
 
 BLOCK = 8192          # pieces packed together
 ISLANDS = 2
@@ -43,39 +42,25 @@ WELL_FILLED = 0.97    # sequences filled less are packed again with those of oth
 
 
 class ByteEncoder:
-    """Byte-level BPE ids of texts, as little-endian 32-bit numbers; each distinct word is encoded once.
+    """Byte-level BPE ids of texts, as little-endian 32-bit numbers.
 
-    Words are cut before single spaces, where the vocabulary's split pattern
-    always cuts; texts with other spacing are encoded as a whole.
+    Only runs of white space need a pattern that looks ahead. Texts without
+    them are split by a plain one, which takes much less time.
     """
 
     def __init__(self, ranks: bytes):
-        import tiktoken
+        from tiktoken import Encoding
 
         table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=table,
-                                          special_tokens={END_OF_TEXT: len(table)})
-        self.known, self.older = {}, {}
-
-    def _whole(self, text: str) -> bytes:
-        if END_OF_TEXT in text:
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        ids = self.encoding.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        if UNEVEN_SPACE.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        try:
-            return self._whole(first) + b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.older, self.known = self.known, {}
-            for word in words:
-                if word not in self.known:
-                    self.known[word] = self.older.get(word) or self._whole(" " + word)
-            return self._whole(first) + b"".join(map(self.known.__getitem__, words))
+        self.plain, self.ahead = (
+            Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+            for pattern in (WORDS + r"\s+", WORDS + r"\s+(?!\S)|\s+"))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; null texts have none."""
+        for text, runs in zip(texts.to_pylist(), pc.match_substring_regex(texts, RUN_OF_SPACES).to_pylist()):
+            encoding = self.ahead if runs else self.plain
+            yield encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
 
 def cut(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -92,8 +77,8 @@ def cut(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int
         encoder, end = ByteEncoder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "") + end
+            for i, ids in enumerate(encoder.encode(batch.column(1))):
+                ids += end
                 size = len(ids) // 4
                 bounds = [0, *range(size % capacity or capacity, size + 1, capacity)]
                 for k, (low, high) in enumerate(zip(bounds, bounds[1:])):

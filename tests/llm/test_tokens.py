@@ -16,7 +16,7 @@ from beatwise.llm import packing, pieces
 def texts() -> list[str | None]:
     rng = random.Random(1)
     odd = ["", " ", "a  b", "a\nb \n c", "ﬁ é é", "x▁y", "<s>hi</s>", "😀 日本語", "\x00a", "1234567 89", "ab" * 500, None,
-           "<|endoftext|> end", "word " * 6000]
+           "<|endoftext|> end", "word " * 6000, "a\u00a0\u2003b", "a\x85\x85b \u3000c", "a\x1c\x1db"]
     return odd + ["".join(rng.choice("ab the  éin\n\t<▁0x>😀1ß日") for _ in range(rng.randrange(80))) for _ in range(300)]
 
 
