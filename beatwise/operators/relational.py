@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.columns import in_set
-from beatwise.session import checkpoint
-
-# A dimension side is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def filter_categories(df: DataFrame, values: Iterable[str], column: str = "crime_type") -> DataFrame:
@@ -107,33 +103,12 @@ def join_left(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> Da
     return left.join(right, [key] if isinstance(key, str) else list(key), "left")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
-                salt_buckets: int = 32) -> DataFrame:
-    """Attach a lookup table with at most one row per ``key`` to fact rows.
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Attach a lookup table with at most one row per ``key`` to fact rows, in one pass over them.
 
-    Rows with a null key bypass the join (they can never match), so a large
-    null group never lands in one shuffle partition. The lookup is broadcast
-    only after counting its rows against ``broadcast_row_limit``; beyond that
-    both sides are salted on a deterministic hash so that one hot key is
-    spread over ``salt_buckets`` tasks.
+    No join strategy is forced: adaptive execution broadcasts the lookup if its
+    measured size allows, and otherwise splits the partitions of hot or null keys.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    lookup_cols = [c for c in lookup.columns if c != key]
-    keyed = facts.where(F.col(key).isNotNull())
-    # Materialise the lookup once, so sizing it and joining it do not both recompute it.
-    lookup = checkpoint(lookup)
-    if lookup.count() <= broadcast_row_limit:
-        joined = keyed.join(F.broadcast(lookup), key, how)
-    else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets))
-        salted = keyed.withColumn("_salt", salt)
-        spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = salted.join(spread, [key, "_salt"], how).drop("_salt")
-    joined = joined.select(*facts.columns, *lookup_cols)
-    if how == "inner":
-        return joined
-    nulls = facts.where(F.col(key).isNull()).select(
-        *facts.columns, *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup_cols])
-    return joined.unionByName(nulls)
+    return facts.join(lookup, key, how).select(*facts.columns, *(c for c in lookup.columns if c != key))

@@ -6,11 +6,10 @@ rows is ever pulled into one task or the driver:
 * Pearson coefficients come from one aggregation keyed by column pair
   (``covar_samp`` / ``stddev_samp``), computed with partial aggregation.
 * Spearman coefficients are Pearson coefficients of average ranks. Ranks are
-  computed on the *distinct values* of each column. A checked small number
-  of them is ranked with one window per column; beyond that the values are
-  range partitioned, each partition's row total becomes an offset for the
-  next (a table of ``columns x partitions`` rows), and a running sum inside
-  each partition gives every value its rank, so no window spans a column.
+  computed on the *distinct values* of each column. The values are range
+  partitioned, each partition's row total becomes an offset for the next (a
+  table of ``columns x partitions`` rows), and a running sum inside each
+  partition gives every value its rank, so no window spans a column.
 """
 
 from __future__ import annotations
@@ -25,10 +24,6 @@ from beatwise.session import checkpoint
 
 METHODS = ("pearson", "spearman")
 
-# Up to this many distinct (group, column, value) rows, ranks come from one
-# window per (group, column); beyond it, from range partitions with offsets.
-RANK_WINDOW_LIMIT = 1_000_000
-
 
 def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features",
                       keep: Sequence[str] = ()) -> DataFrame:
@@ -54,19 +49,12 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
-                  window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
+def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Average rank of every distinct value of each column, within each ``by`` group.
 
     Returns ``(*by, column, value, rank)``: tied values share the mean of the
-    positions they occupy (1-based), as Spearman's coefficient requires.
-
-    The distinct values are counted first. When there are at most
-    ``window_limit`` of them in all, each column's values are ranked by a
-    running sum in a window per (group, column). Otherwise the values are
-    range partitioned, each partition's row total becomes an offset for the
-    next, and the running sum runs inside each partition, so no task ever
-    holds a whole column.
+    positions they occupy (1-based), as Spearman's coefficient requires. No
+    task holds a whole column.
     """
     by = list(by)
     cells = F.explode(F.array(*[
@@ -75,25 +63,20 @@ def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     long = df.select(*by, cells.alias("_cell")).select(*by, "_cell.column", "_cell.value")
     keys = [*by, "column"]
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    if counts.count() <= window_limit:
-        running = (Window.partitionBy(*keys).orderBy("value")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = counts.withColumn("_upto", F.sum("_n").over(running))
-    else:
-        # Range partitions hold consecutive values; fix them before deriving offsets.
-        parts = checkpoint(counts.repartitionByRange(*keys, "value")
-                           .withColumn("_part", F.spark_partition_id()))
-        before = (Window.partitionBy(*keys).orderBy("_part")
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = (parts.groupBy(*keys, "_part").agg(F.sum("_n").alias("_in_part"))
-                   .withColumn("_offset", F.coalesce(F.sum("_in_part").over(before), F.lit(0)))
-                   .drop("_in_part"))
-        running = (Window.partitionBy(*keys, "_part").orderBy("value")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        # offsets has at most one row per range partition and (group, column):
-        # small, and adaptive execution broadcasts it once its size is known.
-        ranked = (parts.join(offsets, [*keys, "_part"])
-                  .withColumn("_upto", F.col("_offset") + F.sum("_n").over(running)))
+    # Range partitions hold consecutive values; fix them before deriving offsets.
+    parts = checkpoint(counts.repartitionByRange(*keys, "value")
+                       .withColumn("_part", F.spark_partition_id()))
+    before = (Window.partitionBy(*keys).orderBy("_part")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (parts.groupBy(*keys, "_part").agg(F.sum("_n").alias("_in_part"))
+               .withColumn("_offset", F.coalesce(F.sum("_in_part").over(before), F.lit(0)))
+               .drop("_in_part"))
+    running = (Window.partitionBy(*keys, "_part").orderBy("value")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # offsets has at most one row per range partition and (group, column):
+    # small, and adaptive execution broadcasts it once its size is known.
+    ranked = (parts.join(offsets, [*keys, "_part"])
+              .withColumn("_upto", F.col("_offset") + F.sum("_n").over(running)))
     return ranked.select(*keys, "value", (F.col("_upto") - (F.col("_n") - 1) / 2.0).alias("rank"))
 
 
@@ -149,8 +132,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[
     for m in methods:
         if m not in METHODS:
             raise ValueError(f"unknown correlation method {m!r}")
-    # The input is read by several jobs (sizing the ranks, the ranks, the
-    # pair statistics); materialise it once so the source is scanned once.
+    # The input is read by several jobs (the ranks, the pair statistics);
+    # materialise it once so the source is scanned once.
     valid = checkpoint(drop_invalid(df, columns).select(
         *by, *columns, *([key] if key is not None and key not in columns else [])))
     groups = (valid.groupBy(*by) if by else valid.groupBy()).agg(F.count(F.lit(1)).alias("pairs"))

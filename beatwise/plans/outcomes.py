@@ -1,7 +1,7 @@
 """Outcomes: the latest recorded outcome of each crime and its reconciliation with incidents.
 
-The latest outcome is found with two partial aggregations (per crime and
-month, then per crime), never by sorting a crime's history. Joins between
+The latest outcome is found with one aggregation per crime, never by sorting
+a crime's history. Joins between
 incidents and outcomes run on crime-grain tables; incident rows without a
 crime id never enter the join, so the anti-social behaviour rows (no id)
 cannot pile into one shuffle partition.
@@ -28,15 +28,18 @@ def valid_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Per crime: latest month, its outcome type, the number of valid rows and whether it is tied."""
-    per_month = valid_outcomes(outcomes).groupBy("crime_id", "month").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("outcome_type").alias("_lo"),
-        F.max("outcome_type").alias("_hi"))
-    per_crime = per_month.groupBy("crime_id").agg(
-        F.max(F.struct("month", "_lo", "_hi")).alias("_last"), F.sum("_n").alias("outcomes"))
-    return per_crime.select("crime_id", F.col("_last.month").alias("month"),
-                            F.col("_last._lo").alias("outcome_type"), "outcomes",
-                            (F.col("_last._lo") != F.col("_last._hi")).alias("tied"))
+    """Per crime: latest month, its outcome type, the number of valid rows and whether it is tied.
+
+    One aggregation, for tables and streams alike, finds the largest and the
+    smallest outcome type of the latest month; a tie gives the smallest.
+    """
+    per_crime = valid_outcomes(outcomes).groupBy("crime_id").agg(
+        F.max(F.struct("month", "outcome_type")).alias("_hi"),
+        F.min(F.struct((-month_index("month")).alias("m"), F.col("outcome_type"))).alias("_lo"),
+        F.count(F.lit(1)).alias("outcomes"))
+    return per_crime.select("crime_id", F.col("_hi.month").alias("month"),
+                            F.col("_lo.outcome_type").alias("outcome_type"), "outcomes",
+                            (F.col("_lo.outcome_type") != F.col("_hi.outcome_type")).alias("tied"))
 
 
 CHARGED = ("Suspect charged", "Suspect charged as part of another case")

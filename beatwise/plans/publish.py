@@ -85,9 +85,7 @@ def claims_report(incidents: DataFrame, postcodes: DataFrame, out_dir: str) -> D
 def incident_fact(incidents: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Every incident row with ``year`` and its area's single ``district`` (else null).
 
-    The area lookup has one row per area name, so no incident is multiplied;
-    it is broadcast only after its size is checked, and rows without an area
-    name skip the join.
+    The area lookup has one row per area name, so no incident is multiplied.
     """
     lookup = rates.unique_parent(postcodes, "district")
     enriched = lookup_join(incidents.withColumn("year", year_prefix("month")), lookup, "lsoa_name")

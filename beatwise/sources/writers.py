@@ -87,8 +87,8 @@ def replace_routed_tables(df: DataFrame, route: str, destinations: dict[str, str
                           run_id: str | None = None) -> None:
     """Write the rows of ``df`` to several tables in one pass, by the value of ``route``.
 
-    The rows are written once, partitioned by ``route``, under a staging
-    folder; each partition folder is then renamed into place as the table for
+    The rows are written once, without a shuffle, partitioned by ``route`` under a
+    staging folder; each partition folder is then renamed into place as the table for
     that value (``destinations`` maps value to path), replacing an earlier
     table atomically. A value with no rows gets an empty table. ``route`` is
     not stored in the tables.
@@ -98,8 +98,7 @@ def replace_routed_tables(df: DataFrame, route: str, destinations: dict[str, str
     first = next(iter(destinations.values())).rstrip("/")
     parent = first.rpartition("/")[0]
     staging = f"{parent}/_staging/{run_id}/routed"
-    (df.hint("rebalance", route).write.mode("error").format("parquet")
-     .partitionBy(route).save(staging))
+    df.write.mode("error").format("parquet").partitionBy(route).save(staging)
     fs, _ = hadoop_fs(spark, staging)
     jvm = spark._jvm
     empty = df.drop(route).limit(0)

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from beatwise.functions.categories import INCIDENT_HEADER_CRIME_ID, VIOLENT, WEAPONS
-from beatwise.functions.columns import in_set, month_index, month_valid, year_prefix
-from beatwise.plans import quality, rates
+from beatwise.functions.categories import VIOLENT, WEAPONS
+from beatwise.functions.columns import in_set, year_prefix
+from beatwise.plans import outcomes, quality, rates
 from beatwise.session import checkpoint
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, OUTCOME_SCHEMA
 from beatwise.streaming.sinks import (read_all_batches, read_latest_per_key, read_newest,
@@ -123,17 +123,7 @@ def latest_outcomes(spark: SparkSession, source_dir: str, checkpoint_dir: str, r
     """
     stream = file_stream(spark, source_dir, OUTCOME_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
-    valid = stream.where(F.col("crime_id").isNotNull()
-                         & (F.col("crime_id") != INCIDENT_HEADER_CRIME_ID)
-                         & month_valid("month") & F.col("outcome_type").isNotNull())
-    per_crime = valid.groupBy("crime_id").agg(
-        F.max(F.struct("month", "outcome_type")).alias("_hi"),
-        F.min(F.struct((-month_index("month")).alias("m"), F.col("outcome_type"))).alias("_lo"),
-        F.count(F.lit(1)).alias("outcomes"))
-    latest = per_crime.select("crime_id", F.col("_hi.month").alias("month"),
-                              F.col("_lo.outcome_type").alias("outcome_type"), "outcomes",
-                              (F.col("_lo.outcome_type") != F.col("_hi.outcome_type")).alias("tied"))
-    writer = latest.writeStream.outputMode("update").foreachBatch(
+    writer = outcomes.latest_outcomes(stream).writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, result_dir, batch_id, ["crime_id"], compact_every))
     run_until_caught_up(writer, checkpoint_dir)
     return read_latest_per_key(spark, result_dir, _LATEST, ["crime_id"])

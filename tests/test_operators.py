@@ -48,12 +48,11 @@ def test_correlation_matrix_matches_brute_force(spark, seed):
                 assert got[(method, x, y)] == pytest.approx(v, abs=1e-9)
 
 
-@pytest.mark.parametrize("window_limit", [0, 1_000_000])
-def test_average_ranks_by_group_matches_pandas(spark, window_limit):
+def test_average_ranks_by_group_matches_pandas(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["g1", "g2", "g3"]), float(rng.randint(0, 40))) for _ in range(400)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    ranks = average_ranks(df, ["v"], by=["g"], window_limit=window_limit)
+    ranks = average_ranks(df, ["v"], by=["g"])
     got = {(r["g"], r["value"]): r["rank"] for r in ranks.collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     pdf["r"] = pdf.groupby("g")["v"].rank(method="average")
@@ -129,18 +128,25 @@ def test_components_match_union_find(spark):
     assert got == {n: (c, sizes[c]) for n, c in comp.items()}
 
 
-def test_salted_lookup_join_equals_broadcast(spark):
+def test_lookup_join_keeps_every_row_and_reads_them_once(spark):
     # One hot key holding most rows, null keys, and a key with no lookup row.
     facts = [("hot", i) for i in range(300)] + [(None, i) for i in range(50)] + [("cold", 1),
                                                                                  ("gone", 2)]
     fdf = spark.createDataFrame(facts, "k string, v long")
-    ldf = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, label string")
-    for how in ("left", "inner"):
-        a = sorted(lookup_join(fdf, ldf, "k", how).collect(), key=repr)
-        b = sorted(lookup_join(fdf, ldf, "k", how, broadcast_row_limit=0, salt_buckets=8).collect(),
-                   key=repr)
-        assert a == b
-    assert lookup_join(fdf, ldf, "k", "left").count() == len(facts)
+    labels = {"hot": "H", "cold": "C"}
+    ldf = spark.createDataFrame(list(labels.items()), "k string, label string")
+    every = [(k, v, labels.get(k)) for k, v in facts]
+    left = lookup_join(fdf, ldf, "k")
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(every, key=repr)
+    inner = lookup_join(fdf, ldf, "k", "inner").collect()
+    assert sorted(map(tuple, inner)) == sorted(row for row in every if row[2])
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_latest_outcomes_shuffle_once(spark, data_dir):
+    from beatwise import tasks
+    plan = tasks.latest_outcomes(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
 
 
 def test_plans_stay_in_the_jvm_and_push_filters(spark, data_dir):
