@@ -2,9 +2,10 @@
 
 The filter holds how frequent words and word pairs are, quantised to powers of
 two: an n-gram of level ``q`` is entered as ``q`` keys, and asking for the levels
-in turn until one is missing gives it back. Levels are relative: the first one
-begins at one occurrence in ``RARE`` tokens. However large the corpus, only so
-many n-grams can reach it, so the filter has one fixed size and goes to every task.
+in turn until one is missing gives it back. Every n-gram is held from its first
+occurrence on, so the filter grows with the number of distinct n-grams. It goes to
+the tasks in segments of bounded size. Where there are several, a task gathers the
+n-grams of many texts and asks one segment after the other, holding one at a time.
 
 Pair frequencies are smoothed with the frequency of the single word. Beside the
 model's score every text gets a base score from exact word counts: those of
@@ -15,10 +16,12 @@ others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,9 +29,11 @@ from pyspark.sql.types import StructType
 from beatwise.llm import words as W
 from beatwise.session import checkpoint
 
-RARE = 1 << 22          # an n-gram is held if it makes up at least one in so many tokens
 COMMON = 1 << 20        # words this frequent have their exact count sent to every task
-FILTER_BITS = 1 << 27
+ENTRY_BITS = 12         # filter bits for each level of each n-gram
+SEGMENT_BYTES = 40_000_000  # filter that a task holds at a time
+SHARD_TOKENS = 1 << 21  # training tokens for each shard of the key space
+ASKED = 4_000_000       # tokens that a task looks up together if the filter has several segments
 PROBES = 4
 PAIR_WEIGHT = 0.1       # share of the pair frequency in a token's probability
 KEY_BITS = 52
@@ -81,30 +86,39 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def levels(counts: np.ndarray, total: int) -> np.ndarray:
-    """0 for n-grams rarer than one in ``RARE`` tokens, then one more for every doubling."""
-    share = counts * (RARE / total)
-    return np.where(share >= 1, np.floor(np.log2(np.maximum(share, 1))) + 1, 0).astype(np.int64)
+class Filter(NamedTuple):
+    """A filter in segments; ``places`` has each shard's segment (-1: nothing held), first bit and number of bits."""
 
+    segments: list[Broadcast]
+    places: np.ndarray
+    total: int
 
-def _bits(keys: np.ndarray, level: int, probe: int, shards: int) -> np.ndarray:
-    """The filter bit of each key for one level and probe; a key's bits all lie in its shard's segment."""
-    size = FILTER_BITS // shards
+
+def levels(counts: np.ndarray) -> np.ndarray:
+    """1 for one occurrence, then one more for every doubling."""
+    return np.frexp(counts.astype(float))[1].astype(np.int64)
+
+
+def _bits(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit of each key for one level and probe, among the ``size`` bits of its shard."""
     place = W.mix(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-    return _shard(keys, shards) * size + (place % np.uint64(size)).astype(np.int64)
+    return ((place >> np.uint64(32)) * size >> np.uint64(32)).astype(np.int64)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> np.uint64(KEY_BITS - shards.bit_length() + 1)).astype(np.int64)
 
 
-def build_filter(texts: DataFrame, total: int, shards: int) -> np.ndarray:
-    """The packed filter of all words and word pairs of ``texts``, which have ``total`` tokens.
+def build_filter(texts: DataFrame, total: int, segment_bytes: int = SEGMENT_BYTES) -> Filter:
+    """The filter of all words and word pairs of ``texts``, which have ``total`` tokens.
 
     Tasks hand on sorted keys as differences, ordered by byte, which compress
-    well. Each shard (a power of two) of the key space adds up its counts and
-    makes its own segment of the filter.
+    well. Each shard of the key space adds up its counts and makes its own part of
+    the filter, as large as its n-grams need. Parts are joined to segments.
     """
+    spark = texts.sparkSession
+    least = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_TOKENS)
+    shards = 1 << (least - 1).bit_length()
 
     def ngrams(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         return np.concatenate([W.mix(hashes), pair_keys(hashes, first)]) >> np.uint64(64 - KEY_BITS)
@@ -120,86 +134,149 @@ def build_filter(texts: DataFrame, total: int, shards: int) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array([shard]), *(pa.array([one], pa.binary()) for one in packed)],
                                                      ["shard", "gaps", "counts"])
 
-    def segment(rows: pd.DataFrame) -> pd.DataFrame:
+    def part(rows: pd.DataFrame) -> pd.DataFrame:
         unpack = lambda data, kind: np.frombuffer(data, np.uint8).reshape(kind().itemsize, -1).T.copy().view(kind)[:, 0]
         keys = np.concatenate([np.cumsum(unpack(one, np.uint64)) for one in rows["gaps"]])
         counts = np.concatenate([unpack(one, np.uint32) for one in rows["counts"]])
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order].astype(np.int64)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        keys, level = keys[starts], levels(np.add.reduceat(counts, starts), total)
-        size, shard = FILTER_BITS // shards, int(rows["shard"].iloc[0])
-        bits = np.zeros(size, bool)
+        keys, level = keys[starts], levels(np.add.reduceat(counts, starts))
+        bits = np.zeros(-(-int(level.sum()) * ENTRY_BITS // 8) * 8, bool)
         for q in range(1, int(level.max()) + 1):
+            chosen = keys[level >= q]
             for probe in range(PROBES):
-                bits[_bits(keys[level >= q], q, probe, shards) - shard * size] = True
-        return pd.DataFrame({"shard": [shard], "bits": [np.packbits(bits).tobytes()]})
-
-    made = (texts.select("text").mapInArrow(gather, "shard long, gaps binary, counts binary")
-            .groupBy("shard").applyInPandas(segment, "shard long, bits binary").collect())
-    packed = np.zeros((shards, FILTER_BITS // shards // 8), np.uint8)
-    for shard, bits in made:
-        packed[shard] = np.frombuffer(bits, np.uint8)
-    return packed.reshape(-1)
-
-
-def frequency(keys: np.ndarray, held: np.ndarray, shards: int) -> np.ndarray:
-    """The share of tokens of each n-gram by its level in the filter; 0 for those not held."""
+                bits[_bits(chosen, q, probe, np.uint64(len(bits)))] = True
+        return pd.DataFrame({"shard": [int(rows["shard"].iloc[0])], "bits": [np.packbits(bits).tobytes()]})
+
+    made = checkpoint(texts.select("text").mapInArrow(gather, "shard long, gaps binary, counts binary")
+                      .groupBy("shard").applyInPandas(part, "shard long, bits binary"))
+    size = made.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0]
+    places = np.full((3, shards), -1, np.int64)
+    segments, held, used = [], [], 0
+    for shard, bits in made.coalesce(max(1, -(-size // segment_bytes))).toLocalIterator():
+        if held and used + len(bits) > segment_bytes:
+            segments.append(spark.sparkContext.broadcast(np.concatenate(held)))
+            held, used = [], 0
+        places[:, shard] = len(segments), 8 * used, 8 * len(bits)
+        held.append(np.frombuffer(bits, np.uint8))
+        used += len(bits)
+    if held:
+        segments.append(spark.sparkContext.broadcast(np.concatenate(held)))
+    return Filter(segments, places, total)
+
+
+def _loaded(segment: Broadcast, keep: bool) -> np.ndarray:
+    """A segment's bytes. Unless ``keep``, they are read anew each time, so that a task never holds all segments."""
+    path = getattr(segment, "_path", None)
+    return segment.value if keep or path is None else segment.load_from_path(path)
+
+
+def _find_levels(keys: np.ndarray, level: np.ndarray, held: Filter, number: int, data: np.ndarray) -> None:
+    """Set the ``level`` of the n-grams whose shard lies in segment ``number``, which has the bytes ``data``."""
     keys = keys >> np.uint64(64 - KEY_BITS)
-    level, open_keys, q = np.zeros(len(keys)), np.arange(len(keys)), 0
+    shard = _shard(keys, held.places.shape[1])
+    open_keys, q = np.flatnonzero(held.places[0][shard] == number), 0
     while len(open_keys):
         q += 1
         for probe in range(PROBES):
-            bit = _bits(keys[open_keys], q, probe, shards)
-            open_keys = open_keys[(held[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
+            _, start, size = held.places[:, shard[open_keys]]
+            bit = start + _bits(keys[open_keys], q, probe, size.view(np.uint64))
+            open_keys = open_keys[(data[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
         level[open_keys] = q
-    return np.where(level > 0, 2.0 ** (level - 0.5) / RARE, 0.0)
 
 
-def score(documents: DataFrame, training: DataFrame) -> DataFrame:
+def frequency(level: np.ndarray, total: int) -> np.ndarray:
+    """The share of ``total`` tokens that n-grams of each level have; 0 for those not held."""
+    middle = np.sqrt(2.0 ** (level - 1.0) * (2.0 ** level - 1))  # of the level's smallest and largest count
+    return np.where(level > 0, middle / total, 0.0)
+
+
+class Asked(NamedTuple):
+    """Texts of a batch from ``low`` on: their distinct words and word pairs, which of them each token is, and their levels."""
+
+    batch: pa.RecordBatch
+    low: int
+    first: np.ndarray
+    words: np.ndarray
+    word: np.ndarray
+    pairs: np.ndarray
+    pair: np.ndarray
+    word_level: np.ndarray
+    pair_level: np.ndarray
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch], position: int, held: Filter) -> Iterator[Asked]:
+    """Slices of texts with the levels of their distinct words and pairs."""
+    waiting, size = [], 0
+
+    def answer() -> None:
+        for number, segment in enumerate(held.segments):
+            data = _loaded(segment, len(held.segments) == 1)
+            for one in waiting:
+                _find_levels(W.mix(one.words), one.word_level, held, number, data)
+                _find_levels(one.pairs, one.pair_level, held, number, data)
+            del data
+
+    for batch in batches:
+        for low, data, offsets in W.text_slices(batch.column(position)):
+            hashes, first = tokens(data, offsets)
+            words, word = np.unique(hashes, return_inverse=True)
+            pairs, pair = np.unique(pair_keys(hashes, first), return_inverse=True)
+            waiting.append(Asked(batch, low, first, words, word.astype(np.int32), pairs, pair.astype(np.int32),
+                                 np.zeros(len(words), np.int8), np.zeros(len(pairs), np.int8)))
+            size += len(hashes)
+            if len(held.segments) < 2 or size > ASKED:
+                answer()
+                yield from waiting
+                waiting, size = [], 0
+    if waiting:
+        answer()
+        yield from waiting
+
+
+def score(documents: DataFrame, training: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """``documents`` with token counts, the base score and the model's score (log10 probabilities).
 
     Adds ``n_tokens``, ``n_known`` (tokens that the training texts hold),
     ``train_tokens``, ``base_score`` and ``score``. Null texts are empty: one end
-    token. With no training texts every token is equally unlikely.
+    token. With no training texts every token is equally unlikely. A task holds
+    ``segment_bytes`` of the model at a time.
     """
     spark = documents.sparkSession
     fixed = documents.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     counts = checkpoint(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = counts.where(F.col("n") * COMMON >= total).toPandas().sort_values("word")  # at most COMMON rows
-    shards = 1 << max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    held = build_filter(training, max(total, 1), shards)
-    shared = spark.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), held))
+    held = build_filter(training, max(total, 1), segment_bytes)
+    shared = spark.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
     scale = np.log10(total + 0.1 * (distinct + 1))
-    unseen = max(0.1 / max(total, 1), 0.25 / RARE)
+    unseen = 0.1 / max(total, 1)
     position = fixed.columns.index("text")
     names = fixed.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, exact, held = shared.value
-        for batch in batches:
-            for low, data, offsets in W.text_slices(batch.column(position)):
-                hashes, first = tokens(data, offsets)
-                begin = first[:-1]
-                single, number = np.unique(hashes, return_inverse=True)
-                place = np.minimum(np.searchsorted(words, single.view(np.int64)), max(len(words) - 1, 0))
-                known = words[place] == single.view(np.int64) if len(words) else np.zeros(len(single), bool)
-                base = np.where(known, np.log10(exact[place] + 0.1), 0.0) if len(words) else np.zeros(len(single))
-                share = frequency(W.mix(single), held, shards)
-                before = np.roll(share[number], 1)
-                before[begin] = share[np.searchsorted(single, END)]
-                after = frequency(pair_keys(hashes, first), held, shards)
-                likely = np.minimum(np.divide(after, before, out=np.zeros(len(after)), where=before > 0), 1)
-                chance = (1 - PAIR_WEIGHT) * np.maximum(share[number], unseen) + PAIR_WEIGHT * likely
-                rare = ~known[number]
-                ends = np.cumsum(np.append(0, rare))[first]
-                yield pa.RecordBatch.from_arrays(
-                    [*(column.slice(low, len(begin)) for i, column in enumerate(batch.columns) if i != position),
-                     pa.array(np.diff(first)), pa.array(np.add.reduceat(known[number].astype(np.int64), begin)),
-                     pa.array(np.add.reduceat(base[number], begin)), pa.array(np.add.reduceat(np.log10(chance), begin)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    [*(name for name in names if name != "text"), "n_tokens", "n_common", "common_score", "score", "rare"])
+        words, exact = shared.value
+        for asked in _looked_up(batches, position, held):
+            batch, low, first, single, number = asked[:5]
+            share = frequency(asked.word_level, held.total)
+            begin = first[:-1]
+            place = np.minimum(np.searchsorted(words, single.view(np.int64)), max(len(words) - 1, 0))
+            known = words[place] == single.view(np.int64) if len(words) else np.zeros(len(single), bool)
+            base = np.where(known, np.log10(exact[place] + 0.1), 0.0) if len(words) else np.zeros(len(single))
+            before = np.roll(share[number], 1)
+            before[begin] = share[np.searchsorted(single, END)]
+            after = frequency(asked.pair_level, held.total)[asked.pair]
+            likely = np.minimum(np.divide(after, before, out=np.zeros(len(after)), where=before > 0), 1)
+            chance = (1 - PAIR_WEIGHT) * np.maximum(share[number], unseen) + PAIR_WEIGHT * likely
+            rare = ~known[number]
+            ends = np.cumsum(np.append(0, rare))[first]
+            yield pa.RecordBatch.from_arrays(
+                [*(column.slice(low, len(begin)) for i, column in enumerate(batch.columns) if i != position),
+                 pa.array(np.diff(first)), pa.array(np.add.reduceat(known[number].astype(np.int64), begin)),
+                 pa.array(np.add.reduceat(base[number], begin)), pa.array(np.add.reduceat(np.log10(chance), begin)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(single[number[rare]].view(np.int64)))],
+                [*(name for name in names if name != "text"), "n_tokens", "n_common", "common_score", "score", "rare"])
 
     schema = StructType([*fixed.drop("text").schema, *StructType.fromDDL(
         "n_tokens long, n_common long, common_score double, score double, rare array<long>")])

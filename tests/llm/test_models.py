@@ -31,6 +31,17 @@ def test_scores(spark):
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    common = spark.range(60).selectExpr("id as doc_id", "repeat('a b ', 50000) as text")  # six million tokens
+    training = common.unionByName(spark.createDataFrame([(100, "seldom heard")], "doc_id long, text string"))
+    asked = spark.createDataFrame([(1, "seldom"), (2, "never"), (3, "seldom heard"), (4, "heard seldom")], "doc_id long, text string")
+    whole, parts = ({row.doc_id: row.score for row in ngram_model.score(asked, training, size).collect()}
+                    for size in (ngram_model.SEGMENT_BYTES, 16))
+    assert whole[1] > whole[2] + 0.5
+    assert whole[3] > whole[4] + 0.5
+    assert parts == whole  # also if the model goes to the tasks in many segments
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 32)).astype("float32")
