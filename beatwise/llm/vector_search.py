@@ -3,17 +3,18 @@
 Vectors are dealt into cells around centroids. Within a cell each vector is
 stored as the signs of its randomly rotated offset from the centroid, with two
 correction scalars. A query looks up the packed bits in a table of its own to
-estimate all inner products of a cell, and the known error of the estimate
-bounds each one from both sides: only vectors whose upper bound reaches the
-best lower bounds are compared exactly, in double precision.
+estimate its inner products with the vectors of all cells, and the known error of
+the estimate bounds each one from both sides: only vectors whose upper bound
+reaches the best lower bounds are compared exactly, in double precision.
 
 Equal vectors are searched once and keep their smallest ids, so a vector with
-very many copies costs no more than another. Large cells are split between tasks.
+very many copies costs no more than another. Queries go to every task in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from beatwise.session import checkpoint
 
 SAMPLE = 65_536      # vectors that the centroids are fitted on, at most
 MOST_CELLS = 2048
-PART = 8192          # vectors of a cell searched by one task
+PART = 8192          # vectors searched by one task, at least
+QUERIES = 16_384     # queries sent to the tasks together
 BOUND = 3.0          # width of the error bounds, in deviations of the estimate
 
 
@@ -61,9 +63,9 @@ def encode(vectors: np.ndarray, centres: np.ndarray, turn: np.ndarray) -> tuple[
     return np.packbits(signs, axis=1), length, np.maximum(aligned, 1e-6)
 
 
-def estimate(query: np.ndarray, centre: np.ndarray, codes: np.ndarray, length: np.ndarray, aligned: np.ndarray,
-             turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of a unit query with a cell's vectors, and the half-width of their bounds."""
+def estimate(query: np.ndarray, centres: np.ndarray, cell: np.ndarray, codes: np.ndarray, length: np.ndarray,
+             aligned: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of a unit query with vectors of any cells, and the half-width of their bounds."""
     size = len(query)
     turned = np.zeros(codes.shape[1] * 8)
     turned[:size] = query @ turn
@@ -72,17 +74,16 @@ def estimate(query: np.ndarray, centre: np.ndarray, codes: np.ndarray, length: n
     ones = table[codes, np.arange(codes.shape[1])].sum(axis=1)
     along_code = (2 * ones - turned.sum()) / np.sqrt(size)
     error = np.sqrt(np.maximum(1 - aligned ** 2, 0)) / aligned / np.sqrt(max(size - 1, 1))
-    return query @ centre + length * along_code / aligned, BOUND * length * error + 1e-9
+    return (centres @ query)[cell] + length * along_code / aligned, BOUND * length * error + 1e-9
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 5, probed: float = 0.5) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest found vectors other than itself.
+def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest vectors other than itself.
 
     Both inputs hold ``(vec_id, embedding)``, and every query is one of the
     vectors. Null, zero and non-finite vectors, vectors without an id and those
     of another length than most take no part. Ties go to the smaller id, and
-    rows repeated with the same id and vector count once. ``probed`` is the share of
-    cells, nearest first, that a query searches: more of them find more neighbours.
+    rows repeated with the same id and vector count once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
@@ -96,7 +97,6 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, probed: float = 0
     cells = max(1, min(MOST_CELLS, round(count ** 0.5 / 2)))
     sample = groups.orderBy(F.xxhash64("key"), "key").limit(min(SAMPLE, 64 * cells)).select("embedding").toPandas()
     session = vectors.sparkSession
-    probes = max(1, round(probed * cells))
     centres = (fit_cells(unit(np.array(sample["embedding"].tolist(), float)), cells) if count else np.zeros((1, 1)))
     shared = session.sparkContext.broadcast(centres)
 
@@ -109,50 +109,50 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, probed: float = 0
                 codes, length, aligned = encode(vectors, centres[cell], rotation(vectors.shape[1]))
                 yield batch.assign(cell=cell, code=[code.tobytes() for code in codes], length=length, aligned=aligned)
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centres = shared.value
-        for batch in batches:
-            if len(batch):
-                near = -(unit(np.array(batch["embedding"].tolist(), float)) @ centres.T)
-                nearest = np.argsort(near, axis=1, kind="stable")[:, :probes]
-                yield batch.assign(cell=nearest.tolist())
-
     indexed = checkpoint(groups.select("key", "embedding").mapInPandas(
         deal, "key long, embedding array<float>, cell int, code binary, length double, aligned double"))
-    parts = indexed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     asked = queries.where(usable).select("vec_id", "embedding").distinct().join(
         groups.select("embedding", "key"), "embedding").select(F.col("vec_id").alias("query_id"), "key")
     asked = checkpoint(asked)
-    routed = (groups.join(asked.select("key").distinct(), "key", "left_semi").select("key", "embedding")
-              .mapInPandas(route, "key long, embedding array<float>, cell array<int>")
-              .withColumn("cell", F.explode("cell")).join(F.broadcast(parts), "cell")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
-    stored = indexed.join(F.broadcast(parts), "cell").withColumn(
-        "part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")).drop("parts")
-
-    def compare(key: tuple, mine: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(mine) and len(theirs):
-            raw = np.array(mine["embedding"].tolist(), float)
-            norms = np.linalg.norm(raw, axis=1)
-            ids = mine["key"].to_numpy()
-            codes = np.frombuffer(b"".join(mine["code"]), np.uint8).reshape(len(mine), -1)
-            length, aligned = mine["length"].to_numpy(), mine["aligned"].to_numpy()
-            centre, turn = shared.value[key[0]], rotation(raw.shape[1])
-            for query_key, query in zip(theirs["key"], theirs["embedding"]):
-                query = np.asarray(query, float)
-                norm = np.linalg.norm(query)
-                middle, width = estimate(query / norm, centre, codes, length, aligned, turn)
-                low = middle - width
-                least = np.partition(low, -(k + 1))[-(k + 1)] if len(low) > k + 1 else -np.inf
-                chosen = np.flatnonzero(middle + width >= least)
-                score = (raw[chosen] * query).sum(axis=1) / (norms[chosen] * norm)
-                best = np.lexsort((ids[chosen], -score))[:k + 1]
-                found.append(pd.DataFrame({"key": query_key, "near": ids[chosen[best]], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"key": [], "near": [], "score": []})
-
-    near = (stored.groupBy("cell", "part").cogroup(routed.groupBy("cell", "part"))
-            .applyInPandas(compare, "key long, near long, score double"))
+    wanted = checkpoint(groups.join(asked.select("key").distinct(), "key", "left_semi").select("key", "embedding"))
+    blocks = max(1, -(-wanted.count() // QUERIES))
+
+    def searched(block: int) -> DataFrame:
+        """The nearest vectors that each task finds for a block of queries."""
+        own = wanted.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).toPandas()
+        sent = session.sparkContext.broadcast((own["key"].to_numpy(np.int64), np.array(own["embedding"].tolist(), np.float32)))
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            centres, (keys, asking) = shared.value, sent.value
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(keys)  # of each query so far
+            for batch in batches:
+                if not len(batch):
+                    continue
+                raw = np.array(batch["embedding"].tolist(), float)
+                norms = np.linalg.norm(raw, axis=1)
+                ids, cell = batch["key"].to_numpy(), batch["cell"].to_numpy()
+                codes = np.frombuffer(b"".join(batch["code"]), np.uint8).reshape(len(batch), -1)
+                length, aligned, turn = batch["length"].to_numpy(), batch["aligned"].to_numpy(), rotation(raw.shape[1])
+                for i, query in enumerate(asking.astype(float)):
+                    norm = np.linalg.norm(query)
+                    middle, width = estimate(query / norm, centres, cell, codes, length, aligned, turn)
+                    near, score = best[i]
+                    least = score[k] if len(score) > k else -np.inf
+                    if len(middle) > k:
+                        least = max(least, np.partition(middle - width, -(k + 1))[-(k + 1)])
+                    chosen = np.flatnonzero(middle + width >= least)
+                    near = np.append(near, ids[chosen])
+                    score = np.append(score, (raw[chosen] * query).sum(axis=1) / (norms[chosen] * norm))
+                    order = np.lexsort((near, -score))[:k + 1]
+                    best[i] = near[order], score[order]
+            if best:
+                yield pd.DataFrame({"key": np.repeat(keys, [len(near) for near, _ in best]),
+                                    "near": np.concatenate([near for near, _ in best]),
+                                    "score": np.concatenate([score for _, score in best])})
+
+        return indexed.coalesce(max(1, -(-count // PART))).mapInPandas(compare, "key long, near long, score double")
+
+    near = reduce(DataFrame.unionByName, map(searched, range(blocks)))
     best = Window.partitionBy("key").orderBy(F.desc("score"), "near")
     near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     named = near.join(groups.select(F.col("key").alias("near"), "ids"), "near").select(

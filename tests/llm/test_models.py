@@ -60,10 +60,18 @@ def test_nearest_vectors(spark):
         assert own["rank"].tolist() == [1, 2, 3, 4, 5]
         assert np.allclose(own["score"], score[own["vec_id"]])
         hits += len(set(best) & set(own["vec_id"]))
-    assert hits >= 0.9 * 5 * 60
+    assert hits >= 0.99 * 5 * 60
     assert set(found["query_id"]) == set(range(0, 3000, 50))
 
 
+def test_neighbours_in_other_cells(spark):
+    rng = np.random.default_rng(8)
+    ends = np.repeat(np.eye(16)[:2], [3, 9], axis=0) + rng.normal(0, 0.05, (12, 16))  # a small group far from a larger one
+    frame = spark.createDataFrame([(i, end.tolist()) for i, end in enumerate(ends)], "vec_id long, embedding array<float>")
+    found = vector_search.search(frame, frame).groupBy("query_id").count().collect()
+    assert {row.query_id: row["count"] for row in found} == dict.fromkeys(range(12), 5)
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert vector_search.search(empty, empty).count() == 0
