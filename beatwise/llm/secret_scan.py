@@ -4,9 +4,9 @@ Three kinds are searched: assignments of a password, token or key, access key
 ids, and long hexadecimal keys. A text is then unwrapped: parts with percent
 escapes, Unicode escapes, base64 or compressed data become texts of their own
 on a worklist, which are searched and unwrapped in turn until nothing new comes
-up. A layer seen before in the same text is not entered again, so layers that
-contain each other end. Every character of a layer remembers the stretch of
-the original text it came from, and findings are reported in those terms.
+up. A layer is entered once for each place it stands at, so repeated secrets are
+all found and layers that contain themselves end. Every character of a layer
+remembers the stretch of the original text it came from, and findings are reported in those terms.
 """
 
 from __future__ import annotations
@@ -144,11 +144,12 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """``(openly written secrets, all secrets)``, each ordered by start and kind."""
     plain = find_plain(text)
-    found, seen, work = set(plain), {text}, [Layer(text, None, None)]
+    found, seen, work = set(plain), set(), [Layer(text, None, None)]
     while work:
         for layer in unwrap(work.pop()):
-            if layer.text not in seen:
-                seen.add(layer.text)
+            place = (*layer.origin(0, len(layer.text)), layer.text)
+            if place not in seen:
+                seen.add(place)
                 work.append(layer)
                 for span in find_plain(layer.text):
                     start, end = layer.origin(span.start, span.end)

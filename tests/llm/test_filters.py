@@ -38,6 +38,12 @@ def test_secrets_in_nested_layers(spark):
         (1, "[secret]", 8), (2, "nothing here", 12), (3, None, 0)]
 
 
+def test_repeated_encoded_secrets():
+    layer = base64.b64encode(b"password = hunter2hunter2").decode()
+    text = f"first {layer} then {layer} end"
+    assert secret_scan.masked(text, "*") == "first * then * end"
+
+
 def test_plain_secret_rules():
     text = "token=abc token: 'abcdef' AKIAABC AKIA" + "Z" * 16 + " " + "0a" * 12 + " " + "0a" * 11
     assert [(secret_scan.KINDS[span.kind], text[span.start:span.end]) for span in secret_scan.find_plain(text)] == [
