@@ -1,12 +1,13 @@
 """Secrets in texts, also inside encoded layers.
 
 Three kinds are searched: assignments of a password, token or key, access key
-ids, and long hexadecimal keys. A text is then unwrapped: parts with percent
-escapes, Unicode escapes, base64 or compressed data become texts of their own
-on a worklist, which are searched and unwrapped in turn until nothing new comes
-up. A layer is entered once for each place it stands at, so repeated secrets are
-all found and layers that contain themselves end. Every character of a layer
-remembers the stretch of the original text it came from, and findings are reported in those terms.
+ids, and long hexadecimal keys. A text is then unwrapped: stretches with percent
+or Unicode escapes, base64 and compressed data become texts of their own on a
+worklist, which are searched and unwrapped in turn until nothing new comes up.
+Every character of a layer remembers the stretch of the original text it came
+from, and findings are reported in those terms. A layer is entered once for each
+place it stands at, so repeated secrets are all found and layers that contain
+themselves end.
 """
 
 from __future__ import annotations
@@ -33,10 +34,9 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-ESCAPED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
-ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+# Escapes are decoded together over whole stretches of characters that a secret or an encoded layer can hold.
+STRETCH = re.compile(r"""[A-Za-z0-9+/_.=:"'%\\\s-]+""", re.A)
+ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 # What a text must hold to contain a secret or an encoded layer, for a first pass over whole batches.
@@ -92,35 +92,36 @@ def _readable(data: bytes) -> str | None:
     return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def _replaced(layer: Layer, match: re.Match, pattern: re.Pattern, decode) -> Layer:
-    """The matched part with every piece that ``pattern`` finds decoded, the rest as it is."""
+def _unescaped(layer: Layer, match: re.Match) -> Layer:
+    """The matched stretch with its escapes decoded, the rest as it is."""
     text, starts, ends, at = [], [], [], match.start()
-    for piece in [*pattern.finditer(layer.text, match.start(), match.end()), None]:
-        until = piece.start() if piece else match.end()
-        for i in range(at, until):
-            low, high = layer.origin(i, i + 1)
-            text.append(layer.text[i])
+
+    def add(decoded: str, start: int, width: int, step: int) -> None:
+        text.append(decoded)
+        for i in range(len(decoded)):
+            low, high = layer.origin(start + step * i, start + step * i + width)
             starts.append(low)
             ends.append(high)
-        if piece:
-            low, high = layer.origin(piece.start(), piece.end())
-            decoded = decode(piece)
-            text.append(decoded)
-            width = 3 if pattern is PERCENT_RUN and len(decoded) * 3 == len(piece[0]) else 0
-            for i in range(len(decoded)):  # one escape per character, or the whole run for each
-                one = layer.origin(piece.start() + width * i, piece.start() + width * (i + 1)) if width else (low, high)
-                starts.append(one[0])
-                ends.append(one[1])
-            at = piece.end()
+
+    for piece in ESCAPE.finditer(layer.text, match.start(), match.end()):
+        add(layer.text[at:piece.start()], at, 1, 1)
+        at, size = piece.end(), len(piece[0])
+        if piece[1]:
+            decoded = unquote_to_bytes(piece[1]).decode(errors="replace")
+            single = len(decoded) * 3 == size  # one escape per character, or the whole run for each
+            add(decoded, piece.start(), 3 if single else size, 3 if single else 0)
+        else:
+            add(chr(int(piece[2] or piece[3], 16)), piece.start(), size, 0)
+    add(layer.text[at:match.end()], at, 1, 1)
     return Layer("".join(text), starts, ends)
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The texts encoded in a layer, one level deep."""
-    for match in PERCENT.finditer(layer.text) if "%" in layer.text else ():
-        yield _replaced(layer, match, PERCENT_RUN, lambda run: unquote_to_bytes(run[0]).decode(errors="replace"))
-    for match in ESCAPED.finditer(layer.text) if "\\" in layer.text else ():
-        yield _replaced(layer, match, ESCAPE, lambda one: chr(int(one[1] or one[2], 16)))
+    if "%" in layer.text or "\\" in layer.text:
+        for match in STRETCH.finditer(layer.text):
+            if ESCAPE.search(layer.text, match.start(), match.end()):
+                yield _unescaped(layer, match)
     for match in BASE64.finditer(layer.text):
         digits = match[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:

@@ -44,6 +44,13 @@ def test_repeated_encoded_secrets():
     assert secret_scan.masked(text, "*") == "first * then * end"
 
 
+@pytest.mark.parametrize("text, secret", [
+    (r'"\u0070assword": "hunter22"', r'\u0070assword": "hunter22'), (r"password: \u0068unter22", r"password: \u0068unter22"),
+    ("password%3A hunter22", "password%3A hunter22"), (r"é, p%61ssword = \x68unter22, ü", r"p%61ssword = \x68unter22")])
+def test_secrets_with_single_escapes(text, secret):
+    assert [text[span.start:span.end] for span in secret_scan.find_secrets(text)[1]] == [secret]
+
+
 def test_plain_secret_rules():
     text = "token=abc token: 'abcdef' AKIAABC AKIA" + "Z" * 16 + " " + "0a" * 12 + " " + "0a" * 11
     assert [(secret_scan.KINDS[span.kind], text[span.start:span.end]) for span in secret_scan.find_plain(text)] == [
