@@ -38,6 +38,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 STRETCH = re.compile(r"""[A-Za-z0-9+/_.=:"'%\\\s-]+""", re.A)
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 
 # What a text must hold to contain a secret or an encoded layer, for a first pass over whole batches.
 SUSPICIOUS = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
@@ -73,17 +74,27 @@ def find_plain(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _decompressed(data: bytes) -> bytes | None:
-    for magic, opened in ((b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress), (b"\xfd7zXZ", lzma.decompress),
+def _opened(data: bytes) -> bytes | None:
+    """Compressed data without its compression; None if it is none or damaged."""
+    for magic, opener in ((b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress), (b"\xfd7zXZ", lzma.decompress),
                           (b"x", zlib.decompress)):
         if data.startswith(magic):
             try:
-                return opened(data)
+                return opener(data)
             except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
                 return None
     return None
 
 
+def _decompressed(data: bytes) -> bytes:
+    """``data`` after all its compressions are undone; data that contains itself is opened once."""
+    seen = set()
+    while data not in seen and (opened := _opened(data)) is not None:
+        seen.add(data)
+        data = opened
+    return data
+
+
 def _readable(data: bytes) -> str | None:
     try:
         text = data.decode()
@@ -116,30 +127,54 @@ def _unescaped(layer: Layer, match: re.Match) -> Layer:
     return Layer("".join(text), starts, ends)
 
 
+def _blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Where base64 data can stand: single lines, and lines of one width with or without a last one that may be shorter."""
+    until = 0
+    for match in BASE64.finditer(text):
+        yield [match.span()]
+        width = match.end() - match.start()
+        if match.start() < until or width % 4:
+            continue
+        lines, full = [match.span()], True
+        while full and (line := NEXT_LINE.match(text, lines[-1][1])) and len(line[1]) <= width:
+            lines.append(line.span(1))
+            full = len(line[1]) == width and not line[1].endswith("=")
+        if len(lines) > 1:
+            until = lines[-1][1]
+            yield lines
+            if len(lines) > 2:
+                yield lines[:-1]
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+    """The text that base64 digits on these lines stand for, if it is readable."""
+    digits = "".join(layer.text[start:end] for start, end in lines)
+    known = digits.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(known + "=" * (-len(known) % 4))
+    except binascii.Error:
+        return None
+    opened = _decompressed(data)
+    text = _readable(opened)
+    if text is None:
+        return None
+    if opened is not data or not text.isascii():
+        low, high = layer.origin(lines[0][0], lines[-1][1])
+        return Layer(text, [low] * len(text), [high] * len(text))
+    places = [i for start, end in lines for i in range(start, end)]  # three characters from every four digits
+    groups = [layer.origin(places[i], places[min(i + 4, len(places)) - 1] + 1) for i in range(0, len(places), 4)]
+    return Layer(text, [groups[i // 3][0] for i in range(len(text))], [groups[i // 3][1] for i in range(len(text))])
+
+
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The texts encoded in a layer, one level deep."""
     if "%" in layer.text or "\\" in layer.text:
         for match in STRETCH.finditer(layer.text):
             if ESCAPE.search(layer.text, match.start(), match.end()):
                 yield _unescaped(layer, match)
-    for match in BASE64.finditer(layer.text):
-        digits = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-        except binascii.Error:
-            continue
-        opened = _decompressed(data)
-        text = _readable(data if opened is None else opened)
-        if text is None:
-            continue
-        low, high = layer.origin(match.start(), match.end())
-        if opened is not None or not text.isascii():
-            yield Layer(text, [low] * len(text), [high] * len(text))
-        else:  # three characters from every four digits
-            groups = [layer.origin(match.start() + i, min(match.start() + i + 4, match.end()))
-                      for i in range(0, len(match[0]), 4)]
-            yield Layer(text, [groups[i // 3][0] for i in range(len(text))],
-                        [groups[i // 3][1] for i in range(len(text))])
+    for lines in _blocks(layer.text):
+        if (decoded := _decoded(layer, lines)) is not None:
+            yield decoded
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

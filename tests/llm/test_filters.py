@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import zlib
 from urllib.parse import quote
 
 import numpy as np
@@ -51,6 +53,16 @@ def test_secrets_with_single_escapes(text, secret):
     assert [text[span.start:span.end] for span in secret_scan.find_secrets(text)[1]] == [secret]
 
 
+def test_secrets_compressed_twice_and_in_wrapped_lines():
+    secret = b"password = hunter2hunter2"
+    for data in (gzip.compress(gzip.compress(secret)), bz2.compress(zlib.compress(secret)), secret * 3 + b" " + secret,
+                 gzip.compress(secret + bytes(range(48, 123)))):
+        whole = base64.b64encode(data).decode()
+        for width in (len(whole), 64, 20):
+            lines = "\n".join(whole[i:i + width] for i in range(0, len(whole), width))
+            assert secret_scan.find_secrets(f"key:\n{lines}\nand more")[1], (data, width)
+
+
 def test_plain_secret_rules():
     text = "token=abc token: 'abcdef' AKIAABC AKIA" + "Z" * 16 + " " + "0a" * 12 + " " + "0a" * 11
     assert [(secret_scan.KINDS[span.kind], text[span.start:span.end]) for span in secret_scan.find_plain(text)] == [
