@@ -267,10 +267,13 @@ def _written(spans: str):
         ":", F.get(names, span["kind"]), span["start"], span["end"])), ",")
 
 
+def _count(kind: int):
+    return F.size(F.filter("plain_secrets", lambda span: span["kind"] == kind)).cast("long")
+
+
 def scan_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The secrets of every document: counts per kind, a digest of the open ones, and all spans."""
     found = scan(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("plain_secrets", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [_count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_written("plain_secrets"), 256).alias("base_sha256"),
                         _written("secrets").alias("spans"))
