@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.functions.categories import CURRENT, DRUGS, WEAPONS
-from beatwise.functions.columns import in_set, year_prefix
+from beatwise.functions.categories import CURRENT, DRUGS, FIRST_MONTH, LAST_MONTH, WEAPONS
+from beatwise.functions.columns import in_set, month_index, month_valid, year_prefix
 from beatwise.operators.relational import fill_nulls
+from beatwise.operators.spatial import nearest_neighbour
 from beatwise.operators.statistics import assemble_features, correlation_matrix, least_squares
+from beatwise.session import checkpoint
 
 
 def area_pairs(incidents: DataFrame, set_a: Sequence[str] = WEAPONS, set_b: Sequence[str] = DRUGS,
@@ -64,6 +66,68 @@ def weapons_drugs_regression(pairs: DataFrame) -> DataFrame:
     return fit.select(F.col("points").alias("pairs"), "slope", "intercept", "r2")
 
 
+def weapons_near_drugs(incidents: DataFrame, within_km: float = 0.5) -> DataFrame:
+    """Per year, the share of weapons incidents, and of all others but drug offences, with a drug offence near by.
+
+    Near is a place at most ``within_km`` away in the same month. Incidents are
+    first counted by month and place, so a busy place is looked up once a month,
+    and one with a drug offence of its own not at all.
+    """
+    finite = (F.abs("longitude") < float("inf")) & (F.abs("latitude") < float("inf"))
+    weapons, drugs = (F.coalesce(in_set("crime_type", names), F.lit(False)) for names in (WEAPONS, DRUGS))
+    place = ["month", "longitude", "latitude"]
+    places = checkpoint(incidents.where(F.col("month").isNotNull() & finite).groupBy(*place).agg(
+        F.count_if(weapons).alias("weapons"), F.count_if(~weapons & ~drugs).alias("other"), F.count_if(drugs).alias("drugs")))
+    apart = places.where("drugs = 0")
+    found = nearest_neighbour(apart, places.where("drugs > 0").withColumn("found", F.lit(True)), cand_key="found",
+                              by=["month"], within_km=within_km)
+    near = (places.where("drugs > 0").withColumn("found", F.lit(True))
+            .unionByName(apart.join(found.drop("distance_km"), place)))
+    groups = F.inline(F.array(*[F.struct(F.lit(name).alias("group"), F.col(name).alias("n")) for name in ("weapons", "other")]))
+    counts = near.select(year_prefix("month").alias("year"), "found", groups).where("n > 0").groupBy("year", "group").agg(
+        F.sum("n").alias("incidents"), F.sum(F.when(F.col("found"), F.col("n")).otherwise(0)).alias("near"))
+    return counts.withColumn("share", F.col("near") / F.col("incidents"))
+
+
+def drugs_weapons_lead_lag(incidents: DataFrame, most: int = 12, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+    """Do an area's unusual weapons months follow its unusual drugs months? One correlation per lag in months.
+
+    A month is unusual by how far its count is from the one expected from the
+    area's and the month's totals; areas have incidents of both kinds. At a positive
+    lag the drug offences come first. Each area becomes one row with a value per month. Only
+    the monthly totals of all areas pass through the driver.
+    """
+    start, end = (int(month[:4]) * 12 + int(month[5:]) - 1 for month in (first, last))
+    kinds, months = {"weapons": WEAPONS, "drugs": DRUGS}, end - start + 1
+    rows = incidents.where(F.col("lsoa_code").isNotNull() & in_set("crime_type", [*WEAPONS, *DRUGS])
+                           & month_valid("month") & F.col("month").between(first, last))
+    counts = rows.groupBy("lsoa_code", (month_index("month") - start).alias("m")).agg(
+        *[F.count_if(in_set("crime_type", names)).alias(kind) for kind, names in kinds.items()])
+    held = F.map_from_entries(F.collect_list(F.struct("m", F.struct(*kinds)))).alias("held")
+    areas = checkpoint(counts.groupBy("lsoa_code").agg(held, *[F.sum(kind).alias(f"all_{kind}") for kind in kinds])
+                       .where("all_weapons > 0 and all_drugs > 0"))
+    totals = {row.m: row for row in areas.select(F.explode("held").alias("m", "n")).groupBy("m").agg(
+        *[F.sum(f"n.{kind}").alias(kind) for kind in kinds]).collect()}
+
+    def excess(kind: str) -> Column:
+        grand = sum(row[kind] for row in totals.values()) or 1
+        shares = F.array(*[F.lit(totals[m][kind] / grand if m in totals else 0.0) for m in range(months)])
+        return F.transform(shares, lambda share, m: F.coalesce(F.try_element_at("held", m)[kind], F.lit(0))
+                           - share * F.col(f"all_{kind}")).alias(kind)
+
+    def product(one: str, two: str, lag: int = 0) -> Column:
+        """Sum over all areas and months of ``one`` times ``two``, taken ``lag`` months earlier."""
+        pairs = F.zip_with(F.slice(one, 1 + max(lag, 0), months - abs(lag)), F.slice(two, 1 + max(-lag, 0), months - abs(lag)),
+                           lambda x, y: x * y)
+        return F.coalesce(F.sum(F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)), F.lit(0.0))
+
+    lags = range(-most, most + 1)
+    sums = areas.select(*map(excess, kinds)).agg(
+        F.sqrt(product("weapons", "weapons") * product("drugs", "drugs")).alias("scale"),
+        F.array(*[F.struct(F.lit(lag).alias("lag"), product("weapons", "drugs", lag).alias("sum")) for lag in lags]).alias("lags"))
+    return sums.select("scale", F.inline("lags")).select("lag", F.try_divide("sum", "scale").alias("coefficient"))
+
+
 def category_correlation_matrix(incidents: DataFrame,
                                 categories: Sequence[str] = CURRENT) -> DataFrame:
     """Correlation of per-area counts between every pair of categories, zeros included.
@@ -188,3 +252,39 @@ UNION ALL
 SELECT 'spearman', col_x, col_y,
        CAST(CASE WHEN col_x = col_y THEN 1.0 ELSE spearman END AS DOUBLE) FROM pairs
 """
+
+_DISTANCE_KM = """2 * 6371.0088 * asin(least(1.0, sqrt(
+    pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2) + cos(radians(a.latitude)) * cos(radians(b.latitude))
+      * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2))))"""
+
+WEAPONS_NEAR_DRUGS_SQL = f"""
+WITH a AS (
+  SELECT month, longitude, latitude, count(*) AS n,
+         CASE WHEN crime_type IN {WEAPONS} THEN 'weapons' ELSE 'other' END AS "group"
+  FROM incidents WHERE month IS NOT NULL AND isfinite(longitude) AND isfinite(latitude)
+    AND crime_type IS DISTINCT FROM 'Drugs' GROUP BY ALL),
+b AS (SELECT DISTINCT month, longitude, latitude FROM incidents
+      WHERE crime_type = 'Drugs' AND isfinite(longitude) AND isfinite(latitude)),
+m AS (SELECT *, EXISTS (SELECT 1 FROM b WHERE b.month = a.month AND {_DISTANCE_KM} <= 0.5) AS near FROM a)
+SELECT substr(month, 1, 4) AS year, "group", CAST(sum(n) AS BIGINT) AS incidents,
+       CAST(coalesce(sum(n) FILTER (WHERE near), 0) AS BIGINT) AS near,
+       coalesce(sum(n) FILTER (WHERE near), 0) / sum(n) AS share
+FROM m GROUP BY 1, 2
+"""
+
+DRUGS_WEAPONS_LEAD_LAG_SQL = f"""
+WITH r AS (SELECT lsoa_code, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m,
+                  crime_type = 'Drugs' AS drugs
+           FROM incidents WHERE lsoa_code IS NOT NULL AND crime_type IN {(*WEAPONS, *DRUGS)}
+             AND regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])') AND month BETWEEN '2010-12' AND '2018-09'),
+k AS (SELECT lsoa_code FROM r GROUP BY 1 HAVING count(*) FILTER (WHERE drugs) > 0 AND count(*) FILTER (WHERE NOT drugs) > 0),
+g AS (SELECT lsoa_code, m FROM k, (SELECT unnest(range(24132, 24226)) AS m)),
+n AS (SELECT g.lsoa_code, g.m, count(*) FILTER (WHERE drugs) AS d, count(*) FILTER (WHERE NOT drugs) AS w
+      FROM g LEFT JOIN r ON g.lsoa_code = r.lsoa_code AND g.m = r.m GROUP BY 1, 2),
+e AS (SELECT lsoa_code, m,
+             d - sum(d) OVER a * sum(d) OVER b / sum(d) OVER () AS d, w - sum(w) OVER a * sum(w) OVER b / sum(w) OVER () AS w
+      FROM n WINDOW a AS (PARTITION BY lsoa_code), b AS (PARTITION BY m))
+SELECT l.lag, (SELECT sum(x.w * y.d) FROM e AS x JOIN e AS y ON x.lsoa_code = y.lsoa_code AND x.m - l.lag = y.m)
+              / (SELECT nullif(sqrt(sum(w * w) * sum(d * d)), 0) FROM e) AS coefficient
+FROM (SELECT CAST(unnest(range(-12, 13)) AS INTEGER) AS lag) AS l
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import INCIDENT_HEADER_CRIME_ID
-from beatwise.functions.columns import month_index, month_valid
+from beatwise.functions.columns import month_index, month_text, month_valid
 from beatwise.operators.relational import count_by_keys, join_left
 from beatwise.sources.schemas import INCIDENT_COLUMNS
 
@@ -91,6 +91,42 @@ def crime_months(incidents: DataFrame) -> DataFrame:
         "crime_id", F.col("_lo").alias("crime_month"))
 
 
+def investigation_backlog(incidents: DataFrame, outcomes: DataFrame, open_type: str = "Under investigation"
+                          ) -> DataFrame:
+    """Crimes opened, closed and still open at the end of each month, per force.
+
+    A crime opens in the month of its incident and closes in the earliest month
+    of an outcome other than ``open_type``, though not before it opens. Only ids
+    whose incident rows agree on a valid month and a force count. Each force's months run without
+    a gap from its first opening to the last event of any force.
+    """
+    rows = incidents.where(F.col("crime_id") != INCIDENT_HEADER_CRIME_ID)
+    opened = rows.groupBy("crime_id").agg(
+        F.bool_and(month_valid("month") & F.col("falls_within").isNotNull()).alias("_valid"),
+        *[f(c).alias(f"_{name}_{c}") for c in ("month", "falls_within") for name, f in (("lo", F.min), ("hi", F.max))])
+    opened = opened.where("_valid and _lo_month = _hi_month and _lo_falls_within = _hi_falls_within").select(
+        "crime_id", F.col("_lo_falls_within").alias("falls_within"), month_index("_lo_month").alias("_opened"))
+    closed = valid_outcomes(outcomes).where(F.col("outcome_type") != open_type).groupBy("crime_id").agg(
+        F.min(month_index("month")).alias("_closed"))
+    crimes = join_left(opened, closed, "crime_id")
+    closing = F.greatest("_opened", "_closed")
+    events = F.explode(F.array(
+        F.struct(F.col("_opened").alias("m"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.when(F.col("_closed").isNotNull(), F.struct(closing.alias("m"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))))
+    counts = (crimes.select("falls_within", events.alias("_e")).where("_e is not null").groupBy("falls_within", "_e.m")
+              .agg(F.sum("_e.opened").alias("opened"), F.sum("_e.closed").alias("closed")))
+    # From here on there is one row per force and month with an event, then one per force.
+    months = F.map_from_entries(F.collect_list(F.struct("m", F.struct("opened", "closed"))))
+    forces = counts.groupBy("falls_within").agg(F.min("m").alias("_first"), F.max("m").alias("_last"), months.alias("_months"))
+    last = F.max("_last").over(Window.partitionBy(F.lit(0)))
+    calendar = forces.withColumn("_end", last).select("falls_within", "_months", F.explode(F.sequence("_first", "_end")).alias("_m"))
+    happened = F.try_element_at("_months", F.col("_m"))
+    monthly = calendar.select("falls_within", "_m", *[F.coalesce(happened[c], F.lit(0)).alias(c) for c in ("opened", "closed")])
+    so_far = Window.partitionBy("falls_within").orderBy("_m")
+    return monthly.select("falls_within", month_text("_m").alias("month"), "opened", "closed",
+                          F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("still_open"))
+
+
 def outcome_lag_distribution(outcomes: DataFrame, incidents: DataFrame) -> DataFrame:
     """How many outcome rows are recorded each number of months after their crime."""
     rows = outcomes.where((F.col("crime_id") != INCIDENT_HEADER_CRIME_ID) & month_valid("month"))
@@ -202,3 +238,25 @@ FROM (SELECT DISTINCT crime_id, month, outcome_type FROM outcomes
       WHERE {_VALID} AND outcome_type IS NOT NULL)
 GROUP BY 1
 """
+
+INVESTIGATION_BACKLOG_SQL = f"""
+WITH c AS (
+  SELECT crime_id, min(falls_within) AS falls_within, min(month) AS opened FROM incidents
+  WHERE crime_id IS NOT NULL AND crime_id <> 'Crime ID' GROUP BY 1
+  HAVING bool_and(coalesce(regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])'), false))
+     AND count(falls_within) = count(*) AND min(month) = max(month) AND min(falls_within) = max(falls_within)),
+o AS (SELECT crime_id, min(month) AS month FROM outcomes
+      WHERE {_VALID} AND outcome_type <> 'Under investigation' GROUP BY 1),
+e AS (SELECT c.*, CASE WHEN o.month IS NOT NULL THEN greatest(o.month, c.opened) END AS closed
+      FROM c LEFT JOIN o ON c.crime_id = o.crime_id),
+cal AS (
+  SELECT falls_within, strftime(unnest(generate_series(
+           CAST(min(opened) || '-01' AS DATE),
+           CAST((SELECT greatest(max(opened), max(closed)) FROM e) || '-01' AS DATE), INTERVAL 1 MONTH)), '%Y-%m') AS month
+  FROM e GROUP BY 1)
+SELECT cal.falls_within, cal.month,
+       count(*) FILTER (WHERE e.opened = cal.month) AS opened,
+       count(*) FILTER (WHERE e.closed = cal.month) AS closed,
+       count(*) FILTER (WHERE e.opened <= cal.month AND (e.closed IS NULL OR e.closed > cal.month)) AS still_open
+FROM cal JOIN e ON cal.falls_within = e.falls_within GROUP BY 1, 2
+"""

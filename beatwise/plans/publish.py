@@ -7,8 +7,6 @@ under their final names only when complete.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,6 +16,7 @@ from beatwise.functions.columns import in_set, month_index, year_prefix
 from beatwise.operators.relational import fill_nulls, lookup_join
 from beatwise.plans import association, outcomes, quality, rates, trends
 from beatwise.session import checkpoint
+from beatwise.sources import releases
 from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from beatwise.sources.writers import (replace_partitions, replace_routed_tables, replace_table,
                                       table_exists)
@@ -68,17 +67,18 @@ def claims_results(incidents: DataFrame, postcodes: DataFrame) -> dict[str, Data
 def claims_report(incidents: DataFrame, postcodes: DataFrame, out_dir: str) -> DataFrame:
     """Write the four claim results as tables under ``out_dir``: ``(result, rows)``.
 
-    Each table is written completely under a staging name, then renamed into
-    place, replacing the previous run's table; rerunning on the same inputs
-    gives identical tables.
+    The tables are written into a new folder and released together
+    (:mod:`beatwise.sources.releases`), so a run that fails leaves all of the previous run's
+    tables in place. Rerunning on the same inputs gives identical tables. Read them with
+    :func:`beatwise.sources.releases.read_released`.
     """
     spark = incidents.sparkSession
-    run_id = uuid.uuid4().hex[:12]
-    written = []
+    record, run, written = releases.latest(spark, out_dir), releases.new_run(out_dir), []
     for name, df in claims_results(incidents, postcodes).items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        replace_table(df, path, run_id=run_id)
-        written.append((name, spark.read.parquet(path).count()))
+        df.write.parquet(f"{run}/{name}")
+        record[name] = f"{run}/{name}"
+        written.append((name, spark.read.parquet(record[name]).count()))
+    releases.release(spark, out_dir, record)
     return spark.createDataFrame(written, "result string, rows bigint")
 
 
@@ -125,7 +125,7 @@ def write_quarantine(incidents: DataFrame, clean_path: str, quarantine_path: str
     replace_routed_tables(routed, "_route", {"clean": clean_path, "quarantine": quarantine_path})
 
 
-_APPLIED_SCHEMA = StructType([StructField("crime_id", StringType()),
+APPLIED_SCHEMA = StructType([StructField("crime_id", StringType()),
                               StructField("month", StringType()),
                               StructField("outcome_type", StringType())])
 # Partition column of the refreshed incidents table; null and empty months share one partition.
@@ -151,16 +151,12 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
     """
     months_path = f"{incidents_path.rstrip('/')}_months"
     month = F.nullif(F.col("month"), F.lit("")).alias(_MONTH_PARTITION)
-    batch = outcomes.latest_outcomes(outcome_batch).select("crime_id", "month", "outcome_type")
+    batch = outcomes.latest_outcomes(outcome_batch)
     if table_exists(spark, applied_path):
-        applied = _latest_applied(spark.read.schema(_APPLIED_SCHEMA).parquet(applied_path))
+        applied = latest_applied(spark.read.schema(APPLIED_SCHEMA).parquet(applied_path))
     else:
-        applied = spark.createDataFrame([], _APPLIED_SCHEMA)
-    known = applied.select("crime_id", F.col("month").alias("_month"), F.col("outcome_type").alias("_type"))
-    news = checkpoint(batch.join(known, "crime_id", "left").where(
-        F.col("_month").isNull() | (F.col("month") > F.col("_month"))
-        | ((F.col("month") == F.col("_month")) & (F.col("outcome_type") < F.col("_type"))))
-        .select(*batch.columns))
+        applied = spark.createDataFrame([], APPLIED_SCHEMA)
+    news = checkpoint(newer_outcomes(batch, applied))
 
     # The hash passes over nulls, so which columns are null is hashed as well.
     digest = F.xxhash64(*INCIDENT_COLUMNS, *(F.col(c).isNull() for c in INCIDENT_COLUMNS))
@@ -175,7 +171,7 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
         touched = checkpoint(named.unionByName(changed.select(_MONTH_PARTITION)).distinct()
                              .withColumnRenamed(_MONTH_PARTITION, "_touched"))
         rows = rows.join(touched, F.nullif(F.col("month"), F.lit("")).eqNullSafe(F.col("_touched")), "left_semi")
-    latest = _latest_applied(applied.unionByName(news)).select("crime_id", "outcome_type")
+    latest = latest_applied(applied.unionByName(news)).select("crime_id", "outcome_type")
     refreshed = outcomes.outcome_upsert(rows, latest).select("*", month)
     if exists:
         replace_partitions(refreshed, incidents_path, _MONTH_PARTITION)
@@ -186,7 +182,19 @@ def upsert_outcomes(spark: SparkSession, incidents_path: str, applied_path: str,
     return read_incidents_table(spark, incidents_path)
 
 
-def _latest_applied(applied: DataFrame) -> DataFrame:
+def newer_outcomes(batch: DataFrame, applied: DataFrame) -> DataFrame:
+    """Outcomes of a batch that are later than the crime's applied one, or of the same month and a smaller type.
+
+    Both inputs hold one row per crime.
+    """
+    known = applied.select("crime_id", F.col("month").alias("_month"), F.col("outcome_type").alias("_type"))
+    return batch.join(known, "crime_id", "left").where(
+        F.col("_month").isNull() | (F.col("month") > F.col("_month"))
+        | ((F.col("month") == F.col("_month")) & (F.col("outcome_type") < F.col("_type")))).select(
+        *APPLIED_SCHEMA.fieldNames())
+
+
+def latest_applied(applied: DataFrame) -> DataFrame:
     """One row per crime: its latest month and the smallest type of that month."""
     newest = F.struct((-month_index("month")).alias("_k"), "month", "outcome_type")
     return applied.groupBy("crime_id").agg(F.min(newest).alias("_m")).select(

@@ -174,6 +174,16 @@ def weapons_drugs_regression(spark: SparkSession, folder: str) -> DataFrame:
     return association.weapons_drugs_regression(area_weapons_drugs_pairs(spark, folder))
 
 
+def weapons_near_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the share of weapons and of other incidents with a drug offence near by in the same month."""
+    return association.weapons_near_drugs(_t(spark, folder, "incidents"))
+
+
+def drugs_weapons_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether unusual weapons months of an area follow its unusual drugs months or precede them."""
+    return association.drugs_weapons_lead_lag(_t(spark, folder, "incidents"))
+
+
 def category_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of per-area counts between every pair of categories, zeros included."""
     return association.category_correlation_matrix(_t(spark, folder, "incidents"))
@@ -359,6 +369,11 @@ def orphan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.orphan_outcomes(_t(spark, folder, "outcomes"), _t(spark, folder, "incidents"))
 
 
+def investigation_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Crimes opened, closed and still under investigation at the end of each month, per force."""
+    return outcomes.investigation_backlog(_t(spark, folder, "incidents"), _t(spark, folder, "outcomes"))
+
+
 def outcome_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many outcome rows are recorded each number of months after their crime."""
     return outcomes.outcome_lag_distribution(_t(spark, folder, "outcomes"),

@@ -102,6 +102,23 @@ def test_nearest_neighbour_matches_brute_force(spark):
         assert dist == pytest.approx(best[0], rel=1e-9, abs=1e-9)
 
 
+def test_nearest_neighbour_within_groups_and_distance(spark):
+    rng = random.Random(5)
+    place = lambda spread: (51.5 + rng.gauss(0, spread), -0.1 + rng.gauss(0, spread))
+    # Hundreds of unsnapped places within a few hundred metres, and some further away.
+    points = [(group, *place(spread)) for group in "ab" for spread in (0.002, 0.05) for _ in range(300)]
+    cands = [(group, i, *place(0.002)) for group in "ac" for i in range(500)]
+    points += [("b", 51.5, -0.1), ("a", float("nan"), 1.0)]
+    found = nearest_neighbour(spark.createDataFrame(points, "g string, latitude double, longitude double"),
+                              spark.createDataFrame(cands, "g string, postcode int, latitude double, longitude double"),
+                              by=["g"], within_km=0.5).collect()
+    assert len(found) == len(points)
+    for row in found:
+        best = min(((_haversine(row.latitude, row.longitude, lat, lon), key) for group, key, lat, lon in cands
+                    if group == row.g and row.latitude == row.latitude), default=(9, None))
+        assert row.postcode == (best[1] if best[0] <= 0.5 else None)
+
+
 def test_components_match_union_find(spark):
     edges = [("A", "x"), ("B", "x"), ("B", "y"), ("C", "y"), ("D", "z"), ("E", None),
              ("F", "w"), ("G", "w"), ("D", "v"), ("H", "v"), ("C", "u"), ("I", "u")]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatwise.plans import outcomes, publish
-from beatwise.sources import ingest, readers
+from beatwise.sources import ingest, readers, releases
 from beatwise.sources.schemas import INCIDENT_SCHEMA, OUTCOME_SCHEMA
 from beatwise.sources.writers import replace_table
 
@@ -79,11 +79,11 @@ def test_claims_report_rerun_gives_identical_tables(spark, data_dir):
     postcodes = readers.read_table(spark, folder, "postcodes")
     out = tempfile.mkdtemp(prefix="claims-")
     first = {r[0]: r[1] for r in publish.claims_report(incidents, postcodes, out).collect()}
-    snapshot = {n: spark.read.parquet(f"{out}/{n}").collect() for n in first}
+    snapshot = {n: releases.read_released(spark, out, n).collect() for n in first}
     second = {r[0]: r[1] for r in publish.claims_report(incidents, postcodes, out).collect()}
     assert first == second and set(first) == set(publish.CLAIMS_RESULTS)
     for name, rows in snapshot.items():
-        assert sorted(spark.read.parquet(f"{out}/{name}").collect(), key=repr) == sorted(rows, key=repr)
+        assert sorted(releases.read_released(spark, out, name).collect(), key=repr) == sorted(rows, key=repr)
 
 
 def test_outcome_upsert_is_idempotent_and_ignores_older_batches(spark, data_dir):
@@ -153,9 +153,11 @@ def test_fact_table_tells_empty_from_null_years(spark, data_dir):
     assert {r["crime_id"]: r["year"] for r in rows} == {"a": "", "b": None, "c": "2014"}
 
 
-def test_failed_report_leaves_no_partial_table(spark, monkeypatch):
+def test_failed_report_leaves_all_previous_tables(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="claims-fail-")
-    good = spark.range(4).withColumnRenamed("id", "n")
+    old, good = (spark.range(n).withColumnRenamed("id", "n") for n in (7, 4))
+    monkeypatch.setattr(publish, "claims_results", lambda i, p: {"first": old, "second": old, "third": old})
+    publish.claims_report(old, old, out)
     broken = spark.range(4).select(F.raise_error(F.lit("made-up failure for the test")).alias("n"))
     monkeypatch.setattr(publish, "claims_results",
                         lambda i, p: {"first": good, "second": broken, "third": good})
@@ -165,8 +167,7 @@ def test_failed_report_leaves_no_partial_table(spark, monkeypatch):
         pass
     else:
         raise AssertionError("the broken result should fail the run")
-    assert spark.read.parquet(f"{out}/first").count() == 4
-    assert not os.path.exists(f"{out}/second") and not os.path.exists(f"{out}/third")
+    assert [releases.read_released(spark, out, name).count() for name in ("first", "second", "third")] == [7, 7, 7]
 
 
 def test_other_delimiters_bind_by_position(spark):
