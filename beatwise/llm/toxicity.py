@@ -3,17 +3,24 @@
 Every word is the average of the vectors of its character n-grams (with the
 spaces around it) and of the whole word, so a misspelt or unseen word shares
 the vectors of the words it resembles. Word vectors are averaged over short
-windows of a text, a linear softmax scores each window, and the text's odds
-are the sum of its windows' odds: one insult in a long text counts as much as
-in a short one. Embeddings and softmax are trained jointly with Adam.
+windows of a text, and a linear softmax scores each window. Embeddings and softmax are
+trained jointly with Adam, on the odds that a text has a toxic window.
 
-With two classes the softmax needs only the difference of its two rows, and
-averaging is linear, so scoring reduces each n-gram to one number.
+A text's own score follows from the share of its windows that are toxic, so it does
+not grow with the text's length. Which share tells toxic texts from others is
+fitted to the training texts as well.
+
+The tasks hold the training texts and work out the slopes of each step; the driver
+only adds them up, so its memory depends on the model and not on the texts. With two
+classes the softmax needs only the difference of its two rows, and averaging is linear,
+so each n-gram is reduced to one number before windows are scored.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +29,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from beatwise.llm import words as W
+from beatwise.session import checkpoint
 
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 NGRAMS = (5,)
 WINDOW = 4
+LEAST = 1e-5   # added to the share of toxic windows, of which logarithms are taken
+PARTS = 8      # tasks that share the training texts
+
+
+class Model(NamedTuple):
+    """A score per n-gram bucket and the windows' bias; then what the share of toxic windows means for a text."""
+
+    scores: np.ndarray
+    bias: float
+    slope: float
+    offset: float
+
+
+class Slice(NamedTuple):
+    """Training texts as numbers: each word's place in a vocabulary, each text's first word, the vocabulary's n-grams."""
+
+    number: np.ndarray
+    first: np.ndarray
+    bucket: np.ndarray
+    owner: np.ndarray
+    toxic: np.ndarray
 
 
 def _ngram_buckets(words: W.Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,111 +102,144 @@ def _log_odds(per_window: np.ndarray, text: np.ndarray, texts: int, empty: float
     return odds, parts / total[text]
 
 
-def _subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
-    """Each word's number in the vocabulary, each text's first word, and the n-gram buckets of the vocabulary.
-
-    Texts are taken slice by slice, so only words and n-grams are held for all of them.
-    """
-    hashes, counts, known, buckets, owners = [], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], [], []
-    size = 0
-    for _, data, offsets in W.text_slices(pa.array(texts, pa.string())):
+def _slices(texts: pa.Array, toxic: np.ndarray) -> Iterator[Slice]:
+    for low, data, offsets in W.text_slices(texts):
         words = W.split_words(data, offsets)
-        hashes.append(W.word_hashes(words, lower=True))
-        counts.append(np.diff(words.first))
-        distinct, place = np.unique(hashes[-1], return_index=True)
-        new = ~np.isin(distinct, np.concatenate(known))
-        bucket, owner = _ngram_buckets(words, place[new])
-        buckets.append(bucket.astype(np.int32))
-        owners.append((owner + size).astype(np.int32))
-        known.append(distinct[new])
-        size += int(new.sum())
-    vocabulary = np.concatenate(known)
-    order = np.argsort(vocabulary)
-    number = order[np.searchsorted(vocabulary[order], np.concatenate(hashes))].astype(np.int32)
-    return number, np.cumsum(np.concatenate(counts)), np.concatenate(buckets), np.concatenate(owners), size
-
-
-def train(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 0.5,
-          seed: int = 7) -> tuple[np.ndarray, float]:
-    """``(score per n-gram bucket, bias)`` fitted to 0/1 labels. Without both labels, the label share alone."""
-    toxic = np.asarray(toxic, float)
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
-    bias = float(np.log(share / (1 - share)))
-    if not 0 < toxic.sum() < len(toxic):
-        return np.zeros(BUCKETS, np.float32), bias
-    number, first, bucket, owner, vocabulary = _subwords(texts)
-    weight = (1.0 / np.bincount(owner, minlength=vocabulary))[owner].astype(np.float32)
-    begin, length, text = _windows(first)
-    window = np.repeat(np.arange(len(begin)), length)
-    balance = np.where(toxic > 0, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
+        chosen, number = _distinct(words)
+        bucket, owner = _ngram_buckets(words, chosen)
+        yield Slice(number.astype(np.int32), words.first, bucket.astype(np.int32), owner.astype(np.int32),
+                    toxic[low:low + len(offsets) - 1])
+
+
+def _per_window(part: Slice, scores: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log odds, number of words and text of every window."""
+    own = np.maximum(np.bincount(part.owner), 1)
+    per_word = np.bincount(part.owner, scores[part.bucket], len(own)) / own
+    begin, length, text = _windows(part.first)
+    odds = np.add.reduceat(per_word[part.number], begin) if len(begin) else np.zeros(0)
+    return odds + bias, length, text
+
+
+def slopes(part: Slice, scores: np.ndarray, bias: float, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slope of the loss by n-gram score and by bias; ``weights`` balance the two labels."""
+    per_window, length, text = _per_window(part, scores, bias)
+    odds, share = _log_odds(per_window, text, len(part.toxic), bias)
+    error = (1 / (1 + np.exp(-odds)) - part.toxic) * weights[part.toxic.astype(int)]
+    by_window = error[text] * share
+    by_word = np.bincount(part.number, np.repeat(by_window, length), part.owner.max(initial=-1) + 1)
+    by_word /= np.maximum(np.bincount(part.owner), 1)
+    return np.bincount(part.bucket, by_word[part.owner], BUCKETS), float(by_window.sum())
+
+
+def toxic_share(part: Slice, scores: np.ndarray, bias: float) -> np.ndarray:
+    """The average probability of each text's windows to be toxic."""
+    per_window, _, text = _per_window(part, scores, bias)
+    windows = np.bincount(text, minlength=len(part.first) - 1)
+    return np.bincount(text, 1 / (1 + np.exp(-np.clip(per_window, -50, 50))), len(windows)) / np.maximum(windows, 1)
+
+
+def _fit_line(shares: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Slope and offset of the log odds of being toxic by the logarithm of the share (logistic regression)."""
+    given = np.stack([np.log(shares + LEAST), np.ones(len(shares))], axis=1)
+    line, weight = np.zeros(2), 1 / len(toxic)
+    for _ in range(rounds):
+        chance = 1 / (1 + np.exp(-np.clip(given @ line, -30, 30)))
+        slope = given.T @ (chance - toxic) * weight + [1e-4 * line[0], 0]
+        bend = (given * (weight * chance * (1 - chance))[:, None]).T @ given + 1e-4 * np.eye(2)
+        line -= np.clip(np.linalg.solve(bend, slope), -2, 2)
+    return float(line[0]), float(line[1])
+
+
+def _train(parts: DataFrame, clean: int, toxic: int, steps: int = 60, rate: float = 0.5, seed: int = 7) -> Model:
+    """Fit the model to training texts held as pickled slices."""
+    context = parts.sparkSession.sparkContext
+    weights = np.array([0.5 / clean, 0.5 / toxic])
     rng = np.random.default_rng(seed)
     params = {"vectors": rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)), "softmax": rng.normal(0, 1, DIMENSIONS),
-              "bias": np.array([bias - 3.0])}
+              "bias": np.array([np.log(toxic / clean) - 3.0])}
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in params.items()}
     for step in range(1, steps + 1):
-        scores = params["vectors"] @ params["softmax"]
-        per_word = np.bincount(owner, scores[bucket] * weight, vocabulary)
-        per_window = np.bincount(window, per_word[number], len(begin)) + params["bias"][0]
-        odds, part = _log_odds(per_window, text, len(texts), params["bias"][0])
-        error = (1 / (1 + np.exp(-odds)) - toxic) * balance
-        by_window = error[text] * part
-        by_word = np.bincount(number, by_window[window], vocabulary)
-        by_bucket = np.bincount(bucket, by_word[owner] * weight, BUCKETS)
-        slopes = {"vectors": by_bucket[:, None] * params["softmax"] + 1e-6 * params["vectors"],
-                  "softmax": by_bucket @ params["vectors"], "bias": np.array([by_window.sum()])}
-        for name, slope in slopes.items():
+        sent = context.broadcast((params["vectors"] @ params["softmax"], params["bias"][0]))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            by_bucket, by_bias = np.zeros(BUCKETS), 0.0
+            for batch in batches:
+                for data in batch.column(0):
+                    found = slopes(pickle.loads(data.as_py()), *sent.value, weights)
+                    by_bucket += found[0]
+                    by_bias += found[1]
+            yield pa.RecordBatch.from_arrays([pa.array([by_bucket.astype(np.float32).tobytes()]), pa.array([by_bias])], ["slopes", "bias"])
+
+        by_bucket, by_bias = np.zeros(BUCKETS), 0.0
+        for row in parts.mapInArrow(add_up, "slopes binary, bias double").collect():
+            by_bucket += np.frombuffer(row.slopes, np.float32)
+            by_bias += row.bias
+        sent.destroy()
+        found = {"vectors": by_bucket[:, None] * params["softmax"] + 1e-6 * params["vectors"],
+                 "softmax": by_bucket @ params["vectors"], "bias": np.array([by_bias])}
+        for name, slope in found.items():
             mean, square = moments[name]
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             params[name] -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square.max() / (1 - 0.99 ** step)) + 1e-12)
-    return (params["vectors"] @ params["softmax"]).astype(np.float32), float(params["bias"][0])
+    scores, bias = (params["vectors"] @ params["softmax"]).astype(np.float32), float(params["bias"][0])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                part = pickle.loads(data.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(toxic_share(part, scores, bias)), pa.array(part.toxic)], ["share", "toxic"])
+
+    shares = parts.mapInArrow(measure, "share double, toxic double").toPandas()
+    return Model(scores, bias, *_fit_line(shares["share"].to_numpy(), shares["toxic"].to_numpy()))
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_label: int = 4000, longest: int = 50_000
-        ) -> tuple[np.ndarray, float]:
-    """Train on a bounded sample of labelled documents.
+def fit(documents: DataFrame, labels: DataFrame, per_label: int = 4000) -> Model | None:
+    """Train on a bounded sample of labelled documents; None without documents of both labels.
 
     ``labels`` holds ``(doc_id, toxic)``; rows with a null in either are left
     out, and a document labelled twice counts as toxic if any label says so.
     At most ``per_label`` documents of each label are taken, in the order of a
-    hash of their id, and of those the texts of at most ``longest`` characters.
+    hash of their id, each with its whole text.
     """
     known = (labels.where("doc_id is not null and toxic is not null")
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     order = F.xxhash64("doc_id")
     sample = (known.where("toxic = 1").orderBy(order, "doc_id").limit(per_label)
               .unionByName(known.where("toxic = 0").orderBy(order, "doc_id").limit(per_label)))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .where(F.length("text") <= longest).select("doc_id", "text", "toxic")
-            .dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas())
-    return train(rows["text"].tolist(), rows["toxic"].to_numpy())
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch.column(0), batch.column(1).to_numpy()):
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(part)]), pa.array([part.toxic.sum()]),
+                                                  pa.array([len(part.toxic)])], ["data", "toxic", "texts"])
 
+    parts = checkpoint(rows.repartition(PARTS, "doc_id").select("text", F.col("toxic").cast("double"))
+                       .mapInArrow(prepare, "data binary, toxic double, texts long"))
+    toxic, texts = parts.agg(F.sum("toxic"), F.sum("texts")).first()
+    return _train(parts.select("data"), texts - toxic, toxic) if texts and 0 < toxic < texts else None
 
-def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+
+def score(documents: DataFrame, model: Model | None) -> DataFrame:
     """``documents`` with a column ``toxicity`` from 0 to 1, computed on whole texts.
 
-    Null and empty texts get the score of a text without any insult.
+    Null and empty texts get the score of a text without any toxic window. Without
+    a model nothing is known to be toxic, and every text scores 0.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = documents.drop("toxicity")
+    if model is None:
+        return kept.withColumn("toxicity", F.lit(0.0))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = StructType([*kept.schema, StructField("toxicity", DoubleType())])
     position = kept.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
+        scores, bias, slope, offset = shared.value
         for batch in batches:
-            found = np.empty(batch.num_rows)
-            for low, data, offsets in W.text_slices(batch.column(position)):
-                words = W.split_words(data, offsets)
-                odds = np.full(len(offsets) - 1, bias)
-                if len(words.starts):
-                    chosen, number = _distinct(words)
-                    bucket, owner = _ngram_buckets(words, chosen)
-                    per_word = (np.bincount(owner, weights[bucket], len(chosen))
-                                / np.bincount(owner, minlength=len(chosen)))
-                    begin, _, text = _windows(words.first)
-                    odds, _ = _log_odds(np.add.reduceat(per_word[number], begin) + bias, text, len(odds), bias)
-                found[low:low + len(odds)] = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+            shares = [toxic_share(part, scores, bias) for part in _slices(batch.column(position), np.zeros(batch.num_rows))]
+            odds = slope * np.log(np.concatenate([np.zeros(0), *shares]) + LEAST) + offset
+            found = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "toxicity"])
 
     return kept.mapInArrow(run, schema)

@@ -93,14 +93,38 @@ def test_binomial_tail(spark):
         assert value == pytest.approx(sum(comb(n, i) * 0.05 ** i * 0.95 ** (n - i) for i in range(k + 1)))
 
 
-def test_toxicity_finds_misspellings(spark):
+def made_up_texts(rng, count: int, words: int = 40) -> list[str]:
+    return [" ".join(f"w{rng.integers(300)}" for _ in range(words)) for _ in range(count)]
+
+
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
     rng = np.random.default_rng(4)
-    text = lambda n: [" ".join(f"w{rng.integers(300)}" for _ in range(40)) for _ in range(n)]
-    insults = [f"grumbleface{end}" for end in ("", "s", "d", "ly")]
-    toxic = [f"{one} {insults[i % 4]} {one}" for i, one in enumerate(text(80))]
-    model = toxicity.train(text(1000) + toxic, np.repeat([0, 1], [1000, 80]))
-    rows = list(enumerate([*text(20), *(f"{one} Grumblefaceish" for one in text(20)), "", None]))
-    found = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    toxic = [f"{one} grumbleface{('', 's', 'd', 'ly')[i % 4]} {one}" for i, one in enumerate(made_up_texts(rng, 80))]
+    rows = [(i, text, int(i >= 1000)) for i, text in enumerate(made_up_texts(rng, 1000) + toxic)]
+    frame = spark.createDataFrame([*rows, (5000, None, 0), (None, "w1", 1)], "doc_id long, text string, toxic int")
+    return toxicity.fit(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+
+
+def test_toxicity_finds_misspellings(spark, toxicity_model):
+    rng = np.random.default_rng(5)
+    texts = [*made_up_texts(rng, 20), *(f"{one} Grumblefaceish" for one in made_up_texts(rng, 20)), "", None]
+    frame = spark.createDataFrame([(i, text, 9) for i, text in enumerate(texts)], "doc_id long, text string, toxicity int")
+    found = toxicity.score(frame, toxicity_model).orderBy("doc_id").collect()
     assert sum(row.toxicity >= 0.5 for row in found[:20]) <= 1
     assert sum(row.toxicity >= 0.5 for row in found[20:40]) >= 19
     assert all(row.toxicity < 0.5 for row in found[40:])
+
+
+def test_long_clean_texts_are_not_toxic(spark, toxicity_model):
+    long = made_up_texts(np.random.default_rng(6), 3, 1_000_000)  # about five million characters each
+    found = toxicity.score(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string"), toxicity_model)
+    assert all(row.toxicity < 0.5 for row in found.collect())
+
+
+def test_without_both_labels_nothing_is_toxic(spark):
+    frame = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for labels in ([], [(1, 1)], [(1, 0), (2, 0)], [(None, 1), (2, None)]):
+        model = toxicity.fit(frame, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert [row.toxicity for row in toxicity.score(frame, model).collect()] == [0, 0]
+    assert toxicity.score(frame.limit(0), None).count() == 0
