@@ -1,11 +1,16 @@
 """Encoding and decoding with a SentencePiece BPE model, by vectorised merge rounds.
 
 Texts are cut before spaces and after line feeds, which no piece of such a model
-crosses, and each distinct word is encoded once. All new words of a batch lie in one flat
-array of symbols. In every round each word finds its best-ranked neighbouring
-pair, the leftmost one on ties, and all words merge theirs at once; the array is
-compacted, and the rounds end when no word has a pair left to merge. Characters
-outside the vocabulary become byte pieces.
+crosses, and each distinct word is encoded once. A word is also cut wherever no
+piece can cross, so long strings without spaces fall into short parts. All new
+words of a batch lie in one flat array of symbols. In every round each part finds its
+best-ranked neighbouring pair and merges it wherever it stands, from left to right, and
+all parts do so at once. The array is compacted, and the rounds end when no part has a
+pair left to merge. Characters outside the vocabulary become byte pieces.
+
+This equals one merge at a time because a merge never brings up a better pair, which
+is checked for every piece when a model is loaded. Where pieces share a rank, as
+those of spaces do, a part merges one pair in a round.
 
 The model file is read with the sentencepiece library; the merges are numpy.
 """
@@ -28,6 +33,11 @@ REMEMBERED = 400_000       # distinct words whose encoding a worker keeps at a t
 WORDS = re.compile(r" *[^ \n]+\n*| +\n*|\n+")
 
 
+def _key(*characters: str) -> int:
+    """One number for a few characters in a row."""
+    return sum(ord(c) << 21 * i for i, c in enumerate(reversed(characters)))
+
+
 class PieceModel:
     """Vocabulary, merge ranks and byte pieces of a BPE model with an identity normaliser."""
 
@@ -63,6 +73,9 @@ class PieceModel:
                 left, right = self.symbols.get(piece[:cut]), self.symbols.get(piece[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = (rank[i], i)
+        # Pieces of two characters, and all three characters in a row inside longer ones.
+        self.joined = [np.array(sorted({_key(*piece[i:i + n]) for piece in normal if n == len(piece) or n == 3
+                                        for i in range(len(piece) - n + 1)}), np.int64) for n in (2, 3)]
         keys = np.array(sorted(pairs), np.int64)
         self.bits = 20
         self.slots = np.full(1 << self.bits, -1, np.int64)
@@ -78,6 +91,12 @@ class PieceModel:
             self.probes += 1
         self.slot_rank[slot] = [pairs[key][0] for key in keys.tolist()]
         self.slot_piece[slot] = [pairs[key][1] for key in keys.tolist()]
+        ranks, times = np.unique([rank[i] for i in normal.values()], return_counts=True)
+        self.shared, self.spaces = ranks[times > 1], 0
+        self.encode_words(list(normal))
+        if not any(piece.startswith(2 * SPACE) and piece.strip(SPACE) for piece in normal):
+            sizes = [len(self.pieces[i]) for i in self.encode_words([SPACE * 999])[0]]
+            self.spaces = sizes[0] if len(set(sizes[:-1])) == 1 else 0
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -98,33 +117,54 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Piece ids of words whose spaces are written as ``SPACE``."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = self.first_symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)].astype(np.int64)
-        word = np.repeat(np.arange(len(words)), lengths)
-        done_word, done_symbol, done_place = [], [], []
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        symbols = self.first_symbol[characters].astype(np.int64)
+        ends = np.cumsum(lengths)
+        starts = np.ones(len(characters), bool)
+        starts[1:] = ~np.isin(characters[:-1] << 21 | characters[1:], self.joined[0])
+        inside = np.isin(characters[:-2] << 42 | characters[1:-1] << 21 | characters[2:], self.joined[1])
+        starts[1:-1] &= ~inside
+        starts[2:] &= ~inside
+        starts[ends[:-1][ends[:-1] < len(characters)]] = True
+        if self.spaces:  # the leftmost pieces of a long run of spaces are all alike
+            at = np.arange(len(characters))
+            blank = characters == ord(SPACE)
+            run = np.maximum.accumulate(np.where(~blank | starts, at + ~blank, 0))
+            starts |= blank & (at > run) & ((at - run) % self.spaces == 0)
+        word = np.cumsum(starts)  # parts of words that no piece crosses
+        done_symbol, done_place = [], []
         place = np.arange(len(symbols))
         known = np.maximum(symbols, 0)
+        reached = np.full(word[-1] + 1 if len(word) else 0, -1)  # rank of each part's last merge
         while len(symbols):
             rank, merged = self._ranked(known[:-1], known[1:])
             rank[(word[:-1] != word[1:]) | (symbols[:-1] < 0) | (symbols[1:] < 0)] = NONE
             rank = np.append(rank, NONE)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(rank, starts)
+            single = np.isin(best, self.shared)  # pieces of equal rank, which may follow from each other
+            if ((best <= reached[word[starts]]) & ~single).any():
+                raise ValueError("a merge brings up a better pair than the one before")
+            reached[word[starts]] = best
             sizes = np.diff(np.append(starts, len(word)))
             hits = np.flatnonzero((rank == np.repeat(best, sizes)) & (rank < NONE))
-            hits = hits[np.append(True, word[hits[1:]] != word[hits[:-1]])] if len(hits) else hits
+            apart = np.append(True, np.diff(hits) > 1)[:len(hits)]
+            order = np.arange(len(hits))
+            chosen = (order - np.maximum.accumulate(np.where(apart, order, 0))) % 2 == 0  # every other one of neighbours
+            leftmost = np.append(True, word[hits[1:]] != word[hits[:-1]])[:len(hits)]
+            hits = hits[np.where(np.repeat(single, sizes)[hits], leftmost, chosen)]
             symbols[hits] = merged[hits]
             alive = np.repeat(best < NONE, sizes)
-            done_word.append(word[~alive])
             done_symbol.append(symbols[~alive])
             done_place.append(place[~alive])
             alive[hits + 1] = False
             symbols, word, place = symbols[alive], word[alive], place[alive]
             known = np.maximum(symbols, 0)
-        if not done_word:
+        if not done_symbol:
             return [[] for _ in words]
         order = np.argsort(np.concatenate(done_place))
-        symbols, word = np.concatenate(done_symbol)[order], np.concatenate(done_word)[order]
-        bounds = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
+        symbols, place = np.concatenate(done_symbol)[order], np.concatenate(done_place)[order]
+        bounds = np.searchsorted(place, np.append(0, ends)).tolist()
         ids = symbols.tolist()
         if len(symbols) and (symbols.min() < 0 or symbols.max() >= len(self.pieces)):
             extra = {i: c for c, i in self.symbols.items() if i >= len(self.pieces)}

@@ -34,6 +34,18 @@ def test_pieces_equal_the_library(texts):
         assert decoded == library.decode(expected)
 
 
+@pytest.mark.parametrize("letters", ["etaoinshrdlu", "ab", "a", " ", "aZ9+/x", "日本語é"])
+def test_long_words_equal_the_library(letters):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        encoder = pieces.Encoder(file.read())
+    rng = random.Random(1)
+    text = "".join(rng.choice(letters) for _ in range(400_000)) + "the end"
+    assert pieces.encode_ids(encoder, text) == SentencePieceProcessor(model_file=path).encode(text)
+
+
 def test_packing(spark, texts):
     from tokenizers import Tokenizer
 
