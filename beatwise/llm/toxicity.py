@@ -36,7 +36,7 @@ DIMENSIONS = 4
 NGRAMS = (5,)
 WINDOW = 4
 LEAST = 1e-5   # added to the share of toxic windows, of which logarithms are taken
-PARTS = 8      # tasks that share the training texts
+PARTS = 8      # tasks that share the training texts; the driver gets the slopes of each at every step
 
 
 class Model(NamedTuple):
@@ -218,7 +218,7 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 4000) -> Model
     parts = checkpoint(rows.repartition(PARTS, "doc_id").select("text", F.col("toxic").cast("double"))
                        .mapInArrow(prepare, "data binary, toxic double, texts long"))
     toxic, texts = parts.agg(F.sum("toxic"), F.sum("texts")).first()
-    return _train(parts.select("data"), texts - toxic, toxic) if texts and 0 < toxic < texts else None
+    return _train(parts.select("data").coalesce(PARTS), texts - toxic, toxic) if texts and 0 < toxic < texts else None
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:
