@@ -1,12 +1,12 @@
 """Connected components of a bipartite membership graph.
 
 Nodes (e.g. districts) are linked when they share a group (e.g. an area that
-straddles their boundary). Instead of emitting every pair of nodes within a
-group, each round takes the smallest label within every group and then the
-smallest label over every node's groups: label propagation over the
-node-group edges. Each round is two aggregations on the edge table, and
-lineage is cut with a checkpoint every round, so a long chain of districts
-neither grows the plan nor loses work when an executor dies.
+straddles their boundary). No pair of nodes within a group is ever emitted: each
+round takes the smallest label within every group. A label is itself a node, and all nodes
+that carry it move on together to the smallest label that any of them has met; then
+every node takes over the label of its label. So the stretch that labels travel multiplies
+with each round, and rounds grow with the logarithm of the longest chain. Lineage is cut with a
+checkpoint every round, so nothing is lost when an executor dies.
 """
 
 from __future__ import annotations
@@ -30,15 +30,13 @@ def membership_components(edges: DataFrame, node: str, group: str) -> DataFrame:
     links = checkpoint(links)
     labels = checkpoint(nodes.withColumn("label", F.col(node)))
     while True:
-        group_min = (links.join(labels, node).groupBy(group).agg(F.min("label").alias("_g")))
-        proposed = links.join(group_min, group).groupBy(node).agg(F.min("_g").alias("_p"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least(F.col("label"), F.coalesce("_p", F.col("label"))).alias("label"),
-                           (F.col("_p") < F.col("label")).alias("_changed")))
-        updated = checkpoint(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select(node, "label")
-        if changed == 0:
+        lowest = links.join(labels, node).groupBy(group).agg(F.min("label").alias("_met"))
+        met = links.join(lowest, group).join(labels, node).groupBy("label").agg(F.min("_met").alias("_met"))
+        moved = checkpoint(labels.join(met, "label", "left").select(
+            node, F.least("label", "_met").alias("label"), (F.col("_met") < F.col("label")).alias("_changed")))
+        if moved.where("_changed").isEmpty():
             break
+        onward = moved.select(F.col(node).alias("label"), F.col("label").alias("_next"))
+        labels = checkpoint(moved.join(onward, "label").select(node, F.col("_next").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "size")

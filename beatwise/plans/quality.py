@@ -50,8 +50,11 @@ def distinct_rows(incidents: DataFrame, copies: str = "copies") -> DataFrame:
 
 
 def incident_quality_report(incidents: DataFrame) -> DataFrame:
-    """How many incident rows fail each basic validity check, and the row total."""
-    rows = distinct_rows(incidents, "_copies")
+    """How many incident rows fail each basic validity check, and the row total.
+
+    Repeated rows are told by a fingerprint of 128 bits, which nulls are part of,
+    so only that and the checks' results are shuffled, never the texts.
+    """
     checks = [
         ("header_line", is_header_line()),
         ("month_invalid", ~month_valid("month")),
@@ -61,8 +64,11 @@ def incident_quality_report(incidents: DataFrame) -> DataFrame:
         ("crime_id_missing", null("crime_id")
          & F.coalesce(F.col("crime_type") != "Anti-social behaviour", F.lit(True))),
     ]
+    values = [*INCIDENT_COLUMNS, *map(null, INCIDENT_COLUMNS)]
+    rows = incidents.groupBy(F.xxhash64(*values).alias("_low"), F.xxhash64(F.lit(1), *values).alias("_high")).agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.bool_or(cond).alias(name) for name, cond in checks])
     copies = F.col("_copies")
-    failing = [(name, F.when(cond, copies).otherwise(0)) for name, cond in checks]
+    failing = [(name, F.when(F.col(name), copies).otherwise(0)) for name, _ in checks]
     # A distinct row with c copies stands for c - 1 repeated rows.
     failing.append(("repeated_row", copies - 1))
     return _report(rows, failing, total=copies)

@@ -252,3 +252,15 @@ def test_two_step_hotspots_equal_a_single_ranking(spark, data_dir):
     for buckets in (1, 4, 64):
         got = area_hotspots_by_year(incidents, top=3, buckets=buckets)
         assert sorted(tuple(r) for r in got.collect()) == single
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    from beatwise.operators import graph
+
+    names = [f"{i:04d}" for i in random.Random(2).sample(range(10_000), 300)]
+    edges = [(name, str(i + k)) for i, name in enumerate(names) for k in (0, 1)]  # each shares a group with the next
+    cuts, checkpoint = [], graph.checkpoint
+    monkeypatch.setattr(graph, "checkpoint", lambda df: cuts.append(1) or checkpoint(df))
+    found = membership_components(spark.createDataFrame(edges, "n string, g string"), "n", "g").collect()
+    assert {(row.component, row.size) for row in found} == {(min(names), 300)} and len(found) == 300
+    assert len(cuts) <= 2 * 12  # a label that moves one link at a time would take up to 300 rounds
