@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import CURRENT, DRUGS, FIRST_MONTH, LAST_MONTH, WEAPONS
 from beatwise.functions.columns import in_set, month_index, month_valid, year_prefix
 from beatwise.operators.relational import fill_nulls
-from beatwise.operators.spatial import nearest_neighbour
+from beatwise.operators.spatial import nearest_neighbour, pairs_within
 from beatwise.operators.statistics import assemble_features, correlation_matrix, least_squares
 from beatwise.session import checkpoint
 
@@ -89,6 +89,51 @@ def weapons_near_drugs(incidents: DataFrame, within_km: float = 0.5) -> DataFram
     return counts.withColumn("share", F.col("near") / F.col("incidents"))
 
 
+def near_repeat_weapons(incidents: DataFrame, step_km: float = 0.2, steps: int = 5, most: int = 12) -> DataFrame:
+    """Are weapons incidents followed by others near by more often than chance explains?
+
+    Counts pairs of incidents by distance (``band`` 0 is the same place, then steps of
+    ``step_km``) and by months between them, next to the number expected if
+    distance and time had nothing to do with each other. Incidents are counted by place and
+    month first, so only places are compared, and each with its surroundings only.
+    """
+    place = ["longitude", "latitude"]
+    rows = incidents.where(in_set("crime_type", WEAPONS) & month_valid("month") & F.col("crime_id").isNotNull()
+                           & (F.abs("longitude") < float("inf")) & (F.abs("latitude") < float("inf")))
+    counts = checkpoint(rows.select("crime_id", "month", *place).distinct().groupBy(
+        F.struct(*place).alias("place"), month_index("month").alias("m")).agg(F.count(F.lit(1)).alias("n")))
+    near = pairs_within(counts.select("place.*").distinct(), step_km * steps)
+    band = sum((F.col("distance_km") > round(step_km * k, 9)).cast("int") for k in range(1, steps)) + 1
+    same = counts.select(F.col("place").alias("one"), F.col("place").alias("two")).distinct().withColumn("band", F.lit(0))
+    linked = near.select("one", "two", band.alias("band")).unionByName(same)
+
+    def side(name: str) -> DataFrame:
+        return counts.select(F.col("place").alias(name), F.col("m").alias(f"m_{name}"), F.col("n").alias(f"n_{name}"))
+
+    def pairs(joined: DataFrame, *by: str) -> DataFrame:
+        """Pairs of incidents by ``by`` and lag; both orders of a pair within one place are there, so half of them count."""
+        lag, product = F.abs(F.col("m_one") - F.col("m_two")), F.col("n_one") * F.col("n_two")
+        itself = F.when(lag == 0, F.col("n_one")).otherwise(0)
+        found = F.when(F.col("mirrored"), (product - itself) / 2).otherwise(product)
+        return joined.groupBy(*by, lag.alias("lag_months")).agg(F.sum(found).cast("long").alias("pairs"))
+
+    near_pairs = checkpoint(pairs(linked.join(side("one"), "one").join(side("two"), "two").withColumn(
+        "mirrored", F.col("band") == 0), "band"))
+    months = counts.groupBy("m").agg(F.sum("n").alias("n"))  # one row per month
+    both = months.select(F.lit(0).alias("k"), F.col("m").alias("m_one"), F.col("n").alias("n_one")).join(
+        months.select(F.lit(0).alias("k"), F.col("m").alias("m_two"), F.col("n").alias("n_two")), "k")
+    by_lag = pairs(both.withColumn("mirrored", F.lit(True))).withColumnRenamed("pairs", "of_lag").withColumn(
+        "all", F.sum("of_lag").over(Window.partitionBy(F.lit(0))))
+    of_band = near_pairs.groupBy("band").agg(F.sum("pairs").alias("of_band"))
+    grid = incidents.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("band")).select(
+        "band", F.explode(F.sequence(F.lit(0), F.lit(most))).alias("lag_months"))
+    found = (grid.join(by_lag, "lag_months", "left").join(of_band, "band", "left")
+             .join(near_pairs, ["band", "lag_months"], "left"))
+    expected = F.coalesce(F.try_divide(F.col("of_band") * F.col("of_lag"), F.col("all")), F.lit(0.0))
+    return found.select("band", "lag_months", F.coalesce("pairs", F.lit(0)).alias("pairs"), expected.alias("expected")).withColumn(
+        "ratio", F.try_divide("pairs", "expected"))
+
+
 def drugs_weapons_lead_lag(incidents: DataFrame, most: int = 12, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
     """Do an area's unusual weapons months follow its unusual drugs months? One correlation per lag in months.
 
@@ -272,6 +317,24 @@ SELECT substr(month, 1, 4) AS year, "group", CAST(sum(n) AS BIGINT) AS incidents
 FROM m GROUP BY 1, 2
 """
 
+NEAR_REPEAT_WEAPONS_SQL = f"""
+WITH i AS (
+  SELECT row_number() OVER () AS id, *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m
+  FROM (SELECT DISTINCT crime_id, month, longitude, latitude FROM incidents
+        WHERE crime_type IN {WEAPONS} AND regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+          AND crime_id IS NOT NULL AND isfinite(longitude) AND isfinite(latitude))),
+p AS (SELECT abs(a.m - b.m) AS lag_months,
+             CASE WHEN a.longitude = b.longitude AND a.latitude = b.latitude THEN -1 ELSE {_DISTANCE_KM} END AS d
+      FROM i AS a JOIN i AS b ON a.id < b.id),
+q AS (SELECT lag_months, CASE WHEN d < 0 THEN 0 WHEN d <= 0.2 THEN 1 WHEN d <= 0.4 THEN 2 WHEN d <= 0.6 THEN 3
+                              WHEN d <= 0.8 THEN 4 WHEN d <= 1 THEN 5 END AS band, count(*) AS n FROM p GROUP BY ALL),
+g AS (SELECT band, lag_months, coalesce((SELECT sum(n) FROM q WHERE q.band = b.band AND q.lag_months = l.lag_months), 0) AS pairs,
+             coalesce((SELECT sum(n) FROM q WHERE q.band = b.band) * (SELECT sum(n) FROM q WHERE q.lag_months = l.lag_months)
+                      / (SELECT sum(n) FROM q), 0) AS expected
+      FROM (SELECT CAST(unnest(range(6)) AS INTEGER) AS band) AS b, (SELECT CAST(unnest(range(13)) AS INTEGER) AS lag_months) AS l)
+SELECT band, lag_months, CAST(pairs AS BIGINT) AS pairs, expected, pairs / nullif(expected, 0) AS ratio FROM g
+"""
+
 DRUGS_WEAPONS_LEAD_LAG_SQL = f"""
 WITH r AS (SELECT lsoa_code, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m,
                   crime_type = 'Drugs' AS drugs

@@ -18,6 +18,7 @@ from beatwise.functions.categories import INCIDENT_HEADER_CRIME_ID
 from beatwise.functions.columns import month_index, month_text, month_valid
 from beatwise.operators.relational import count_by_keys, join_left
 from beatwise.sources.schemas import INCIDENT_COLUMNS
+from beatwise.sources.writers import replace_table
 
 
 def valid_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -62,6 +63,57 @@ def outcome_resolution_rates(incidents: DataFrame, outcomes: DataFrame,
     return counts.withColumn("share", F.col("charged") / F.col("crimes"))
 
 
+def _charged_crimes(incidents: DataFrame, outcomes: DataFrame, first: str, last: str, months: int = 12) -> DataFrame:
+    """``(crime_id, crime_type, falls_within, charged)`` of the crimes of some months, charged within ``months`` or not.
+
+    Where a crime's rows differ in category or force, the smallest text stands for it.
+    """
+    rows = incidents.where(F.col("crime_id") != INCIDENT_HEADER_CRIME_ID)
+    known = crime_months(rows).where(F.col("crime_month").between(first, last))
+    kinds = rows.groupBy("crime_id").agg(F.min("crime_type").alias("crime_type"), F.min("falls_within").alias("falls_within"))
+    charges = valid_outcomes(outcomes).where(F.col("outcome_type").isin(*CHARGED)).select(
+        "crime_id", month_index("month").alias("_m")).distinct()
+    charges = charges.join(known, "crime_id").where((F.col("_m") - month_index("crime_month")).between(0, months))
+    charged = charges.select("crime_id").distinct().withColumn("charged", F.lit(True))
+    return known.join(kinds, "crime_id").join(charged, "crime_id", "left").select(
+        "crime_id", "crime_type", "falls_within", F.coalesce("charged", F.lit(False)).alias("charged"))
+
+
+def train_charge_model(incidents: DataFrame, outcomes: DataFrame, path: str, first: str = "0000-01", last: str = "2015-06",
+                       weight: float = 50.0) -> None:
+    """Save how often crimes of each category and force led to a charge within a year.
+
+    A group's share is drawn towards its category's, and that towards the share of
+    all crimes, as if ``weight`` more crimes had behaved like those. Without both outcomes among the crimes, shares are null.
+    """
+    crimes = _charged_crimes(incidents, outcomes, first, last)
+    counts = crimes.groupBy("crime_type", "falls_within").agg(F.count(F.lit(1)).alias("n"), F.count_if("charged").alias("k"))
+    counts = counts.withColumns({f"{c}_{name}": F.sum(c).over(Window.partitionBy(*by)) for c in ("n", "k")
+                                 for name, by in (("type", ["crime_type"]), ("all", [F.lit(0)]))})
+    drawn = lambda k, n, towards: (F.col(k) + weight * towards) / (F.col(n) + weight)
+    overall = F.when((F.col("k_all") > 0) & (F.col("k_all") < F.col("n_all")), F.col("k_all") / F.col("n_all"))
+    by_type = drawn("k_type", "n_type", overall)
+    shares = counts.select("crime_type", "falls_within", drawn("k", "n", by_type).alias("share"), by_type.alias("type_share"),
+                           overall.alias("overall"))
+    replace_table(shares, path)
+
+
+def charge_likelihood(incidents: DataFrame, outcomes: DataFrame, path: str, first: str = "2016-07", last: str = "2017-06"
+                      ) -> DataFrame:
+    """Likelihood, by the model saved at ``path``, that each crime of some months leads to a charge within a year.
+
+    ``charged`` tells whether it did. Groups that the model has not met get their category's share or that of all crimes.
+    """
+    model = incidents.sparkSession.read.parquet(path)
+    groups = model.select(F.col("crime_type").alias("_t"), F.col("falls_within").alias("_f"), "share")
+    types = model.groupBy(F.col("crime_type").alias("_type")).agg(F.max("type_share").alias("type_share"))
+    overall = model.agg(F.max("overall")).first()[0]
+    crimes = _charged_crimes(incidents, outcomes, first, last)
+    found = (crimes.join(groups, F.col("crime_type").eqNullSafe(F.col("_t")) & F.col("falls_within").eqNullSafe(F.col("_f")), "left")
+             .join(types, F.col("crime_type").eqNullSafe(F.col("_type")), "left"))
+    return found.select("crime_id", F.coalesce("share", "type_share", F.lit(overall).cast("double")).alias("likelihood"), "charged")
+
+
 def outcome_upsert(incidents: DataFrame, latest: DataFrame) -> DataFrame:
     """Incidents with ``last_outcome_category`` refreshed from the latest outcomes."""
     lookup = latest.select("crime_id", F.col("outcome_type").alias("_latest"))

@@ -18,8 +18,10 @@ Semantics kept on purpose, because they define the published ranking:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,41 @@ def weapons_per_head_ranking(incidents: DataFrame, postcodes: DataFrame,
     return ranked.select("district", "incidents", "population", "rate", "rank")
 
 
+def district_rank_certainty(ranking: DataFrame, draws: int = 20_000, seed: int = 17) -> DataFrame:
+    """How sure each district's place is if its incidents are Poisson counts around the observed ones.
+
+    All districts' counts are drawn ``draws`` times and ranked by count per resident. ``chance_first``
+    is the share of draws with rank 1, shared or not; ``rank_low`` and ``rank_high`` are the 5% and 95%
+    quantiles of the rank. The draws are spread over tasks; what each of them gets, and what comes back,
+    is one entry per district or per district and rank.
+    """
+    known = ranking.where("district is not null and population > 0").select("district", "incidents", "population")
+    spark, counts = ranking.sparkSession, known.orderBy("district").toPandas()
+    means, people, size = counts["incidents"].to_numpy(float), counts["population"].to_numpy(float), 1000
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number in batch["id"]:
+                rates = np.random.default_rng([seed, number]).poisson(means, (size, len(means))) / people
+                above = [len(row) - np.searchsorted(np.sort(row), row, "right") for row in rates]
+                place, times = np.unique(np.array(above) * len(means) + np.arange(len(means)), return_counts=True)
+                rank, at = np.divmod(place, max(len(means), 1))
+                yield pd.DataFrame({"at": at, "rank": rank + 1, "times": times})
+
+    found = spark.range(-(-draws // size)).mapInPandas(draw, "at long, rank int, times long") if len(counts) else (
+        spark.createDataFrame([], "at long, rank int, times long"))
+    ranks = found.groupBy("at", "rank").agg(F.sum("times").alias("times"))
+    below = Window.partitionBy("at").orderBy("rank")
+    share = F.sum("times").over(below) / F.sum("times").over(Window.partitionBy("at"))
+    places = ranks.withColumn("upto", share).groupBy("at").agg(
+        F.coalesce(F.min(F.when(F.col("rank") == 1, F.col("upto"))), F.lit(0.0)).alias("chance_first"),
+        F.min(F.when(F.col("upto") >= 0.05, F.col("rank"))).alias("rank_low"),
+        F.min(F.when(F.col("upto") >= 0.95, F.col("rank"))).alias("rank_high"))
+    names = spark.createDataFrame([(i, *row) for i, row in enumerate(counts.itertuples(index=False, name=None))],
+                                  "at long, district string, incidents long, population long")
+    return names.join(places, "at").select("district", "incidents", "population", "chance_first", "rank_low", "rank_high")
+
+
 def top_districts_by_rate(ranking: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` highest rates, null rates last, ties broken by district name (nulls last)."""
     order = [F.desc_nulls_last("rate"), F.asc_nulls_last("district")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatwise.plans import outcomes, publish, quality
 from beatwise.sources import readers, releases
-from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, OUTCOME_SCHEMA
+from beatwise.sources.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, OUTCOME_SCHEMA, POSTCODE_COLUMNS
 
 
 def load_editions(spark: SparkSession, root: str, delivered: DataFrame) -> DataFrame:
@@ -110,3 +110,41 @@ def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     tables |= {name: [record[name]] for name in publish.CLAIMS_RESULTS if name in record}
     sizes = [(name, spark.read.parquet(*folders).count() if folders else 0) for name, folders in tables.items()]
     return spark.createDataFrame(sizes, "result string, rows bigint")
+
+
+def load_directory(spark: SparkSession, root: str, edition: int, directory: DataFrame) -> None:
+    """Take in one edition of the postcode directory, in any order; one that is held already changes nothing.
+
+    Each different row is kept once, with the editions that hold it.
+    """
+    record = releases.latest(spark, root)
+    held = record.get("directory", [])
+    if edition in held:
+        return
+    rows = directory.select(*POSTCODE_COLUMNS).withColumn("editions", F.array(F.lit(edition)))
+    if held:
+        rows = rows.unionByName(spark.read.parquet(record["postcodes"]))
+    run = releases.new_run(root)
+    rows.groupBy(*POSTCODE_COLUMNS).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("editions")))).alias("editions")
+                                        ).write.parquet(f"{run}/postcodes")
+    releases.release(spark, root, record | {"directory": sorted([*held, edition]), "postcodes": f"{run}/postcodes"})
+
+
+def read_directory(spark: SparkSession, root: str, edition: int) -> DataFrame:
+    """An edition of the directory as it was taken in, equal rows once."""
+    rows = spark.read.parquet(releases.latest(spark, root)["postcodes"])
+    return rows.where(F.array_contains("editions", edition)).select(*POSTCODE_COLUMNS)
+
+
+def directory_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the directory with ``first_edition`` and ``last_edition``, once for each time it held without a break.
+
+    Only editions taken in so far count, so a break is an edition that lacks the row.
+    """
+    record = releases.latest(spark, root)
+    held = F.array(*map(F.lit, record["directory"]))
+    at = F.transform("editions", lambda edition: F.array_position(held, edition))
+    begins = F.filter("editions", lambda edition, i: (i == 0) | (F.get("at", i) - F.get("at", i - 1) > 1))
+    ends = F.filter("editions", lambda edition, i: (i == F.size("at") - 1) | (F.get("at", i + 1) - F.get("at", i) > 1))
+    spans = F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("first_edition"), b.alias("last_edition")))
+    return spark.read.parquet(record["postcodes"]).withColumn("at", at).select(*POSTCODE_COLUMNS, F.inline(spans))

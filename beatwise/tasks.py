@@ -107,6 +107,11 @@ def weapons_per_head_ranking(spark: SparkSession, folder: str) -> DataFrame:
                                           _t(spark, folder, "postcodes"))
 
 
+def district_rank_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure each district's place in the ranking is, as small counts vary by chance."""
+    return rates.district_rank_certainty(weapons_per_head_ranking(spark, folder))
+
+
 def top_districts_by_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` highest rates, null rates last, ties broken by district name (nulls last)."""
     return rates.top_districts_by_rate(weapons_per_head_ranking(spark, folder))
@@ -179,6 +184,11 @@ def weapons_near_drugs(spark: SparkSession, folder: str) -> DataFrame:
     return association.weapons_near_drugs(_t(spark, folder, "incidents"))
 
 
+def near_repeat_weapons(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of weapons incidents by distance and months between them, beside the number that chance explains."""
+    return association.near_repeat_weapons(_t(spark, folder, "incidents"))
+
+
 def drugs_weapons_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether unusual weapons months of an area follow its unusual drugs months or precede them."""
     return association.drugs_weapons_lead_lag(_t(spark, folder, "incidents"))
@@ -374,6 +384,14 @@ def investigation_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.investigation_backlog(_t(spark, folder, "incidents"), _t(spark, folder, "outcomes"))
 
 
+def charge_likelihood(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train the charge model on earlier crimes, save it, and score later ones with the saved model."""
+    path = model_path or f"{scratch_path(spark, 'charges')}/model"
+    incidents, recorded = _t(spark, folder, "incidents"), _t(spark, folder, "outcomes")
+    outcomes.train_charge_model(incidents, recorded, path)
+    return outcomes.charge_likelihood(incidents, recorded, path)
+
+
 def outcome_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many outcome rows are recorded each number of months after their crime."""
     return outcomes.outcome_lag_distribution(_t(spark, folder, "outcomes"),

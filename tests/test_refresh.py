@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beatwise.plans import outcomes, publish, quality, refresh
 from beatwise.sources import readers, releases
-from beatwise.sources.schemas import INCIDENT_SCHEMA
+from beatwise.sources.schemas import INCIDENT_SCHEMA, POSTCODE_SCHEMA
 
 
 def edition(spark, force, month, number, delivery, *ids):
@@ -126,3 +126,20 @@ def test_refresh_without_any_rows(spark, feeds):
     for table in ("incidents", "outcomes"):
         deliver(feeds, base, table, F.lit(False))
     assert run(spark, feeds, base)["incidents"] == 0
+
+
+def test_directory_editions_in_any_order(spark):
+    rows = {2011: {"a": 1, "b": 1, "c": 5}, 2012: {"a": 1, "b": 2}, 2013: {"a": 1, "b": 1, "c": 5}, 2015: {"a": 7, "b": 1}}
+    expected = {("a", 1, 2011, 2013), ("a", 7, 2015, 2015), ("b", 1, 2011, 2011), ("b", 2, 2012, 2012), ("b", 1, 2013, 2015),
+                ("c", 5, 2011, 2011), ("c", 5, 2013, 2013)}
+    nulls = [field.name for field in POSTCODE_SCHEMA if field.name not in ("postcode", "population")]
+    for order in ([2011, 2012, 2013, 2015], [2013, 2011, 2013, 2015, 2012]):
+        root = tempfile.mkdtemp(prefix="directory-")
+        for year in order:
+            edition = spark.createDataFrame([*rows[year].items()], "postcode string, population int")
+            edition = edition.withColumns({name: F.lit(None).cast(POSTCODE_SCHEMA[name].dataType) for name in nulls})
+            refresh.load_directory(spark, root, year, edition)
+        found = refresh.directory_history(spark, root).select("postcode", "population", "first_edition", "last_edition")
+        assert sorted(map(tuple, found.collect())) == sorted(expected)
+        for year, held in rows.items():
+            assert {row.postcode: row.population for row in refresh.read_directory(spark, root, year).collect()} == held
