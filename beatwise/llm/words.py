@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C13  # odd, so powers of it can be inverted modulo 2^64
-SLICE_BYTES = 1 << 21      # texts are handled together up to this size, longer ones alone
+SLICE_BYTES = 1 << 19      # texts are handled together up to this size, longer ones alone
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
