@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.categories import CURRENT, DRUGS, FIRST_MONTH, LAST_MONTH, WEAPONS
 from beatwise.functions.columns import in_set, month_index, month_valid, year_prefix
-from beatwise.operators.relational import fill_nulls
+from beatwise.operators.relational import count_by_keys, fill_nulls, filter_categories, join_inner
 from beatwise.operators.spatial import nearest_neighbour, pairs_within
 from beatwise.operators.statistics import assemble_features, correlation_matrix, least_squares
 from beatwise.session import checkpoint
@@ -41,6 +41,12 @@ def area_weapons_drugs_pairs(incidents: DataFrame) -> DataFrame:
     return area_pairs(incidents)
 
 
+def joined_area_pairs(weapons: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The same pairs from two tables of incidents, for sources that keep the two kinds apart."""
+    return join_inner(count_by_keys(filter_categories(weapons, WEAPONS), "lsoa_code", "weapons"),
+                      count_by_keys(filter_categories(drugs, DRUGS), "lsoa_code", "drugs"), "lsoa_code")
+
+
 def area_feature_vectors(pairs: DataFrame) -> DataFrame:
     """``(lsoa_code, features)``: the two counts as an ``array<double>``, invalid rows skipped."""
     return assemble_features(pairs, ["weapons", "drugs"], "features", keep=["lsoa_code"])

@@ -159,6 +159,12 @@ def area_weapons_drugs_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return association.area_weapons_drugs_pairs(_t(spark, folder, "incidents"))
 
 
+def joined_area_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The same pairs, by an inner join of the two kinds' counts."""
+    incidents = _t(spark, folder, "incidents")
+    return association.joined_area_pairs(incidents, incidents)
+
+
 def area_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``(lsoa_code, features)``: the two counts as an ``array<double>``, invalid rows skipped."""
     return association.area_feature_vectors(area_weapons_drugs_pairs(spark, folder))

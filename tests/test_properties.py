@@ -47,6 +47,7 @@ def test_one_scan_pairs_equal_the_inner_join_of_two_counts(tables):
         F.count(F.lit(1)).alias("drugs"))
     joined = weapons.join(drugs, "lsoa_code", "inner")
     assert _rows(joined) == _rows(association.area_weapons_drugs_pairs(incidents))
+    assert _rows(joined) == _rows(association.joined_area_pairs(incidents, incidents))
 
 
 def test_matrices_are_symmetric(tables):
