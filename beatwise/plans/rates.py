@@ -18,17 +18,17 @@ Semantics kept on purpose, because they define the published ranking:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.categories import WEAPONS
 from beatwise.functions.columns import round_half_up, safe_ratio, year_prefix
 from beatwise.operators.relational import (count_by_keys, filter_categories, join_left, rank_desc,
                                            reaggregate, sum_by_keys, top_k)
+from beatwise.session import checkpoint
 
 DEFAULT_DISTRICT = "Kingsmere"
 
@@ -85,39 +85,44 @@ def weapons_per_head_ranking(incidents: DataFrame, postcodes: DataFrame,
     return ranked.select("district", "incidents", "population", "rate", "rank")
 
 
-def district_rank_certainty(ranking: DataFrame, draws: int = 20_000, seed: int = 17) -> DataFrame:
+def _poisson(mean: Column, *key: Column | str, few: int = 50) -> Column:
+    """A Poisson number with this mean, the same each time for the same ``key``.
+
+    Means below ``few`` are drawn by counting the steps of the distribution (the
+    column ``steps``) below a uniform number, larger ones from the normal distribution with its skew.
+    """
+    uniform = lambda n: (F.pmod(F.xxhash64(F.lit(n), *key), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    normal = F.sqrt(-2 * F.ln(uniform(1))) * F.cos(2 * math.pi * uniform(2))
+    large = F.greatest(F.round(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6), F.lit(0.0))
+    return F.when(mean < few, F.size(F.filter("steps", lambda step: step < uniform(3))).cast("double")).otherwise(large)
+
+
+def district_rank_certainty(ranking: DataFrame, draws: int = 20_000) -> DataFrame:
     """How sure each district's place is if its incidents are Poisson counts around the observed ones.
 
-    All districts' counts are drawn ``draws`` times and ranked by count per resident. ``chance_first``
-    is the share of draws with rank 1, shared or not; ``rank_low`` and ``rank_high`` are the 5% and 95%
-    quantiles of the rank. The draws are spread over tasks; what each of them gets, and what comes back,
-    is one entry per district or per district and rank.
+    All districts' counts are drawn ``draws`` times and ranked by count per resident.
+    ``chance_first`` is the share of draws with rank 1, shared or not; ``rank_low`` and ``rank_high``
+    are the 5% and 95% quantiles of the rank. Every draw is ranked by itself, over a few hundred districts.
     """
+    mean = F.col("incidents").cast("double")
+    # Cumulative probabilities of 0, 1, 2, ... incidents, as far as small means need them.
+    start = F.struct(F.exp(-mean).alias("p"), F.array(F.exp(-mean)).alias("upto"))
+    steps = F.aggregate(F.sequence(F.lit(1), F.lit(140)), start, lambda so_far, k: F.struct(
+        (so_far["p"] * mean / k).alias("p"),
+        F.concat(so_far["upto"], F.array(F.element_at(so_far["upto"], -1) + so_far["p"] * mean / k)).alias("upto")))["upto"]
     known = ranking.where("district is not null and population > 0").select("district", "incidents", "population")
-    spark, counts = ranking.sparkSession, known.orderBy("district").toPandas()
-    means, people, size = counts["incidents"].to_numpy(float), counts["population"].to_numpy(float), 1000
-
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for number in batch["id"]:
-                rates = np.random.default_rng([seed, number]).poisson(means, (size, len(means))) / people
-                above = [len(row) - np.searchsorted(np.sort(row), row, "right") for row in rates]
-                place, times = np.unique(np.array(above) * len(means) + np.arange(len(means)), return_counts=True)
-                rank, at = np.divmod(place, max(len(means), 1))
-                yield pd.DataFrame({"at": at, "rank": rank + 1, "times": times})
-
-    found = spark.range(-(-draws // size)).mapInPandas(draw, "at long, rank int, times long") if len(counts) else (
-        spark.createDataFrame([], "at long, rank int, times long"))
-    ranks = found.groupBy("at", "rank").agg(F.sum("times").alias("times"))
-    below = Window.partitionBy("at").orderBy("rank")
-    share = F.sum("times").over(below) / F.sum("times").over(Window.partitionBy("at"))
-    places = ranks.withColumn("upto", share).groupBy("at").agg(
+    known = checkpoint(known.withColumn("steps", F.when(mean < 50, steps)))
+    drawn = known.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    rate = _poisson(mean, "draw", "district") / F.col("population")
+    ranks = drawn.select("district", "draw", rate.alias("drawn")).withColumn(
+        "rank", F.rank().over(Window.partitionBy("draw").orderBy(F.desc("drawn"))))
+    counts = ranks.groupBy("district", "rank").agg(F.count(F.lit(1)).alias("times"))
+    upto = F.sum("times").over(Window.partitionBy("district").orderBy("rank")) / draws
+    places = counts.withColumn("upto", upto).groupBy("district").agg(
         F.coalesce(F.min(F.when(F.col("rank") == 1, F.col("upto"))), F.lit(0.0)).alias("chance_first"),
         F.min(F.when(F.col("upto") >= 0.05, F.col("rank"))).alias("rank_low"),
         F.min(F.when(F.col("upto") >= 0.95, F.col("rank"))).alias("rank_high"))
-    names = spark.createDataFrame([(i, *row) for i, row in enumerate(counts.itertuples(index=False, name=None))],
-                                  "at long, district string, incidents long, population long")
-    return names.join(places, "at").select("district", "incidents", "population", "chance_first", "rank_low", "rank_high")
+    return known.drop("steps").join(places, "district")
 
 
 def top_districts_by_rate(ranking: DataFrame, k: int = 30) -> DataFrame:
