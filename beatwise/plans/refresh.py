@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from beatwise.plans import outcomes, publish, quality
 from beatwise.sources import readers, releases
@@ -22,7 +23,9 @@ def load_editions(spark: SparkSession, root: str, delivered: DataFrame) -> DataF
     apart copies of an edition that arrive together; one of them is taken. A month is
     replaced whole. Editions that are older than the one held, or the same, change nothing.
 
-    What the driver holds is one entry for each force and month.
+    The rows taken in one run are written as they arrive, into one folder. The release record names the
+    run that holds each month, and readers pass over the months that a later run replaced. So neither
+    loading nor reading takes longer for each month. What the driver holds is one entry for each force and month.
     """
     record = releases.latest(spark, root)
     held = record.get("editions", {})
@@ -31,10 +34,11 @@ def load_editions(spark: SparkSession, root: str, delivered: DataFrame) -> DataF
     wanted = [(row.part, -row.b.e, row.b.delivery) for row in newest.collect()
               if -row.b.e > held.get(row.part, {"edition": float("-inf")})["edition"]]
     if wanted:
-        chosen = spark.createDataFrame(wanted, f"{releases.PART} string, edition long, delivery string")
-        taken = rows.join(chosen, [releases.PART, "edition", "delivery"], "left_semi").select(*INCIDENT_COLUMNS, releases.PART)
-        folders = releases.write_parts(taken, releases.new_run(root))
-        new = {part: {"edition": edition, "folder": folders[part]} for part, edition, _ in wanted}
+        run = releases.new_run(root)
+        chosen = F.broadcast(spark.createDataFrame(wanted, f"{releases.PART} string, edition long, delivery string"))
+        taken = rows.join(chosen, [releases.PART, "edition", "delivery"], "left_semi")
+        taken.select(*INCIDENT_COLUMNS, releases.PART, F.lit(run).alias("run")).write.parquet(run)
+        new = {part: {"edition": edition, "run": run} for part, edition, _ in wanted}
         releases.release(spark, root, record | {"editions": held | new})
     return read_editions(spark, root)
 
@@ -42,7 +46,16 @@ def load_editions(spark: SparkSession, root: str, delivered: DataFrame) -> DataF
 def read_editions(spark: SparkSession, root: str) -> DataFrame:
     """The incidents table that :func:`load_editions` keeps."""
     held = releases.latest(spark, root).get("editions", {})
-    return releases.read_parts(spark, [entry["folder"] for entry in held.values()], INCIDENT_SCHEMA)
+    # Months taken in by earlier versions of the library lie in a folder each.
+    alone = releases.read_parts(spark, [entry["folder"] for entry in held.values() if "folder" in entry], INCIDENT_SCHEMA)
+    current = [(part, entry["run"]) for part, entry in held.items() if "run" in entry]
+    if not current:
+        return alone
+    schema = StructType([*INCIDENT_SCHEMA.fields, StructField(releases.PART, StringType()), StructField("run", StringType())])
+    rows = releases.read_parts(spark, sorted({run for _, run in current}), schema)
+    standing = F.broadcast(spark.createDataFrame(current, f"{releases.PART} string, run string"))
+    table = rows.join(standing, [releases.PART, "run"], "left_semi").select(*INCIDENT_COLUMNS)
+    return table if len(current) == len(held) else table.unionByName(alone)
 
 
 def _files(spark: SparkSession, folder: str) -> list[str]:

@@ -47,6 +47,30 @@ def test_newest_edition_stands_whatever_the_order(spark):
         assert ids(refresh.read_editions(spark, root)) == expected
 
 
+def test_months_loaded_together_share_their_files(spark):
+    root = tempfile.mkdtemp(prefix="editions-many-")
+    months = [f"{year}-{month:02}" for year in range(2011, 2016) for month in range(1, 13)]
+    rows = [(f"{month}-{i}", month, None, "A", *[None] * 5, "Burglary", None, None) for month in months for i in range(2)]
+    first = spark.createDataFrame(rows, INCIDENT_SCHEMA).coalesce(2).withColumn("edition", F.lit(1)).withColumn("delivery", F.lit("x"))
+    table = refresh.load_editions(spark, root, first)
+    assert len(table.inputFiles()) <= 2
+    table = refresh.load_editions(spark, root, edition(spark, "A", "2012-05", 2, "y", "new").coalesce(1))
+    assert len(table.inputFiles()) <= 3
+    expected = [("A", month, crime) for crime, month, *_ in rows if month != "2012-05"] + [("A", "2012-05", "new")]
+    assert ids(table) == sorted(expected, key=repr)
+
+
+def test_table_with_a_folder_for_each_month_is_still_read(spark):
+    root = tempfile.mkdtemp(prefix="editions-folders-")
+    old = edition(spark, "A", "2014-01", 1, "x", "a").unionByName(edition(spark, "A", "2014-02", 1, "x", "b"))
+    folders = releases.write_parts(old.select("*", releases.part_of("falls_within", "month")).drop("edition", "delivery"), f"{root}/old")
+    entries = {part: {"edition": 1, "folder": folder} for part, folder in folders.items()}
+    releases.release(spark, root, releases.latest(spark, root) | {"editions": entries})
+    assert ids(refresh.read_editions(spark, root)) == [("A", "2014-01", "a"), ("A", "2014-02", "b")]
+    table = refresh.load_editions(spark, root, edition(spark, "A", "2014-02", 2, "y", "c"))
+    assert ids(table) == [("A", "2014-01", "a"), ("A", "2014-02", "c")]
+
+
 def test_stopped_load_changes_nothing(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="editions-stop-")
     refresh.load_editions(spark, root, edition(spark, "A", "2014-01", 1, "x", "a"))
