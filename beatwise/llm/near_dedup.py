@@ -33,7 +33,7 @@ ROWS, BANDS = 6, 48  # a pair at the threshold of 0.75 shares a band with probab
 SLOTS = ROWS * BANDS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 TRACED = 8           # rounds whose swaps are followed back instead of keeping whole permutations
-HELD = 1 << 16       # shingles whose permutations are in memory together; a larger set is taken alone
+HELD = 1 << 14       # shingles whose permutations are in memory together; a larger set is taken alone
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -240,7 +240,8 @@ def group(documents: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "b"))
     mixed = stars.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     more = _compared(_across(checkpoint(stars.join(mixed.select("a"), "a")), sets), sets).where(LINKED)
-    named = components(links.unionByName(more.select("a", "b")))
+    # Compared before they are grouped: a task that does both holds two Python workers, which then stay alive.
+    named = components(links.unionByName(checkpoint(more.select("a", "b"))))
     nodes = prints.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = nodes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))

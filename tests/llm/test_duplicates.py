@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from beatwise.llm import near_dedup, substring_dedup
-from beatwise.llm.grouping import union_find
+from beatwise.llm.grouping import components, union_find
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, node string, spans int"  # with columns named as inner ones
@@ -31,6 +31,20 @@ def corpus() -> list[tuple]:
     return [(i, text, "x", i) for i, text in enumerate(texts)]
 
 
+def test_sets_are_compared_before_links_are_grouped(spark, monkeypatch):
+    """A task that compares sets and groups links holds two Python workers at once."""
+    plans = []
+
+    def recorded(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(near_dedup, "components", recorded)
+    near_dedup.group(spark.createDataFrame(corpus(), SCHEMA))
+    assert len(plans) == 2
+    assert not any("Python" in plan for plan in plans)
+
+
 def test_groups_equal_brute_force(spark):
     rows = corpus()
     sets = {}
